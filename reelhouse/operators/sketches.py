@@ -1,0 +1,59 @@
+"""Bounded-memory frequency sketch for heavy hitters.
+
+Each task summarises its rows with the Misra-Gries algorithm, keeping at
+most ``k`` counters however many distinct values it sees, and emits those
+counters. Summing the per-task counters per value gives an estimate that
+undercounts a value by at most ``n / (k + 1)`` for ``n`` input rows, so
+frequent values are found in one pass with memory bounded by ``k`` per task
+and ``k`` rows per task in the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    counters: dict = {}
+    for batch in batches:
+        for value, count in batch["value"].value_counts(dropna=True).items():
+            counters[value] = counters.get(value, 0) + int(count)
+        if len(counters) > k:
+            # Merge step of mergeable Misra-Gries summaries: subtract the
+            # (k+1)-th largest count from every counter, keep the positives.
+            cut = sorted(counters.values(), reverse=True)[k]
+            counters = {key: c - cut for key, c in counters.items() if c > cut}
+    yield pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
+
+
+def frequent_values(df: DataFrame, col: str, k: int) -> DataFrame:
+    """(value, estimate) with estimate in [count - n/(k+1), count] for every value kept."""
+    schema = T.StructType([T.StructField("value", df.schema[col].dataType), T.StructField("count", T.LongType())])
+    summaries = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull()).mapInPandas(
+        lambda it: _misra_gries(it, k), schema
+    )
+    return summaries.groupBy("value").agg(F.sum("count").alias("estimate"))
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float, tolerance: float) -> DataFrame:
+    """Values of ``col`` occurring in at least ``support`` of all rows.
+
+    Every value at or above ``support * n`` is reported, none below
+    ``(support - tolerance) * n``, and each estimate is within
+    ``tolerance / 2 * n`` of the true count, where ``n`` counts all rows of
+    ``df`` (NULL values included).
+    """
+    k = int(2 / tolerance) + 1  # per-value undercount <= n / (k + 1) < tolerance / 2 * n
+    n = df.count()
+    est = frequent_values(df, col, k)
+    # Centre the estimate inside its error interval [c - n/(k+1), c].
+    shift = n / (k + 1) / 2
+    threshold = (support - tolerance / 2) * n
+    return est.where(F.col("estimate") >= F.lit(threshold)).select(
+        F.col("value").alias(col), (F.col("estimate") + F.lit(shift)).cast("double").alias("estimate")
+    )
