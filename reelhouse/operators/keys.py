@@ -77,3 +77,16 @@ def primary_key_violations(users: DataFrame, movies: DataFrame, books: DataFrame
         .unionByName(tagged(b, "books"))
         .unionByName(tagged(a, "authors"))
     )
+
+
+# Reference SQL (DuckDB, over the raw feed tables) stating the violation report.
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'users' AS table_name, NULL::DATE AS drop_date, email AS key_value, count(*) AS occurrences
+FROM users GROUP BY email HAVING count(*) > 1 OR email IS NULL
+UNION ALL
+SELECT 'movies', NULL::DATE, title, count(*) FROM movies GROUP BY title HAVING count(*) > 1 OR title IS NULL
+UNION ALL
+SELECT 'books', drop_date, name, count(*) FROM books GROUP BY drop_date, name HAVING count(*) > 1 OR name IS NULL
+UNION ALL
+SELECT 'authors', drop_date, metadata.name, count(*) FROM authors WHERE metadata.name IS NOT NULL
+GROUP BY drop_date, metadata.name HAVING count(*) > 1"""

@@ -191,3 +191,62 @@ def adaptation_clusters(reviews: DataFrame) -> DataFrame:
     named = membership.select("node", "kind", "title").distinct().join(labels, "node")
     sizes = named.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return named.join(sizes, "label").select("kind", "title", F.col("label").alias("cluster"), "size")
+
+
+# --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
+BOOK_BASED_SHARE_SQL = """WITH st AS (SELECT DISTINCT movie_title FROM streams WHERE movie_title IS NOT NULL),
+linked AS (SELECT DISTINCT m.title AS t FROM (SELECT unnest(movies) AS m FROM reviews WHERE len(books) > 0)
+           WHERE m.title IS NOT NULL)
+SELECT (100.0 * count(*) FILTER (WHERE upper(movie_title) IN (SELECT t FROM linked)) / nullif(count(*), 0))::DOUBLE
+       AS percentage FROM st"""
+
+
+def _adaptation_sql(body: str) -> str:
+    from reelhouse.plans.catalog import CATALOGUE_SQL
+    from reelhouse.plans.reviews import DOCUMENTS_SQL
+    from reelhouse.plans.sessions import TIMED_SQL
+
+    return f"WITH {TIMED_SQL},\n{CATALOGUE_SQL},\n{DOCUMENTS_SQL},\n{body}"
+
+
+def _nationality_pairs_sql(hi: str) -> str:
+    return f"""writers AS (SELECT DISTINCT author FROM cur_nats
+                WHERE label = 'Singaporeans' AND author IN (SELECT name FROM cur_authors)),
+qb AS (SELECT DISTINCT upper(name) AS book FROM cur_books WHERE author IN (SELECT author FROM writers)),
+w AS (SELECT DISTINCT movie_title FROM timed WHERE movie_title IS NOT NULL
+      AND start_ts >= TIMESTAMP '2021-12-01 00:00:00' AND start_ts < TIMESTAMP '{hi}'),
+pairs AS (SELECT DISTINCT w.movie_title, mm.title AS movie, bm.title AS book
+          FROM w JOIN mm ON mm.title = upper(w.movie_title) JOIN bm ON bm.doc = mm.doc JOIN qb ON qb.book = bm.title)"""
+
+
+ADAPTATIONS_BY_NATIONALITY_SQL = _adaptation_sql(
+    _nationality_pairs_sql("2021-12-31 23:59:00") + "\nSELECT * FROM pairs"
+)
+
+MOVIE_COUNT_BY_NATIONALITY_SQL = _adaptation_sql(
+    _nationality_pairs_sql("2022-01-01 00:00:00") + "\nSELECT count(DISTINCT movie_title) AS movies FROM pairs"
+)
+
+NATIONALITY_ADAPTATION_COUNTS_SQL = _adaptation_sql("""la AS (SELECT DISTINCT label, author FROM cur_nats
+       WHERE label IS NOT NULL AND author IN (SELECT name FROM cur_authors)),
+lb AS (SELECT DISTINCT la.label, upper(b.name) AS book FROM cur_books b JOIN la ON b.author = la.author),
+links AS (SELECT DISTINCT mm.title AS movie, lb.label FROM mm JOIN bm USING (doc) JOIN lb ON lb.book = bm.title),
+w AS (SELECT DISTINCT movie_title, date_trunc('month', start_ts)::DATE AS month FROM timed
+      WHERE movie_title IS NOT NULL AND start_ts IS NOT NULL)
+SELECT label, month, count(DISTINCT movie_title) AS movies
+FROM w JOIN links ON links.movie = upper(w.movie_title) GROUP BY 1, 2""")
+
+AUTHOR_VIEWING_REACH_SQL = _adaptation_sql("""links AS (SELECT DISTINCT mm.title AS movie, b.author
+       FROM mm JOIN bm USING (doc) JOIN cur_books b ON upper(b.name) = bm.title WHERE b.author IS NOT NULL)
+SELECT author, count(*) AS sessions, count(DISTINCT user_email) AS users
+FROM timed s JOIN links ON links.movie = upper(s.movie_title) GROUP BY 1""")
+
+BOOK_ADAPTATION_VIEWING_SQL = _adaptation_sql("""links AS (SELECT DISTINCT mm.title AS movie, b.name
+       FROM mm JOIN bm USING (doc) JOIN cur_books b ON upper(b.name) = bm.title)
+SELECT name, count(*) AS sessions, count(DISTINCT user_email) AS users, coalesce(sum(seconds), 0) AS watch_seconds
+FROM timed s JOIN links ON links.movie = upper(s.movie_title) GROUP BY 1""")
+
+ADAPTATION_CATALOGUE_SQL = _adaptation_sql("""x AS (SELECT 1)
+SELECT m.title, b.name AS book_name, any_value(b.author) AS author, count(DISTINCT mm.doc) AS reviews
+FROM movies m JOIN mm ON mm.title = upper(m.title) JOIN bm ON bm.doc = mm.doc
+JOIN cur_books b ON upper(b.name) = bm.title GROUP BY m.title, b.name""")

@@ -177,3 +177,71 @@ def publisher_catalogue_counts(books: DataFrame) -> DataFrame:
         F.count_distinct("author").alias("authors"),
         F.avg("pages").alias("mean_pages"),
     )
+
+
+# --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
+# CATALOGUE_SQL defines the current books, authors and nationalities as CTEs
+# (cur_books, cur_authors, cur_nats) for statements that need them.
+
+BOOK_NIGHTS_SQL = """bk AS (SELECT drop_date, name, pages::INT AS pages, author, publisher FROM books),
+bad AS (SELECT DISTINCT drop_date FROM bk GROUP BY drop_date, name HAVING count(*) > 1 OR name IS NULL),
+acc AS (SELECT * FROM bk WHERE name IS NOT NULL AND drop_date NOT IN (SELECT drop_date FROM bad)),
+tagged AS (SELECT *, CASE WHEN lag(name) OVER w IS NULL THEN 'new'
+                          WHEN pages IS DISTINCT FROM lag(pages) OVER w OR author IS DISTINCT FROM lag(author) OVER w
+                            OR publisher IS DISTINCT FROM lag(publisher) OVER w THEN 'changed'
+                          ELSE 'unchanged' END AS change
+           FROM acc WINDOW w AS (PARTITION BY name ORDER BY drop_date))"""
+
+CATALOGUE_SQL = f"""{BOOK_NIGHTS_SQL},
+cur_books AS (SELECT name, pages, author, publisher FROM acc
+              QUALIFY row_number() OVER (PARTITION BY name ORDER BY drop_date DESC) = 1),
+ad AS (SELECT drop_date, metadata.name AS name, metadata.birth_date AS birth_date, metadata.died_at AS died_at,
+              list_filter(nationalities, lambda x: x.label IS NULL OR x.label NOT IN ('', 'None')) AS nats FROM authors),
+abad AS (SELECT DISTINCT drop_date FROM ad WHERE name IS NOT NULL GROUP BY drop_date, name HAVING count(*) > 1),
+aacc AS (SELECT * FROM ad WHERE name IS NOT NULL AND drop_date NOT IN (SELECT drop_date FROM abad)),
+cur_docs AS (SELECT * FROM aacc QUALIFY row_number() OVER (PARTITION BY name ORDER BY drop_date DESC) = 1),
+cur_authors AS (SELECT name, birth_date, died_at FROM cur_docs),
+cur_nats AS (SELECT n.id AS id, n.label AS label, n.slug AS slug, name AS author
+             FROM (SELECT name, unnest(nats) AS n FROM cur_docs))"""
+
+BOOK_SNAPSHOT_INCREMENT_SQL = f"""WITH {BOOK_NIGHTS_SQL}
+SELECT drop_date, name, pages, author, publisher, change FROM tagged WHERE change <> 'unchanged'"""
+
+VENDOR_SNAPSHOT_SUMMARY_SQL = f"""WITH {BOOK_NIGHTS_SQL},
+listed AS (SELECT drop_date, count(*) AS listed FROM bk GROUP BY 1),
+cnt AS (SELECT drop_date, count(*) FILTER (WHERE change = 'new') AS added,
+               count(*) FILTER (WHERE change = 'changed') AS changed,
+               count(*) FILTER (WHERE change = 'unchanged') AS unchanged FROM tagged GROUP BY 1),
+cum AS (SELECT *, coalesce(sum(added) OVER (ORDER BY drop_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                  AS before FROM cnt)
+SELECT l.drop_date, l.listed, l.drop_date IN (SELECT drop_date FROM bad) AS refused, c.added, c.changed,
+       c.unchanged, c.before - c.changed - c.unchanged AS missing
+FROM listed l LEFT JOIN cum c USING (drop_date)"""
+
+AUTHOR_SNAPSHOT_INCREMENT_SQL = f"""WITH {CATALOGUE_SQL},
+bags AS (SELECT *, coalesce(to_json(list_sort(nats)), '[]') AS bag FROM aacc)
+SELECT drop_date, name, change FROM (
+  SELECT drop_date, name, CASE WHEN lag(name) OVER w IS NULL THEN 'new'
+           WHEN birth_date IS DISTINCT FROM lag(birth_date) OVER w OR died_at IS DISTINCT FROM lag(died_at) OVER w
+             OR bag IS DISTINCT FROM lag(bag) OVER w THEN 'changed' END AS change
+  FROM bags WINDOW w AS (PARTITION BY name ORDER BY drop_date)) WHERE change IS NOT NULL"""
+
+BOOKS_BY_NATIONALITY_SQL = f"""WITH {CATALOGUE_SQL}
+SELECT DISTINCT n.label, b.name, b.author FROM cur_books b JOIN cur_nats n ON b.author = n.author
+WHERE n.label IS NOT NULL AND n.author IN (SELECT name FROM cur_authors)"""
+
+NATIONALITY_AUTHOR_COUNTS_SQL = f"""WITH {CATALOGUE_SQL},
+la AS (SELECT DISTINCT label, author FROM cur_nats WHERE label IS NOT NULL AND author IN (SELECT name FROM cur_authors))
+SELECT la.label, count(DISTINCT la.author) AS authors, count(DISTINCT b.name) AS books
+FROM la LEFT JOIN cur_books b ON b.author = la.author GROUP BY 1"""
+
+AUTHOR_BOOK_COUNTS_SQL = f"""WITH {CATALOGUE_SQL}
+SELECT a.name, count(b.name) AS books, sum(b.pages) AS total_pages
+FROM cur_authors a LEFT JOIN cur_books b ON b.author = a.name GROUP BY 1"""
+
+BOOKS_UNKNOWN_AUTHOR_SQL = f"""WITH {CATALOGUE_SQL}
+SELECT name, author FROM cur_books WHERE author IS NULL OR author NOT IN (SELECT name FROM cur_authors)"""
+
+PUBLISHER_CATALOGUE_COUNTS_SQL = f"""WITH {CATALOGUE_SQL}
+SELECT publisher, count(*) AS books, count(DISTINCT author) AS authors, avg(pages) AS mean_pages
+FROM cur_books GROUP BY 1"""

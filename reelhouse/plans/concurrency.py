@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.intervals import hourly_in_progress, overlapping_pairs, peak_concurrency, sittings
 from reelhouse.plans.sessions import with_times
+from reelhouse.plans.sessions import TIMED_SQL
 
 SESSION_KEY = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 
@@ -46,3 +47,43 @@ def binge_sittings(streams: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("movie_title").alias("movies"),
     ).drop("sitting")
+
+
+# --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
+
+HOURLY_CONCURRENT_SESSIONS_SQL = f"""WITH {TIMED_SQL},
+v AS (SELECT date_trunc('hour', start_ts) AS first,
+             greatest(date_trunc('hour', start_ts), date_trunc('hour', end_ts - INTERVAL 1 SECOND)) AS last
+      FROM timed WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts >= start_ts)
+SELECT h AS hour_start, count(*) AS sessions
+FROM (SELECT unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS h FROM v) GROUP BY 1"""
+
+MOVIE_PEAK_CONCURRENCY_SQL = f"""WITH {TIMED_SQL},
+v AS (SELECT movie_title, start_ts, end_ts FROM timed
+      WHERE movie_title IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts > start_ts),
+ev AS (SELECT movie_title, t, sum(d) AS net FROM (
+         SELECT movie_title, start_ts AS t, 1 AS d FROM v UNION ALL SELECT movie_title, end_ts, -1 FROM v)
+       GROUP BY 1, 2),
+run AS (SELECT movie_title, t, sum(net) OVER (PARTITION BY movie_title ORDER BY t) AS running FROM ev)
+SELECT movie_title, max(running) AS peak, arg_min(t, (-running, t)) AS peak_at FROM run GROUP BY 1"""
+
+OVERLAPPING_SESSIONS_PER_USER_SQL = f"""WITH {TIMED_SQL},
+v AS (SELECT DISTINCT movie_title, user_email, size_mb, start_at, end_at, start_ts, end_ts FROM timed
+      WHERE user_email IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts > start_ts),
+n AS (SELECT row_number() OVER () AS id, * FROM v)
+SELECT a.user_email, count(*) AS overlapping_pairs
+FROM n a JOIN n b ON a.user_email = b.user_email AND a.id < b.id
+ AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts
+GROUP BY 1"""
+
+BINGE_SITTINGS_SQL = f"""WITH {TIMED_SQL},
+v AS (SELECT user_email, movie_title, start_ts, end_ts FROM timed
+      WHERE user_email IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts >= start_ts),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_email ORDER BY start_ts, end_ts) AS rn FROM v),
+p AS (SELECT *, max(end_ts) OVER (PARTITION BY user_email ORDER BY rn
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM o),
+s AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_email ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sitting FROM p)
+SELECT user_email, min(start_ts) AS sitting_start, max(end_ts) AS sitting_end, count(*) AS sessions,
+       count(DISTINCT movie_title) AS movies
+FROM s GROUP BY user_email, sitting"""

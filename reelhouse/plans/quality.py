@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import fold, wall_clock
 from reelhouse.operators.keys import distinct_keys, orphans
+from reelhouse.plans.sessions import wall_clock_sql
 
 SESSION_KEY = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 SESSION_COLUMNS = SESSION_KEY + ["drop_file"]
@@ -127,3 +128,43 @@ def unknown_streamed_titles(streams: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_email").alias("users"))
     )
     return per_title.withColumn("_fold", fold("movie_title")).join(folds, "_fold", "left_anti").drop("_fold")
+
+
+# --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
+
+SESSION_DEDUPLICATION_SQL = """SELECT movie_title, user_email, size_mb, start_at, end_at, count(*) AS copies,
+       count(DISTINCT drop_file) AS files, min(drop_file) AS first_file
+FROM streams GROUP BY ALL"""
+
+ORPHAN_SESSION_EMAILS_SQL = """SELECT drop_file, user_email, count(*) AS sessions FROM streams
+WHERE user_email IS NOT NULL AND user_email NOT IN (SELECT email FROM users) GROUP BY 1, 2"""
+
+FILL_MISSING_DEFAULTS_SQL = """SELECT coalesce(movie_title, '(unknown)') AS movie_title, user_email,
+       CASE WHEN size_mb IS NULL OR isnan(size_mb) THEN 0.0 ELSE size_mb END AS size_mb,
+       start_at, end_at, drop_file FROM streams"""
+
+DROP_INCOMPLETE_ROWS_SQL = """SELECT movie_title, user_email, size_mb, start_at, end_at, drop_file FROM streams
+WHERE movie_title IS NOT NULL AND user_email IS NOT NULL AND size_mb IS NOT NULL AND NOT isnan(size_mb)
+  AND start_at IS NOT NULL AND end_at IS NOT NULL"""
+
+SESSION_QUARANTINE_SQL = f"""WITH t AS (SELECT *, {wall_clock_sql('start_at')} AS s, {wall_clock_sql('end_at')} AS e FROM streams),
+r AS (SELECT movie_title, user_email, size_mb, start_at, end_at, drop_file,
+        CASE WHEN s IS NULL THEN 'start_invalid' WHEN end_at IS NULL THEN 'end_missing'
+             WHEN e IS NULL THEN 'end_invalid' WHEN e < s THEN 'end_before_start'
+             WHEN user_email IS NULL THEN 'email_missing'
+             WHEN user_email NOT IN (SELECT email FROM users) THEN 'email_unknown'
+             WHEN movie_title IS NULL THEN 'title_missing'
+             WHEN movie_title NOT IN (SELECT title FROM movies) THEN 'title_unknown' END AS reason FROM t)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+_FOLD = "lower(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
+
+TITLE_CASE_MISMATCHES_SQL = f"""WITH per AS (SELECT movie_title, count(*) AS sessions FROM streams
+  WHERE movie_title IS NOT NULL AND movie_title NOT IN (SELECT title FROM movies) GROUP BY 1)
+SELECT p.movie_title, m.title AS catalogue_title, p.sessions FROM per p JOIN movies m
+  ON {_FOLD.format('p.movie_title')} = {_FOLD.format('m.title')}"""
+
+UNKNOWN_STREAMED_TITLES_SQL = f"""SELECT movie_title, count(*) AS sessions, count(DISTINCT user_email) AS users
+FROM streams WHERE movie_title IS NOT NULL
+  AND {_FOLD.format('movie_title')} NOT IN (SELECT {_FOLD.format('title')} FROM movies)
+GROUP BY 1"""

@@ -204,3 +204,67 @@ def book_pages_disagreement(reviews: DataFrame, books: DataFrame) -> DataFrame:
     return differing.groupBy(
         "book_name", F.col("review_pages").cast("bigint").alias("review_pages"), "title", "catalogue_pages"
     ).agg(F.count_distinct("review_id").alias("reviews"))
+
+
+# --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
+# DOCUMENTS_SQL numbers the distinct documents (docs) and lists their distinct
+# movie (mm) and book (bm) mentions as CTEs for statements that need them.
+
+DOCUMENTS_SQL = """docs AS (SELECT row_number() OVER () AS doc, *, rating.rate AS rate
+         FROM (SELECT DISTINCT content, rating, books, movies, updated, created FROM reviews)),
+mm AS (SELECT DISTINCT doc, m.title AS title FROM (SELECT doc, unnest(movies) AS m FROM docs) WHERE m.title IS NOT NULL),
+bm AS (SELECT DISTINCT doc, b.metadata.title AS title FROM (SELECT doc, unnest(books) AS b FROM docs)
+       WHERE b.metadata.title IS NOT NULL)"""
+
+RATING_LABEL_MISMATCHES_SQL = f"""WITH {DOCUMENTS_SQL}
+SELECT rate, rating.label AS label, count(*) AS documents FROM docs
+WHERE rating IS NULL OR rate IS NULL OR rate NOT BETWEEN 1 AND 5
+   OR rating.label IS DISTINCT FROM (['ONE', 'TWO', 'THREE', 'FOUR', 'FIVE'])[rate]
+GROUP BY 1, 2"""
+
+REVIEW_COPY_COUNTS_SQL = """SELECT copies, count(*) AS documents FROM (
+  SELECT count(*) AS copies FROM reviews GROUP BY content, rating, books, movies, updated, created) GROUP BY 1"""
+
+REVIEW_VOLUME_BY_MONTH_SQL = f"""WITH {DOCUMENTS_SQL},
+d AS (SELECT *, CASE WHEN regexp_full_match(substr(created, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN try_strptime(substr(created, 1, 10), '%Y-%m-%d') END AS day FROM docs)
+SELECT date_trunc('month', day)::DATE AS month, count(*) AS documents, count(rate) AS rated, avg(rate) AS mean_rate
+FROM d WHERE day IS NOT NULL GROUP BY 1"""
+
+MOVIE_BOOK_LINKS_SQL = f"""WITH {DOCUMENTS_SQL}
+SELECT mm.title AS movie, bm.title AS book, count(*) AS reviews FROM mm JOIN bm USING (doc) GROUP BY 1, 2"""
+
+REVIEW_RATING_BY_MOVIE_SQL = f"""WITH {DOCUMENTS_SQL}
+SELECT m.title, count(*) AS reviews, count(d.rate) AS rated, avg(d.rate) AS mean_rate
+FROM movies m JOIN mm ON mm.title = upper(m.title) JOIN docs d ON d.doc = mm.doc GROUP BY m.title"""
+
+TOP_RATED_MOVIES_SQL = f"""WITH {DOCUMENTS_SQL},
+r AS (SELECT m.title, count(d.rate) AS rated, avg(d.rate) AS mean_rate
+      FROM movies m JOIN mm ON mm.title = upper(m.title) JOIN docs d ON d.doc = mm.doc GROUP BY m.title)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY mean_rate DESC, rated DESC, title ASC)::INT AS rank,
+                      title, rated, mean_rate FROM r WHERE rated >= 20) WHERE rank <= 10"""
+
+
+def _with_catalogue(sql: str) -> str:
+    from reelhouse.plans.catalog import CATALOGUE_SQL
+
+    return sql.replace("WITH ", f"WITH {CATALOGUE_SQL},\n", 1)
+
+
+REVIEW_RATING_BY_BOOK_SQL = _with_catalogue(f"""WITH {DOCUMENTS_SQL}
+SELECT b.name, count(*) AS reviews, count(d.rate) AS rated, avg(d.rate) AS mean_rate
+FROM cur_books b JOIN bm ON bm.title = upper(b.name) JOIN docs d ON d.doc = bm.doc GROUP BY b.name""")
+
+UNMATCHED_REVIEW_TITLES_SQL = _with_catalogue(f"""WITH {DOCUMENTS_SQL}
+SELECT 'movie' AS kind, title, count(*) AS reviews FROM mm WHERE title NOT IN (SELECT upper(title) FROM movies) GROUP BY 2
+UNION ALL
+SELECT 'book', title, count(*) FROM bm WHERE title NOT IN (SELECT upper(name) FROM cur_books) GROUP BY 2""")
+
+BOOK_PAGES_DISAGREEMENT_SQL = _with_catalogue(f"""WITH {DOCUMENTS_SQL},
+be AS (SELECT doc, b.metadata.title AS title, TRY_CAST(b.metadata.pages AS DECIMAL(38, 0)) AS review_pages
+       FROM (SELECT doc, unnest(books) AS b FROM docs) WHERE regexp_full_match(b.metadata.pages, '[0-9]+'))
+SELECT c.name AS book_name, be.review_pages::BIGINT AS review_pages, be.title, c.pages AS catalogue_pages,
+       count(DISTINCT be.doc) AS reviews
+FROM be JOIN cur_books c ON upper(c.name) = be.title
+WHERE c.pages IS NOT NULL AND be.review_pages IS DISTINCT FROM c.pages
+GROUP BY 1, 2, 3, 4""")

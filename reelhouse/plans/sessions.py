@@ -360,3 +360,142 @@ __all__ = [
     "weekly_active_users",
     "with_times",
 ]
+
+
+# --- Reference SQL ------------------------------------------------------------
+# DuckDB statements over the raw feed tables (views named users, movies,
+# streams, books, authors, reviews) that state what each job returns. Tests
+# run them beside the jobs and compare the results as bags of rows.
+
+
+def wall_clock_sql(col: str) -> str:
+    """DuckDB form of :func:`reelhouse.functions.wall_clock`."""
+    joined = f"(substr({col}, 1, 10) || ' ' || substr({col}, 12, 8))"
+    pattern = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+    return f"(CASE WHEN regexp_full_match({joined}, {pattern}) THEN try_strptime({joined}, '%Y-%m-%d %H:%M:%S') END)"
+
+
+TIMED_SQL = f"""timed AS (
+  SELECT *, date_diff('second', start_ts, end_ts) AS seconds
+  FROM (SELECT *, {wall_clock_sql('start_at')} AS start_ts, {wall_clock_sql('end_at')} AS end_ts FROM streams))"""
+
+SESSION_TIMES_SQL = f"""WITH {TIMED_SQL}
+SELECT movie_title, user_email, start_ts, end_ts, seconds FROM timed"""
+
+AVERAGE_DURATION_SQL = f"""WITH {TIMED_SQL}
+SELECT sum(seconds)::DOUBLE / nullif(count(*), 0) AS average_duration FROM timed"""
+
+MEAN_SIZE_GB_SQL = """SELECT sum(size_mb) / nullif(count(*), 0) / 1024 AS mean_size_gb FROM streams"""
+
+MEDIAN_SIZE_GB_SQL = """SELECT median(size_mb) / 1024 AS median_size_gb FROM streams"""
+
+SESSIONS_STARTED_IN_WINDOW_SQL = f"""WITH {TIMED_SQL}
+SELECT u.first_name, u.last_name, s.user_email
+FROM timed s JOIN (SELECT DISTINCT ON (email) * FROM users) u ON s.user_email = u.email
+WHERE s.movie_title = 'Unforgiven'
+  AND s.start_ts >= TIMESTAMP '2021-12-25 07:00:00' AND s.start_ts < TIMESTAMP '2021-12-25 12:00:00'"""
+
+USERS_AFFECTED_BY_OUTAGE_SQL = f"""WITH {TIMED_SQL}
+SELECT count(DISTINCT user_email) AS users FROM timed
+WHERE movie_title = 'Unforgiven' AND user_email IN (SELECT email FROM users)
+  AND start_ts < TIMESTAMP '2021-12-25 12:00:00' AND end_ts > TIMESTAMP '2021-12-25 07:00:00'"""
+
+OUTAGE_IMPACT_BY_TITLE_SQL = f"""WITH {TIMED_SQL}
+SELECT movie_title, count(*) AS sessions,
+       count(DISTINCT CASE WHEN user_email IN (SELECT email FROM users) THEN user_email END) AS users
+FROM timed
+WHERE movie_title IS NOT NULL
+  AND start_ts < TIMESTAMP '2021-12-25 12:00:00' AND end_ts > TIMESTAMP '2021-12-25 07:00:00'
+GROUP BY movie_title"""
+
+SESSIONS_OVER_HALF_SQL = f"""WITH {TIMED_SQL}
+SELECT count(*) AS sessions FROM timed s JOIN movies m ON s.movie_title = m.title
+WHERE s.start_ts >= TIMESTAMP '2021-12-25 00:00:00' AND s.start_ts < TIMESTAMP '2021-12-31 23:59:00'
+  AND s.user_email IS NOT NULL AND s.seconds > 30 * m.duration_mins"""
+
+USERS_AT_LEAST_HALF_SQL = f"""WITH {TIMED_SQL}
+SELECT count(DISTINCT s.user_email) AS users FROM timed s JOIN movies m ON s.movie_title = m.title
+WHERE s.start_ts >= TIMESTAMP '2021-12-25 00:00:00' AND s.start_ts < TIMESTAMP '2022-01-01 00:00:00'
+  AND s.seconds >= 30 * m.duration_mins"""
+
+VIEWER_MOVIE_TOTALS_SQL = f"""WITH {TIMED_SQL}
+SELECT movie_title, user_email, count(*) AS sessions, sum(seconds) AS total_seconds, sum(size_mb) AS total_mb
+FROM timed GROUP BY movie_title, user_email"""
+
+DAILY_VIEWING_SUMMARY_SQL = f"""WITH {TIMED_SQL}
+SELECT start_ts::DATE AS day, count(*) AS sessions, count(DISTINCT user_email) AS users,
+       coalesce(sum(seconds), 0) / 3600.0 AS watch_hours, coalesce(sum(size_mb), 0) / 1024 AS gb
+FROM timed WHERE start_ts IS NOT NULL GROUP BY 1"""
+
+MOVIE_POPULARITY_SQL = f"""WITH {TIMED_SQL}
+SELECT movie_title, count(*) AS sessions, count(DISTINCT user_email) AS users,
+       sum(seconds) AS watch_seconds, avg(seconds) AS mean_seconds, sum(size_mb) AS mb
+FROM timed WHERE movie_title IS NOT NULL GROUP BY movie_title"""
+
+USER_VIEWING_PROFILE_SQL = f"""WITH {TIMED_SQL}
+SELECT user_email, count(*) AS sessions, count(DISTINCT movie_title) AS movies, sum(seconds) AS watch_seconds,
+       sum(size_mb) AS total_mb, min(start_ts) AS first_start, max(start_ts) AS last_start
+FROM timed WHERE user_email IS NOT NULL GROUP BY user_email"""
+
+COMPLETION_RATE_BY_MOVIE_SQL = f"""WITH {TIMED_SQL}
+SELECT m.title, count(*) AS timed,
+       count(*) FILTER (WHERE s.seconds >= 30 * m.duration_mins) AS half,
+       count(*) FILTER (WHERE s.seconds >= 60 * m.duration_mins) AS "full",
+       count(*) FILTER (WHERE s.seconds >= 30 * m.duration_mins) / count(*) AS half_share,
+       count(*) FILTER (WHERE s.seconds >= 60 * m.duration_mins) / count(*) AS full_share
+FROM timed s JOIN movies m ON s.movie_title = m.title
+WHERE s.seconds IS NOT NULL AND m.duration_mins IS NOT NULL GROUP BY m.title"""
+
+LANGUAGE_VIEWING_SHARE_SQL = f"""WITH {TIMED_SQL},
+per AS (SELECT m.original_language, count(*) AS sessions, sum(s.seconds) AS watch_seconds
+        FROM timed s JOIN movies m ON s.movie_title = m.title GROUP BY 1)
+SELECT original_language, sessions, watch_seconds, sessions / sum(sessions) OVER () AS share FROM per"""
+
+TOP_MOVIES_BY_WATCH_TIME_SQL = f"""WITH {TIMED_SQL},
+per AS (SELECT movie_title, sum(seconds) AS watch_seconds FROM timed
+        WHERE movie_title IS NOT NULL AND seconds IS NOT NULL GROUP BY 1)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY watch_seconds DESC, movie_title ASC)::INT AS rank, movie_title, watch_seconds
+  FROM per) WHERE rank <= 20"""
+
+BANDWIDTH_BY_HOUR_SQL = f"""WITH {TIMED_SQL}
+SELECT date_trunc('hour', start_ts) AS hour_start, count(*) AS sessions, coalesce(sum(size_mb), 0) / 1024 AS gb
+FROM timed WHERE start_ts IS NOT NULL GROUP BY 1"""
+
+WEEKLY_ACTIVE_USERS_SQL = f"""WITH {TIMED_SQL}
+SELECT date_trunc('week', start_ts)::DATE AS week_start, count(*) AS sessions, count(DISTINCT user_email) AS users
+FROM timed WHERE start_ts IS NOT NULL GROUP BY 1"""
+
+COHORT_RETENTION_SQL = f"""WITH {TIMED_SQL},
+act AS (SELECT DISTINCT user_email, date_trunc('week', start_ts)::DATE AS week FROM timed
+        WHERE user_email IS NOT NULL AND start_ts IS NOT NULL),
+coh AS (SELECT user_email, min(week) AS cohort_week FROM act GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_size FROM coh GROUP BY 1)
+SELECT c.cohort_week, ((a.week - c.cohort_week) // 7)::INT AS week_offset, count(*) AS users, any_value(z.cohort_size) AS cohort_size
+FROM act a JOIN coh c USING (user_email) JOIN size z USING (cohort_week) GROUP BY 1, 2"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""WITH {TIMED_SQL},
+b AS (SELECT CASE WHEN seconds IS NULL THEN 'unknown' WHEN seconds < 0 THEN 'negative'
+                  WHEN seconds < 600 THEN '0-10m' WHEN seconds < 1800 THEN '10-30m'
+                  WHEN seconds < 3600 THEN '30-60m' WHEN seconds < 7200 THEN '1-2h'
+                  WHEN seconds < 14400 THEN '2-4h' ELSE '4h+' END AS bucket FROM timed),
+labels(bucket) AS (VALUES ('unknown'), ('negative'), ('0-10m'), ('10-30m'), ('30-60m'), ('1-2h'), ('2-4h'), ('4h+'))
+SELECT l.bucket, count(b.bucket) AS sessions FROM labels l LEFT JOIN b USING (bucket) GROUP BY 1"""
+
+LATE_ARRIVING_SESSIONS_SQL = f"""WITH {TIMED_SQL},
+d AS (SELECT drop_file, end_ts::DATE AS end_day,
+             try_strptime(regexp_extract(drop_file, 'inbox/streams/([0-9]{{8}})', 1), '%Y%m%d')::DATE AS drop_day
+      FROM timed)
+SELECT (drop_day - end_day)::INT AS delay_days, count(*) AS sessions, count(DISTINCT drop_file) AS files
+FROM d WHERE drop_day IS NOT NULL AND end_day IS NOT NULL GROUP BY 1"""
+
+REPEAT_VIEWERS_SQL = f"""WITH {TIMED_SQL}
+SELECT user_email, movie_title, count(DISTINCT start_ts) AS viewings, min(start_ts) AS first_start, max(start_ts) AS last_start
+FROM timed WHERE user_email IS NOT NULL AND movie_title IS NOT NULL AND start_ts IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT start_ts) >= 2"""
+
+MOVIES_NEVER_STREAMED_SQL = """SELECT title, original_language FROM movies
+WHERE title NOT IN (SELECT movie_title FROM streams WHERE movie_title IS NOT NULL)"""
+
+USERS_NEVER_STREAMED_SQL = """SELECT email, first_name, last_name FROM users
+WHERE email NOT IN (SELECT user_email FROM streams WHERE user_email IS NOT NULL)"""
