@@ -350,3 +350,16 @@ def approx_title_reach(spark, data_dir):
 
 def approx_top_titles(spark, data_dir):
     return approximate.approx_top_titles(_t(spark, data_dir).streams())
+
+
+# --- publishing -------------------------------------------------------------
+
+
+def partitioned_session_append(spark, data_dir, out_dir=None, at=None):
+    """Append every session, stamped with ``at``, to a table partitioned by start date; read it back."""
+    from reelhouse.session import new_work_dir
+    from reelhouse.sources import sinks
+
+    path = out_dir or new_work_dir(spark, "sessions_by_date")
+    sinks.append_partitioned_sessions(_t(spark, data_dir).streams(), path, at)
+    return sinks.read_partitioned_sessions(spark, path)
