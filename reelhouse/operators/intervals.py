@@ -20,19 +20,22 @@ from reelhouse.functions import hour_start
 
 
 def segmented_running_sum(
-    df: DataFrame, keys: Sequence[str], chunk: str, order: str, value: str, out: str = "running"
+    df: DataFrame, keys: Sequence[str], chunk: str, order, value: str, out: str = "running"
 ) -> DataFrame:
     """Inclusive running sum of ``value`` per ``keys`` in ``order``, computed per chunk.
 
-    ``order`` must be unique within ``keys`` and non-decreasing with ``chunk``.
+    ``order`` (a column name or a list of sort columns) must be
+    non-decreasing with ``chunk``; rows that tie on it must carry equal
+    ``value`` for the result not to depend on their order.
     """
     keys = list(keys)
+    order = [order] if isinstance(order, (str, Column)) else list(order)
     totals = df.groupBy(*keys, chunk).agg(F.sum(value).alias("_chunk_total"))
     before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, chunk, F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset")
     )
-    local = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         df.join(offsets, [*keys, chunk])
         .withColumn(out, F.col("_offset") + F.sum(value).over(local))
@@ -102,15 +105,25 @@ def overlapping_pairs(sessions: DataFrame, key: str, start: str = "start_ts", en
 def sittings(sessions: DataFrame, key: str, gap_seconds: int, start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """Tag each session with a sitting number per ``key``.
 
-    A session opens a new sitting when it starts more than ``gap_seconds``
-    after the greatest end seen so far for the key.
+    Sessions are taken in (start, end) order; one opens a new sitting when it
+    starts more than ``gap_seconds`` after the greatest end seen so far for
+    the key. The greatest end so far and the sitting counter are both
+    carried across (key, hour) chunks by small per-key windows over chunk
+    summaries, so no task holds more than one hour of one key.
     """
-    ordered = Window.partitionBy(key).orderBy(start, end)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.max(end).over(before)
-    opens = F.when(
-        prev_end.isNull() | (F.col(start) > prev_end + F.make_interval(secs=F.lit(gap_seconds))), 1
-    ).otherwise(0)
-    return sessions.withColumn("_opens", opens).withColumn(
-        "sitting", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_opens")
+    rows = sessions.withColumn("_chunk", hour_start(F.col(start)))
+    chunk_ends = rows.groupBy(key, "_chunk").agg(F.max(end).alias("_chunk_end"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunk_ends.select(key, "_chunk", F.max("_chunk_end").over(earlier).alias("_carried_end"))
+    local = Window.partitionBy(key, "_chunk").orderBy(start, end)
+    prev_end = F.greatest(F.col("_carried_end"), F.max(end).over(local.rowsBetween(Window.unboundedPreceding, -1)))
+    gap = F.make_interval(secs=F.lit(gap_seconds))
+    flagged = rows.join(carried, [key, "_chunk"]).withColumn(
+        "_opens", F.when(prev_end.isNull() | (F.col(start) > prev_end + gap), 1).otherwise(0)
+    )
+    # Within equal (start, end) at most one session opens; ordering it first
+    # makes the running count independent of how ties are ordered.
+    numbered = segmented_running_sum(
+        flagged.drop("_carried_end"), [key], "_chunk", [F.col(start), F.col(end), F.col("_opens").desc()], "_opens", "sitting"
+    )
+    return numbered.drop("_opens", "_chunk")

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions import review_title, wall_clock
+from reelhouse.functions import review_title
 from reelhouse.operators.components import connected_components
 from reelhouse.plans.reviews import book_mentions, movie_mentions, with_review_id
-from reelhouse.plans.sessions import _ts, with_times
+from reelhouse.plans.sessions import _ts, start_time, with_times
 
 
 def book_based_share(streams: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def adaptations_by_nationality(
     book_docs = book_mentions(reviews).join(their_books.distinct(), "title").select(
         "review_id", F.col("title").alias("book")
     )
-    start = wall_clock("start_at")
+    start = start_time(streams)
     watched = (
         streams.where(F.col("movie_title").isNotNull() & (start >= _ts(lo)) & (start < _ts(hi)))
         .select("movie_title")
@@ -112,7 +112,7 @@ def nationality_adaptation_counts(
         .select("movie", "label")
         .distinct()
     )
-    start = wall_clock("start_at")
+    start = start_time(streams)
     watched = (
         streams.where(F.col("movie_title").isNotNull() & start.isNotNull())
         .select("movie_title", F.trunc(start.cast("date"), "month").alias("month"))

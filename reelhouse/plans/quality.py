@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions import fold, wall_clock
+from reelhouse.functions import fold
 from reelhouse.operators.keys import distinct_keys, orphans
-from reelhouse.plans.sessions import wall_clock_sql
+from reelhouse.plans.sessions import end_time, start_time, wall_clock_sql
 
 SESSION_KEY = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 SESSION_COLUMNS = SESSION_KEY + ["drop_file"]
@@ -67,11 +67,11 @@ def tag_quarantine(streams: DataFrame, users: DataFrame, movies: DataFrame) -> D
     known_users = distinct_keys(users, "email", "user_email").withColumn("_known_user", F.lit(True))
     known_titles = distinct_keys(movies, "title", "movie_title").withColumn("_known_title", F.lit(True))
     rows = (
-        streams.select(*SESSION_COLUMNS)
+        streams.select(*SESSION_COLUMNS, start_time(streams).alias("_start"), end_time(streams).alias("_end"))
         .join(known_users, "user_email", "left")
         .join(known_titles, "movie_title", "left")
     )
-    start, end = wall_clock("start_at"), wall_clock("end_at")
+    start, end = F.col("_start"), F.col("_end")
     reason = (
         F.when(start.isNull(), "start_invalid")
         .when(F.col("end_at").isNull(), "end_missing")

@@ -17,11 +17,24 @@ from reelhouse.functions import hour_start, text_date, wall_clock, week_start, w
 from reelhouse.operators.keys import distinct_keys
 
 
+def start_time(streams: DataFrame) -> F.Column:
+    """Wall-clock start: the stored ``start_ts`` of a loaded table, else parsed from ``start_at``.
+
+    A stored column lets time-window filters reach the Parquet scan.
+    """
+    return F.col("start_ts") if "start_ts" in streams.columns else wall_clock("start_at")
+
+
+def end_time(streams: DataFrame) -> F.Column:
+    """Wall-clock end: the stored ``end_ts`` of a loaded table, else parsed from ``end_at``."""
+    return F.col("end_ts") if "end_ts" in streams.columns else wall_clock("end_at")
+
+
 def with_times(streams: DataFrame) -> DataFrame:
-    """Add wall-clock ``start_ts``, ``end_ts`` and whole ``seconds``."""
+    """Add (or keep) wall-clock ``start_ts``, ``end_ts`` and whole ``seconds``."""
     return (
-        streams.withColumn("start_ts", wall_clock("start_at"))
-        .withColumn("end_ts", wall_clock("end_at"))
+        streams.withColumn("start_ts", start_time(streams))
+        .withColumn("end_ts", end_time(streams))
         .withColumn("seconds", whole_seconds("start_ts", "end_ts"))
     )
 
@@ -61,7 +74,7 @@ def sessions_started_in_window(
     streams: DataFrame, users: DataFrame, title: str, lo, hi
 ) -> DataFrame:
     """Sessions of ``title`` starting in [lo, hi), one row each, with the viewer's name."""
-    start = wall_clock("start_at")
+    start = start_time(streams)
     picked = streams.where((F.col("movie_title") == title) & (start >= _ts(lo)) & (start < _ts(hi)))
     viewers = users.dropDuplicates(["email"]).select("first_name", "last_name", "email")
     return picked.join(viewers, picked.user_email == viewers.email, "inner").select(
@@ -69,21 +82,20 @@ def sessions_started_in_window(
     )
 
 
-def _in_progress(lo, hi) -> F.Column:
-    start, end = wall_clock("start_at"), wall_clock("end_at")
-    return (start < _ts(hi)) & (end > _ts(lo))
+def _in_progress(streams: DataFrame, lo, hi) -> F.Column:
+    return (start_time(streams) < _ts(hi)) & (end_time(streams) > _ts(lo))
 
 
 def users_affected_by_outage(streams: DataFrame, users: DataFrame, title: str, lo, hi) -> DataFrame:
     """Distinct known users with a session of ``title`` running during [lo, hi)."""
-    hit = streams.where((F.col("movie_title") == title) & _in_progress(lo, hi)).select("user_email")
+    hit = streams.where((F.col("movie_title") == title) & _in_progress(streams, lo, hi)).select("user_email")
     known = hit.join(distinct_keys(users, "email", "user_email"), "user_email", "left_semi")
     return known.agg(F.count_distinct("user_email").alias("users"))
 
 
 def outage_impact_by_title(streams: DataFrame, users: DataFrame, lo, hi) -> DataFrame:
     """Per title: sessions running during [lo, hi) and the distinct known users among them."""
-    hit = streams.where(F.col("movie_title").isNotNull() & _in_progress(lo, hi)).select(
+    hit = streams.where(F.col("movie_title").isNotNull() & _in_progress(streams, lo, hi)).select(
         "movie_title", "user_email"
     )
     flagged = hit.join(
@@ -217,7 +229,7 @@ def top_movies_by_watch_time(streams: DataFrame, k: int = 20) -> DataFrame:
 
 def bandwidth_by_hour(streams: DataFrame) -> DataFrame:
     """Sessions started and gigabytes delivered per clock hour of start."""
-    start = wall_clock("start_at")
+    start = start_time(streams)
     return (
         streams.where(start.isNotNull())
         .groupBy(hour_start(start).alias("hour_start"))
@@ -230,7 +242,7 @@ def bandwidth_by_hour(streams: DataFrame) -> DataFrame:
 
 def weekly_active_users(streams: DataFrame) -> DataFrame:
     """Distinct viewers and sessions per Monday-started week of start."""
-    start = wall_clock("start_at")
+    start = start_time(streams)
     return (
         streams.where(start.isNotNull())
         .groupBy(week_start(start).alias("week_start"))
@@ -240,7 +252,7 @@ def weekly_active_users(streams: DataFrame) -> DataFrame:
 
 def cohort_retention(streams: DataFrame) -> DataFrame:
     """Users of each first-session week still active N weeks later."""
-    start = wall_clock("start_at")
+    start = start_time(streams)
     active = (
         streams.where(F.col("user_email").isNotNull() & start.isNotNull())
         .select("user_email", week_start(start).alias("week"))
@@ -286,7 +298,7 @@ def late_arriving_sessions(streams: DataFrame) -> DataFrame:
     from reelhouse.functions import compact_date
 
     drop_day = compact_date(F.regexp_extract("drop_file", r"inbox/streams/([0-9]{8})", 1))
-    end_day = wall_clock("end_at").cast("date")
+    end_day = end_time(streams).cast("date")
     rows = streams.select("drop_file", drop_day.alias("drop_day"), end_day.alias("end_day")).where(
         F.col("drop_day").isNotNull() & F.col("end_day").isNotNull()
     )
@@ -297,7 +309,7 @@ def late_arriving_sessions(streams: DataFrame) -> DataFrame:
 
 def repeat_viewers(streams: DataFrame) -> DataFrame:
     """Users who started the same title at two or more distinct times."""
-    start = wall_clock("start_at")
+    start = start_time(streams)
     starts = (
         streams.where(F.col("user_email").isNotNull() & F.col("movie_title").isNotNull() & start.isNotNull())
         .select("user_email", "movie_title", start.alias("start_ts"))
