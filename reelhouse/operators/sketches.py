@@ -28,7 +28,12 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
             # (k+1)-th largest count from every counter, keep the positives.
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {key: c - cut for key, c in counters.items() if c > cut}
-    yield pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
+    yield pd.DataFrame(
+        {
+            "value": pd.Series(list(counters.keys()), dtype=object),
+            "count": pd.Series(list(counters.values()), dtype="int64"),
+        }
+    )
 
 
 def frequent_values(df: DataFrame, col: str, k: int) -> DataFrame:

@@ -21,7 +21,7 @@ from reelhouse.plans.sessions import _ts, start_time, with_times
 
 def book_based_share(streams: DataFrame, reviews: DataFrame) -> DataFrame:
     """Percentage of distinct streamed titles that some review links to a book."""
-    with_books = with_review_id(reviews).where(F.size("books") > 0)
+    with_books = reviews.where(F.size("books") > 0)
     linked = (
         with_books.select(F.explode("movies.title").alias("spelled"))
         .where(F.col("spelled").isNotNull())

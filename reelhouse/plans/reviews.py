@@ -65,24 +65,35 @@ def review_movies(docs: DataFrame) -> DataFrame:
     )
 
 
-def movie_mentions(reviews: DataFrame) -> DataFrame:
-    """Distinct (review_id, title) of movie elements with a title."""
+def mentions(reviews: DataFrame) -> DataFrame:
+    """Distinct (review_id, kind, title) of every titled element, kind 'movie' or 'book'.
+
+    One scan hashes each document once; the movie and book sides below are
+    filters over this one de-duplicated result, so Spark reuses its shuffle.
+    """
+    elements = F.concat(
+        F.transform(F.coalesce("movies.title", F.array()), lambda t: F.struct(F.lit("movie").alias("kind"), t.alias("title"))),
+        F.transform(
+            F.coalesce("books.metadata.title", F.array()), lambda t: F.struct(F.lit("book").alias("kind"), t.alias("title"))
+        ),
+    )
     return (
         with_review_id(reviews)
-        .select("review_id", F.explode("movies.title").alias("title"))
+        .select("review_id", F.explode(elements).alias("e"))
+        .select("review_id", "e.kind", "e.title")
         .where(F.col("title").isNotNull())
         .distinct()
     )
 
 
+def movie_mentions(reviews: DataFrame) -> DataFrame:
+    """Distinct (review_id, title) of movie elements with a title."""
+    return mentions(reviews).where(F.col("kind") == "movie").select("review_id", "title")
+
+
 def book_mentions(reviews: DataFrame) -> DataFrame:
     """Distinct (review_id, title) of book elements with a title."""
-    return (
-        with_review_id(reviews)
-        .select("review_id", F.explode("books.metadata.title").alias("title"))
-        .where(F.col("title").isNotNull())
-        .distinct()
-    )
+    return mentions(reviews).where(F.col("kind") == "book").select("review_id", "title")
 
 
 def document_rates(reviews: DataFrame) -> DataFrame:

@@ -281,16 +281,15 @@ LENGTH_BUCKETS = [
 
 
 def session_length_histogram(streams: DataFrame) -> DataFrame:
-    """Sessions per length bucket, including unknown and negative lengths."""
-    seconds = with_times(streams).select("seconds")
+    """Sessions per length bucket, including unknown and negative lengths, empty buckets as 0."""
     s = F.col("seconds")
-    bucket = F.when(s.isNull(), "unknown").when(s < 0, "negative")
-    for label, low, high in LENGTH_BUCKETS:
-        bucket = bucket.when(s < high, label) if high is not None else bucket.otherwise(label)
-    counts = seconds.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("sessions"))
-    labels = ["unknown", "negative"] + [b[0] for b in LENGTH_BUCKETS]
-    spine = streams.sparkSession.createDataFrame([(b,) for b in labels], "bucket string")
-    return spine.join(counts, "bucket", "left").select("bucket", F.coalesce("sessions", F.lit(0)).alias("sessions"))
+    buckets = [("unknown", s.isNull()), ("negative", s < 0)] + [
+        (label, (s >= low) & (s < high)) if high is not None else (label, s >= low)
+        for label, low, high in LENGTH_BUCKETS
+    ]
+    counts = with_times(streams).agg(*[F.count(F.when(cond, 1)).alias(f"b{i}") for i, (_, cond) in enumerate(buckets)])
+    pairs = ", ".join(f"'{label}', b{i}" for i, (label, _) in enumerate(buckets))
+    return counts.select(F.expr(f"stack({len(buckets)}, {pairs}) AS (bucket, sessions)"))
 
 
 def late_arriving_sessions(streams: DataFrame) -> DataFrame:
