@@ -3,8 +3,9 @@
 Items are linked when some group holds both, so the graph is kept as the
 item-group membership table instead of all item pairs: a group listing m
 items costs m rows, not m*m. Each round gives every group the least label
-of its items and every item the least label of its groups; labels only
-shrink, and the loop ends when a round changes none. Each round's labels
+of its items, every item the least label of its groups, and then every item
+the label of its label (pointer jumping); labels only shrink, and the loop
+ends when a round changes none. Each round's labels
 are checkpointed to the shared checkpoint folder, so lineage stays short
 and a lost executor recomputes one round, not all of them.
 """
@@ -23,7 +24,15 @@ def connected_components(membership: DataFrame, group: str, item: str) -> DataFr
     labels = members.select(item).distinct().withColumn("label", F.col(item))
     for _ in range(MAX_ROUNDS):
         group_labels = members.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
-        fresh = members.join(group_labels, group).groupBy(item).agg(F.min("label").alias("label")).checkpoint()
+        spread = members.join(group_labels, group).groupBy(item).agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself an item, so take its label too;
+        # long chains then settle in logarithmically many rounds.
+        hop = spread.select(F.col(item).alias("label"), F.col("label").alias("hop"))
+        fresh = (
+            spread.join(hop, "label", "left")
+            .select(item, F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .checkpoint()
+        )
         moved = fresh.alias("n").join(labels.alias("o"), item).where(F.col("n.label") < F.col("o.label")).count()
         labels = fresh
         if moved == 0:

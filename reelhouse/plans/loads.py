@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from reelhouse import schemas
 from reelhouse.functions import wall_clock
 from reelhouse.operators.keys import key_violations, orphans, refused_batches
+from reelhouse.operators.merge import replace_children, upsert_by_key
 from reelhouse.operators.snapshots import accepted_rows, latest_rows
 from reelhouse.plans.catalog import AUTHOR_VALUES, BOOK_VALUES, nationality_rows
 from reelhouse.plans.reviews import distinct_documents, flat_reviews, review_books, review_movies
@@ -165,7 +167,16 @@ def load_streams(spark: SparkSession, root: str, store: TableStore, at=None) ->
     if not has_files(spark, feed_dir(root, feed)):
         return LoadReport(feed, "absent")
     raw = _new_rows(store, feed, read_csv_feed(spark, feed_dir(root, feed), schemas.STREAMS_CSV, root))
-    sessions = parse_sessions(raw)
+    # The batch is checked, counted and written: parse the CSV once. A lost
+    # executor's blocks are recomputed from the files.
+    sessions = parse_sessions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _append_sessions(store, feed, sessions, at)
+    finally:
+        sessions.unpersist()
+
+
+def _append_sessions(store: TableStore, feed: str, sessions: DataFrame, at) -> LoadReport:
     accepted, refused = check_session_files(sessions, store.read("users"))
     refused_files = sorted(r.drop_file for r in refused.collect())
     stats = sessions.agg(
@@ -241,16 +252,9 @@ def load_authors(spark: SparkSession, root: str, store: TableStore, at=None) ->
     docs = _author_documents(raw)
     refused = sorted(r.night for r in refused_batches(docs, "name", ["night"]).collect())
     latest = latest_rows(accepted_rows(docs, "name", "night"), "name", "night", AUTHOR_VALUES + ["nationalities"])
-    old_authors = store.read("authors")
-    authors = old_authors.join(latest.select("name"), "name", "left_anti").unionByName(
-        latest.select("name", *AUTHOR_VALUES)
-    )
+    authors = upsert_by_key(store.read("authors"), latest.select("name", *AUTHOR_VALUES), "name")
     reloaded = latest.select(F.col("name").alias("author"))
-    nationalities = (
-        store.read("nationalities")
-        .join(reloaded, "author", "left_anti")
-        .unionByName(nationality_rows(latest))
-    )
+    nationalities = replace_children(store.read("nationalities"), nationality_rows(latest), reloaded, "author")
     store.commit(
         replace={"authors": authors, "nationalities": nationalities},
         append={LOADED_FILES: _file_log(raw, feed, at)},
@@ -270,18 +274,32 @@ def load_reviews(spark: SparkSession, root: str, store: TableStore, at=None) ->
     if _is_empty(raw):
         return LoadReport(feed, "nothing new")
     docs = distinct_documents(raw.drop("source_file"))
-    tables = merge_review_documents(store, docs)
-    store.commit(replace=tables, append={LOADED_FILES: _file_log(raw, feed, at)})
+    store.commit(append={**review_rows(unseen_documents(store, docs)), LOADED_FILES: _file_log(raw, feed, at)})
     return LoadReport(feed, "loaded")
 
 
+def unseen_documents(store: TableStore, docs: DataFrame) -> DataFrame:
+    """Documents (distinct by ``review_id``) whose id is not loaded yet.
+
+    An id is the hash of the whole document, so a loaded id's rows already
+    equal what re-loading it would write: upserting by id is exactly
+    appending the unseen ids, and only the id column of the table is read.
+    """
+    known = store.read("reviews").select(F.col("id").alias("review_id"))
+    return docs.join(known, "review_id", "left_anti")
+
+
+def review_rows(docs: DataFrame) -> dict[str, DataFrame]:
+    """The rows that documents add to the reviews table and both child tables."""
+    return {"reviews": flat_reviews(docs), "reviews_books": review_books(docs), "reviews_movies": review_movies(docs)}
+
+
 def merge_review_documents(store: TableStore, docs: DataFrame) -> dict[str, DataFrame]:
-    """New versions of the three review tables after upserting ``docs`` (distinct by id)."""
-    ids = docs.select(F.col("review_id").alias("id"))
-    reviews = store.read("reviews").join(ids, "id", "left_anti").unionByName(flat_reviews(docs))
-    reloaded = ids.withColumnRenamed("id", "review_id")
-    books = store.read("reviews_books").join(reloaded, "review_id", "left_anti").unionByName(review_books(docs))
-    movies = store.read("reviews_movies").join(reloaded, "review_id", "left_anti").unionByName(review_movies(docs))
+    """Full new versions of the three review tables after upserting ``docs`` (distinct by id)."""
+    reviews = upsert_by_key(store.read("reviews"), flat_reviews(docs), "id")
+    reloaded = docs.select("review_id")
+    books = replace_children(store.read("reviews_books"), review_books(docs), reloaded, "review_id")
+    movies = replace_children(store.read("reviews_movies"), review_movies(docs), reloaded, "review_id")
     return {"reviews": reviews, "reviews_books": books, "reviews_movies": movies}
 
 
@@ -301,11 +319,23 @@ LOADERS = [
 def load_all(spark: SparkSession, root: str, store: TableStore, at=None) -> tuple[DataFrame, list[LoadReport]]:
     """Load whichever feeds have new files, parents first; report every table's row count.
 
-    An absent feed is skipped, a refused batch leaves its table unchanged and
-    later feeds still load. Re-running with no new files changes nothing.
+    Sessions need their users, so users then streams run as one chain; the
+    other feeds depend on nothing loaded here and run beside it as
+    concurrent Spark jobs. An absent feed is skipped, a refused batch
+    leaves its table unchanged and later feeds still load. Re-running with
+    no new files changes nothing. Reports come back in the feeds' order.
     """
-    reports = [loader(spark, root, store, at) for _, loader in LOADERS]
-    return table_counts(store), reports
+    from concurrent.futures import ThreadPoolExecutor
+
+    def chain(*names):
+        return lambda: {n: dict(LOADERS)[n](spark, root, store, at) for n in names}
+
+    chains = [chain("users", "streams"), chain("movies"), chain("authors"), chain("books"), chain("reviews")]
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        done = {}
+        for result in pool.map(lambda run: run(), chains):
+            done.update(result)
+    return table_counts(store), [done[name] for name, _ in LOADERS]
 
 
 def table_counts(store: TableStore) -> DataFrame:

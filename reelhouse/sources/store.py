@@ -16,6 +16,7 @@ ever read and written by Spark.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -25,6 +26,13 @@ from pyspark.sql import types as T
 from reelhouse.schemas import TABLES
 
 COMMITS = "_commits"
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _commit_lock(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(root, threading.Lock())
 
 
 class TableStore:
@@ -103,19 +111,24 @@ class TableStore:
         Returns the new commit number.
         """
         replace, append = dict(replace or {}), dict(append or {})
-        before = self.state()
-        tables = {k: list(v) for k, v in before["tables"].items()}
+        # Segments are written first and in parallel with other loads; only
+        # the small record update is serialised among this process's threads.
         written = {name: self._write_segment(name, df) for name, df in {**replace, **append}.items()}
-        for name in replace:
-            tables[name] = [written[name]]
-        for name in append:
-            tables[name] = tables.get(name, []) + [written[name]]
-        seq = before["seq"] + 1
-        record = json.dumps({"seq": seq, "tables": tables}, sort_keys=True)
-        fs = self._fs()
-        out = fs.create(self._path(f"{COMMITS}/{seq:012d}.json"), False)  # fails if another writer won
-        try:
-            out.write(bytearray(record.encode("utf-8")))
-        finally:
-            out.close()
+        with _commit_lock(self.root):
+            before = self.state()
+            tables = {k: list(v) for k, v in before["tables"].items()}
+            for name in replace:
+                tables[name] = [written[name]]
+            for name in append:
+                tables[name] = tables.get(name, []) + [written[name]]
+            seq = before["seq"] + 1
+            record = json.dumps({"seq": seq, "tables": tables}, sort_keys=True)
+            fs = self._fs()
+            # Create-if-absent: a writer in another process that took this
+            # number first makes this commit fail rather than overwrite it.
+            out = fs.create(self._path(f"{COMMITS}/{seq:012d}.json"), False)
+            try:
+                out.write(bytearray(record.encode("utf-8")))
+            finally:
+                out.close()
         return seq

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse import schemas
-from reelhouse.functions import hour_start, review_title, wall_clock, whole_seconds
+from reelhouse.functions import hour_start, review_title, whole_seconds
 from reelhouse.operators.keys import distinct_keys
 from reelhouse.plans import loads
 from reelhouse.plans.reviews import review_id
@@ -147,9 +147,7 @@ def ingest_reviews(spark: SparkSession, root: str, store: TableStore, checkpoint
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.withColumn("review_id", review_id()).dropDuplicates(["review_id"])
-        known = store.read("reviews").select(F.col("id").alias("review_id"))
-        new_docs = fresh.join(known, "review_id", "left_anti")
-        store.commit(replace=loads.merge_review_documents(store, new_docs))
+        store.commit(append=loads.review_rows(loads.unseen_documents(store, fresh)))
 
     return _start(docs, "ingest_reviews", checkpoint, "append", sink)
 
