@@ -192,6 +192,11 @@ def drop_incomplete_rows(spark, data_dir, required=None):
     return quality.drop_incomplete_rows(_t(spark, data_dir).streams(), required)
 
 
+def session_file_report(spark, data_dir):
+    t = _t(spark, data_dir)
+    return quality.session_file_report(t.streams(), t.users())
+
+
 def title_case_mismatches(spark, data_dir):
     t = _t(spark, data_dir)
     return quality.title_case_mismatches(t.streams(), t.movies())

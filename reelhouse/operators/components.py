@@ -15,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import checkpoint_root
+
 MAX_ROUNDS = 200
 
 
 def connected_components(membership: DataFrame, group: str, item: str) -> DataFrame:
     """(item, label): label is the least item of the item's component."""
+    checkpoint_root(membership.sparkSession)  # rounds are checkpointed to the shared folder
     members = membership.select(group, item).distinct()
     labels = members.select(item).distinct().withColumn("label", F.col(item))
     for _ in range(MAX_ROUNDS):

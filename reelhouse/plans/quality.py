@@ -105,6 +105,27 @@ def write_quarantine(tagged: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/quarantined").groupBy("reason").agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def session_file_report(streams: DataFrame, users: DataFrame) -> DataFrame:
+    """Per inbox file: rows, distinct unknown emails, unparseable times, and whether a load refuses it.
+
+    One aggregation per file after flagging unknown emails with a join on
+    the distinct known emails; a file is refused when it names any unknown
+    email, exactly as the session loader decides.
+    """
+    known = distinct_keys(users, "email", "user_email").withColumn("_known", F.lit(True))
+    rows = streams.select(
+        "drop_file", "user_email", start_time(streams).alias("_start"), end_time(streams).alias("_end")
+    ).join(known, "user_email", "left")
+    unknown = F.col("user_email").isNotNull() & F.col("_known").isNull()
+    report = rows.groupBy("drop_file").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct(F.when(unknown, F.col("user_email"))).alias("unknown_emails"),
+        F.count(F.when(F.col("_start").isNull(), 1)).alias("bad_starts"),
+        F.count(F.when(F.col("_end").isNull(), 1)).alias("bad_ends"),
+    )
+    return report.withColumn("refused", F.col("unknown_emails") > 0)
+
+
 def title_case_mismatches(streams: DataFrame, movies: DataFrame) -> DataFrame:
     """Streamed titles missing the catalogue only by case or surrounding spaces."""
     per_title = (
@@ -168,3 +189,12 @@ UNKNOWN_STREAMED_TITLES_SQL = f"""SELECT movie_title, count(*) AS sessions, coun
 FROM streams WHERE movie_title IS NOT NULL
   AND {_FOLD.format('movie_title')} NOT IN (SELECT {_FOLD.format('title')} FROM movies)
 GROUP BY 1"""
+
+SESSION_FILE_REPORT_SQL = f"""WITH t AS (SELECT *, {wall_clock_sql('start_at')} AS s, {wall_clock_sql('end_at')} AS e FROM streams)
+SELECT drop_file, count(*) AS sessions,
+       count(DISTINCT CASE WHEN user_email IS NOT NULL AND user_email NOT IN (SELECT email FROM users)
+                           THEN user_email END) AS unknown_emails,
+       count(*) FILTER (WHERE s IS NULL) AS bad_starts, count(*) FILTER (WHERE e IS NULL) AS bad_ends,
+       count(DISTINCT CASE WHEN user_email IS NOT NULL AND user_email NOT IN (SELECT email FROM users)
+                           THEN user_email END) > 0 AS refused
+FROM t GROUP BY drop_file"""
