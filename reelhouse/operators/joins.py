@@ -1,0 +1,25 @@
+"""Join helpers that broadcast only what has been measured.
+
+Spark's static planner estimates sizes from file statistics and may
+broadcast the wrong side of a fan-out join; the fan-out then runs in the
+few tasks of the small side. ``checked_broadcast`` materialises a side to
+the shared checkpoint folder, counts it, and broadcasts it only under a
+row bound; above the bound the join is left to Spark (sort-merge, with
+adaptive skew splitting).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelhouse.session import checkpoint_root
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` materialised once, marked for broadcast when it has at most ``max_rows`` rows."""
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

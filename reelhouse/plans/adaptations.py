@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import review_title
 from reelhouse.operators.components import connected_components
+from reelhouse.operators.joins import checked_broadcast
 from reelhouse.plans.reviews import book_mentions, movie_mentions, with_review_id
 from reelhouse.plans.sessions import _ts, start_time, with_times
 
@@ -146,7 +147,7 @@ def author_viewing_reach(streams: DataFrame, reviews: DataFrame, books: DataFram
     )
     return (
         _viewing_by_title(streams)
-        .join(links, "movie")
+        .join(checked_broadcast(links), "movie")
         .groupBy("author")
         .agg(F.sum("n").alias("sessions"), F.count_distinct("user_email").alias("users"))
     )
@@ -157,7 +158,7 @@ def book_adaptation_viewing(streams: DataFrame, reviews: DataFrame, books: DataF
     links = _book_links(reviews, books).select("movie", "name").distinct()
     return (
         _viewing_by_title(streams)
-        .join(links, "movie")
+        .join(checked_broadcast(links), "movie")
         .groupBy("name")
         .agg(
             F.sum("n").alias("sessions"),

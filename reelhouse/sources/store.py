@@ -124,11 +124,16 @@ class TableStore:
             seq = before["seq"] + 1
             record = json.dumps({"seq": seq, "tables": tables}, sort_keys=True)
             fs = self._fs()
-            # Create-if-absent: a writer in another process that took this
-            # number first makes this commit fail rather than overwrite it.
-            out = fs.create(self._path(f"{COMMITS}/{seq:012d}.json"), False)
+            # Written under a hidden name, then renamed: readers only ever see
+            # complete records. A record number already taken (by a writer in
+            # another process) fails this commit rather than overwriting it.
+            final = self._path(f"{COMMITS}/{seq:012d}.json")
+            staged = self._path(f"{COMMITS}/.{seq:012d}-{uuid.uuid4().hex}.tmp")
+            out = fs.create(staged, False)
             try:
                 out.write(bytearray(record.encode("utf-8")))
             finally:
                 out.close()
+            if fs.exists(final) or not fs.rename(staged, final):
+                raise RuntimeError(f"commit {seq} of {self.root} was taken by another writer")
         return seq
