@@ -31,7 +31,7 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="reelhouse-tests", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[4]", app_name="reelhouse-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     # Tests run without a cluster: use a fresh local folder only when none is named.
     if not session.conf.get("spark.checkpoint.dir", None):
