@@ -93,13 +93,14 @@ def session_quarantine(streams: DataFrame, users: DataFrame, movies: DataFrame)
 def write_quarantine(tagged: DataFrame, out_dir: str) -> DataFrame:
     """Write clean rows and quarantined rows apart; return the count per reason.
 
-    The tagged rows are written once, partitioned by reason, so the clean
-    set (``reason=__HIVE_DEFAULT_PARTITION__`` would be awkward) is written
-    to its own folder from the same pass's output.
+    The tagged rows are written once, partitioned by reason, so the rules
+    and joins run a single time; the clean rows are the NULL-reason
+    partition, copied to ``clean`` without the reason column, and the
+    quarantined rows are the others, copied to ``quarantined``.
     """
     spark = tagged.sparkSession
-    tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/_tagged")
-    stored = spark.read.parquet(f"{out_dir}/_tagged")
+    tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/tagged")
+    stored = spark.read.parquet(f"{out_dir}/tagged")
     stored.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out_dir}/clean")
     stored.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantined")
     return spark.read.parquet(f"{out_dir}/quarantined").groupBy("reason").agg(F.count(F.lit(1)).alias("sessions"))
