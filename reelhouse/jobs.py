@@ -165,9 +165,14 @@ def binge_sittings(spark, data_dir, gap_minutes=30):
 # --- data quality -----------------------------------------------------------
 
 
-def session_quarantine(spark, data_dir):
+def session_quarantine(spark, data_dir, out_dir=None):
+    """Write clean and quarantined sessions apart under ``out_dir``; return the quarantined rows."""
+    from reelhouse.session import new_work_dir
+
     t = _t(spark, data_dir)
-    return quality.session_quarantine(t.streams(), t.users(), t.movies())
+    path = out_dir or new_work_dir(spark, "quarantine")
+    quality.write_quarantine(quality.tag_quarantine(t.streams(), t.users(), t.movies()), path)
+    return spark.read.parquet(f"{path}/quarantined")
 
 
 def session_deduplication(spark, data_dir):
