@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import exact, fingerprint, mixing
+from reelhouse.llm import bpe, exact, fingerprint, mixing, token_counts
 from reelhouse.llm.common import table
+from reelhouse.llm.vocabulary import TokenizerFile
+from reelhouse.session import new_work_dir
+
+CONTEXT_TOKENS = 1024
+
+
+def tokenizer_file(name: str) -> TokenizerFile:
+    """A tokenizer of the folder that the environment variable TOKENIZER_DIR names."""
+    return TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +41,21 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
         (F.col("mix_size") * F.col("mix_copies")).cast("long").alias("taken"),
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1,024 tokens."""
+    docs = table(spark, data_dir, "documents")
+    counts = token_counts.token_counts(docs, tokenizer_file("byte_bpe_50k.json"), new_work_dir(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode(vocabulary)("text").alias("ids"))
+    decoded = ids.withColumn("decoded", bpe.decode(vocabulary)("ids"))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
