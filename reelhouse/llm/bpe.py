@@ -85,7 +85,8 @@ class BytePairEncoder:
             if (left := ranks.get(token[:at])) is not None and (right := ranks.get(token[at:])) is not None
         ]
         self.pair_rank = PairTable(*np.array(cuts or np.empty((0, 3)), dtype=np.int32).T)
-        tokens = [b""] * (max(ranks.values()) + 1)
+        self.size = max(ranks.values()) + 1
+        tokens = [b""] * self.size
         for token, rank in ranks.items():
             tokens[rank] = token
         self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
@@ -237,7 +238,7 @@ class _Slots(dict):
 
 
 @cache
-def _encoder(vocabulary: TokenizerFile) -> BytePairEncoder:
+def encoder_of(vocabulary: TokenizerFile) -> BytePairEncoder:
     """One encoder per worker process."""
     return BytePairEncoder(rank_table(vocabulary.content))
 
@@ -257,7 +258,7 @@ def encode(vocabulary: TokenizerFile) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         for texts in batches:
             parts = []
             sizes = np.asarray(pa.compute.binary_length(texts).fill_null(0))
@@ -275,7 +276,7 @@ def decode(vocabulary: TokenizerFile) -> Callable[[Column], Column]:
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary)
+        encoder = encoder_of(vocabulary)
         for rows in batches:
             parts = []
             counts = np.asarray(pa.compute.list_value_length(rows).fill_null(0)).astype(np.int64)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact, fingerprint, mixing, token_counts
+from reelhouse.llm import bpe, exact, language, mixing, quality, token_counts
 from reelhouse.llm.common import table
 from reelhouse.llm.vocabulary import TokenizerFile
 from reelhouse.session import new_work_dir
 
 CONTEXT_TOKENS = 1024
+GOOD_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> TokenizerFile:
@@ -20,19 +21,17 @@ def tokenizer_file(name: str) -> TokenizerFile:
     return TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def fold(parts: int) -> Column:
+    """The part, from 0 to ``parts - 1``, into which a document falls by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays of its text, white space aside."""
     digest = F.sha2(exact.without_spaces(F.col("text")), 256)
     return exact.exact_duplicates(table(spark, data_dir, "documents"), extra={"text_sha256": digest})
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, and how near it is to an edited text and to the next document."""
-    edits = fingerprint.edited_pairs(table(spark, data_dir, "documents"))
-    digest = F.sha2("edited", 256).alias("edited_sha256")
-    return edits.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of every document when sources weigh 1, 2, 3 in turn."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -59,3 +58,20 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold(4) == 2
+    samples = language.language_samples(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), samples).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scores = quality.quality_scores(docs, labels, learn_from=fold(5) != 0)
+    good = F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0)
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", good.alias("predicted"))
