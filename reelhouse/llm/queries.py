@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact, language, mixing, quality, token_counts
+from reelhouse.llm import bpe, exact, html_text, language, mixing, quality, token_counts
 from reelhouse.llm.common import table
 from reelhouse.llm.vocabulary import TokenizerFile
 from reelhouse.session import new_work_dir
@@ -75,3 +75,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality.quality_scores(docs, labels, learn_from=fold(5) != 0)
     good = F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0)
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", good.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", html_text.main_text(F.col("html"), html_text.learn_weights(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
