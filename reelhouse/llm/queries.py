@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact, html_text, language, mixing, quality, token_counts
+from reelhouse.llm import bpe, exact, html_text, language, mixing, near, quality, token_counts
 from reelhouse.llm.common import table
 from reelhouse.llm.vocabulary import TokenizerFile
 from reelhouse.session import new_work_dir
@@ -82,3 +82,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     texts = pages.select("page_id", "url", html_text.main_text(F.col("html"), html_text.learn_weights(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: four fifths of their word pairs in common."""
+    return near.near_duplicates(table(spark, data_dir, "documents"), near.NearDuplicates(words=2))
