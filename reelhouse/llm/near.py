@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reelhouse.llm.common import shared_table
@@ -16,6 +17,8 @@ from reelhouse.llm.shingles import mixed, shingle_sets
 from reelhouse.operators.components import connected_components
 
 BLOCK_SHINGLES = 1024
+# A node is first tested against this many leaders of its buckets.
+LEADERS = 6
 
 
 @dataclass(frozen=True)
@@ -112,7 +115,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_
 
     Texts with equal shingle sets count as one node. Nodes that share a band
     are candidates, but not all pairs of a large bucket are compared. First
-    every node is tested against the bucket leader it shares most bands with,
+    every node is tested against the bucket leaders it shares most bands with,
     which joins most of a group. Only candidates that are still in different
     groups are then compared with each other, so that no link is lost.
     """
@@ -125,15 +128,21 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_
     nodes = shared_table(nodes, "near-nodes")
 
     buckets = nodes.select("node", "size", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    shuffled = F.xxhash64("node")
+    leaders = buckets.groupBy("band").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"),
+        F.array(F.min("node"), F.max("node"), F.min_by("node", shuffled), F.max_by("node", shuffled)).alias("leaders"),
+    )
+    leaders = leaders.filter("first < last").drop("first", "last")
     members = shared_table(buckets.join(leaders, "band"), "near-buckets")
 
     wanted = members.select(F.col("node").alias("id")).distinct()
     contents = texts.join(wanted, "id", "left_semi").mapInArrow(_contents(how), f"node {kind}, shingles array<long>, signature binary")
     contents = shared_table(contents, "near-contents")
 
-    led = members.select("node", F.explode(F.array("first", "last")).alias("leader")).filter("node != leader")
-    nearest = led.groupBy("node", "leader").count().groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    led = members.select("node", F.explode("leaders").alias("leader")).filter("node != leader").groupBy("node", "leader").count()
+    place = F.row_number().over(W.partitionBy("node").orderBy(F.desc("count"), "leader"))
+    nearest = led.withColumn("place", place).filter(F.col("place") <= LEADERS)
     links = shared_table(_verified(nearest.select(F.col("node").alias("a"), F.col("leader").alias("b")), contents, how), "near-links")
 
     labels = _labels(links)
