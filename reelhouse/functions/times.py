@@ -54,7 +54,8 @@ def compact_date(digits: str | Column) -> Column:
 
 def hour_start(ts: str | Column) -> Column:
     """Truncate a ``timestamp_ntz`` to the start of its clock hour."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    # As text, the wall clock stays; date_trunc would pass through the session time zone.
+    return F.concat(F.substring(_col(ts).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def week_start(ts: str | Column) -> Column:

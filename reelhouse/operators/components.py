@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def connected_components(membership: DataFrame, group: str, item: str) -> DataFrame:
     """(item, label): label is the least item of the item's component."""
     checkpoint_root(membership.sparkSession)  # rounds are checkpointed to the shared folder
     members = membership.select(group, item).distinct()
     labels = members.select(item).distinct().withColumn("label", F.col(item))
-    for _ in range(MAX_ROUNDS):
+    while True:
         group_labels = members.join(labels, item).groupBy(group).agg(F.min("label").alias("label"))
         spread = members.join(group_labels, group).groupBy(item).agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself an item, so take its label too;
@@ -40,4 +38,3 @@ def connected_components(membership: DataFrame, group: str, item: str) -> DataFr
         labels = fresh
         if moved == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")

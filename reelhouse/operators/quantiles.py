@@ -2,51 +2,45 @@
 
 Spark's exact ``median`` keeps all distinct values of a group in one
 aggregation buffer, so a global median over a huge table lands in a single
-task. Here the rank window around the median is narrowed with
-``percentile_approx`` (whose rank error is bounded by ``1/accuracy``) and
-counted exactly, until the band of candidate values is small; only that
-band is then ranked. Each round is one distributed scan; the driver sees
-only counts and two bounds.
+task. Here values are first counted, so that repeated ones weigh one row, and
+the value at a rank is found by narrowing: each round splits the remaining
+interval into bins of equal width and goes on with the bin that holds the
+rank. The driver sees one row per bin, never the values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-BAND_ROWS = 1_000_000
+BINS = 1024
 
 
-def exact_median(values: DataFrame, col: str, band_rows: int = BAND_ROWS) -> DataFrame:
+def exact_median(values: DataFrame, col: str, bins: int = BINS) -> DataFrame:
     """One row, ``median``: the middle value, or the mean of the two middle values.
 
-    ``values`` must hold only non-NULL values of ``col``. NULL when empty.
+    ``values`` must hold only finite, non-NULL values of ``col``. NULL when empty.
     """
-    v = F.col(col).cast("double")
-    vals = values.select(v.alias("v"))
-    n = vals.count()
-    if n == 0:
-        return vals.agg(F.max(F.lit(None).cast("double")).alias("median"))
-    lo_rank, hi_rank = (n - 1) // 2, n // 2  # zero-based ranks of the middle values
-    band, offset, size = vals, 0, n
-    eps = 2.0 / ACCURACY
-    while size > band_rows:
-        p_lo = max(0.0, (lo_rank - offset) / size - eps)
-        p_hi = min(1.0, (hi_rank - offset) / size + eps)
-        a, b = band.agg(F.percentile_approx("v", [p_lo, p_hi], ACCURACY)).first()[0]
-        stats = band.agg(
-            F.count(F.when(F.col("v") < a, 1)).alias("below"),
-            F.count(F.when(F.col("v").between(a, b), 1)).alias("inside"),
-        ).first()
-        below, inside = stats["below"], stats["inside"]
-        if below <= lo_rank - offset and below + inside > hi_rank - offset:
-            band = band.where(F.col("v").between(a, b))
-            offset, size = offset + below, inside
-            if a == b:
+    counts = values.groupBy(F.col(col).cast("double").alias("v")).agg(F.count("*").alias("n")).persist()
+    n = counts.agg(F.sum("n")).first()[0] or 0
+    middle = None
+    if n:
+        low, high = (_value_at(counts, rank, bins) for rank in ((n - 1) // 2, n // 2))
+        middle = low if low == high else (low + high) / 2
+    counts.unpersist()
+    return values.sparkSession.range(1).select(F.lit(middle).cast("double").alias("median"))
+
+
+def _value_at(counts: DataFrame, rank: int, bins: int) -> float:
+    """The value at a zero-based rank of the counted values."""
+    low, high = counts.agg(F.min("v"), F.max("v")).first()
+    while low < high:
+        inside = counts.where(F.col("v").between(low, high))
+        place = F.least(F.floor((F.col("v") - low) / (high - low) * bins), F.lit(bins - 1))
+        found = inside.groupBy(place.alias("bin")).agg(F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        for part in found.orderBy("bin").collect():
+            if rank < part["n"]:
+                low, high = part["low"], part["high"]
                 break
-        else:
-            eps *= 2
-    ranked = band.withColumn("r", F.row_number().over(Window.orderBy("v")) - 1 + F.lit(offset))
-    middle = ranked.where(F.col("r").isin(lo_rank, hi_rank))
-    return middle.agg(F.avg("v").alias("median"))
+            rank -= part["n"]
+    return low

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import review_title
 from reelhouse.operators.components import connected_components
-from reelhouse.operators.joins import checked_broadcast
+from reelhouse.operators.distinct_counts import distinct_members
 from reelhouse.plans.reviews import book_mentions, movie_mentions, with_review_id
 from reelhouse.plans.sessions import _ts, start_time, with_times
 
@@ -138,34 +138,26 @@ def _viewing_by_title(streams: DataFrame) -> DataFrame:
     )
 
 
+def _reach(streams: DataFrame, links: DataFrame, group: str) -> DataFrame:
+    """Sessions, distinct viewers and watch seconds of the movies linked to each ``group``."""
+    views = _viewing_by_title(streams)
+    totals = views.groupBy("movie").agg(F.sum("n").alias("n"), F.sum("secs").alias("secs"))
+    sums = totals.join(links, "movie").groupBy(group).agg(F.sum("n").alias("sessions"), F.sum("secs").alias("secs"))
+    viewers = distinct_members(views, "movie", "user_email", links, group)
+    return sums.join(viewers, group, "left").select(
+        group, "sessions", F.coalesce("members", F.lit(0)).alias("users"), F.coalesce("secs", F.lit(0)).cast("bigint").alias("watch_seconds")
+    )
+
+
 def author_viewing_reach(streams: DataFrame, reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Sessions and distinct viewers of movies linked to each author's books."""
-    links = (
-        _book_links(reviews, books.where(F.col("author").isNotNull()))
-        .select("movie", "author")
-        .distinct()
-    )
-    return (
-        _viewing_by_title(streams)
-        .join(checked_broadcast(links), "movie")
-        .groupBy("author")
-        .agg(F.sum("n").alias("sessions"), F.count_distinct("user_email").alias("users"))
-    )
+    links = _book_links(reviews, books.where(F.col("author").isNotNull())).select("movie", "author").distinct()
+    return _reach(streams, links, "author").drop("watch_seconds")
 
 
 def book_adaptation_viewing(streams: DataFrame, reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Sessions, distinct viewers and watch seconds of each book's film adaptations."""
-    links = _book_links(reviews, books).select("movie", "name").distinct()
-    return (
-        _viewing_by_title(streams)
-        .join(checked_broadcast(links), "movie")
-        .groupBy("name")
-        .agg(
-            F.sum("n").alias("sessions"),
-            F.count_distinct("user_email").alias("users"),
-            F.coalesce(F.sum("secs"), F.lit(0)).cast("bigint").alias("watch_seconds"),
-        )
-    )
+    return _reach(streams, _book_links(reviews, books).select("movie", "name").distinct(), "name")
 
 
 def adaptation_catalogue(movies: DataFrame, books: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -86,13 +86,13 @@ def load_users(spark: SparkSession, root: str, store: TableStore, at=None) -> Lo
     batch = _new_rows(store, feed, read_csv_feed(spark, feed_dir(root, feed), schemas.USERS_CSV, root, multi_line=True))
     if _is_empty(batch):
         return LoadReport(feed, "nothing new")
-    bad_keys = key_violations(batch, "email").select("key_value").limit(20).collect()
+    bad_keys = key_violations(batch, "email").select("key_value").collect()
     if bad_keys:
         return LoadReport(feed, "refused", [r.key_value for r in bad_keys], {"reason": "primary key"})
     lost = orphans(store.read("streams").select("user_email"), "user_email", batch, "email").select(
         "user_email"
     ).distinct()
-    lost_some = lost.limit(20).collect()
+    lost_some = lost.collect()
     if lost_some:
         return LoadReport(feed, "refused", [r.user_email for r in lost_some], {"reason": "sessions lose their user"})
     store.commit(replace={"users": batch}, append={LOADED_FILES: _file_log(batch, feed, at)})
@@ -119,10 +119,10 @@ def load_movies(spark: SparkSession, root: str, store: TableStore, at=None) -> L
     not_numeric = typed.where(
         (F.col("_d").isNotNull() & F.col("duration_mins").isNull())
         | (F.col("_s").isNotNull() & F.col("size_mb").isNull())
-    ).select("title").limit(20).collect()
+    ).select("title").collect()
     if not_numeric:
         return LoadReport(feed, "refused", [r.title for r in not_numeric], {"reason": "not a whole number"})
-    bad_keys = key_violations(typed, "title").select("key_value").limit(20).collect()
+    bad_keys = key_violations(typed, "title").select("key_value").collect()
     if bad_keys:
         return LoadReport(feed, "refused", [r.key_value for r in bad_keys], {"reason": "primary key"})
     store.commit(replace={"movies": typed}, append={LOADED_FILES: _file_log(typed, feed, at)})

@@ -213,7 +213,7 @@ def book_pages_disagreement(reviews: DataFrame, books: DataFrame) -> DataFrame:
         ~F.col("review_pages").eqNullSafe(F.col("catalogue_pages").cast("decimal(38,0)"))
     )
     return differing.groupBy(
-        "book_name", F.col("review_pages").cast("bigint").alias("review_pages"), "title", "catalogue_pages"
+        "book_name", F.col("review_pages").try_cast("bigint").alias("review_pages"), "title", "catalogue_pages"
     ).agg(F.count_distinct("review_id").alias("reviews"))
 
 

@@ -21,7 +21,8 @@ SESSION_COLUMNS = ["movie_title", "user_email", "size_mb", "start_at", "end_at",
 def stamp_load_time(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Add ``loaded_at``: ``at``, or this run's start time, the same for every row."""
     when = at or dt.datetime.now().replace(microsecond=0)
-    return df.withColumn("loaded_at", F.lit(when).cast("timestamp_ntz"))
+    # As text, because a datetime literal would pass through the time zones of machine and session.
+    return df.withColumn("loaded_at", F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def append_partitioned_sessions(sessions: DataFrame, path: str, at: dt.datetime | None = None) -> None:
@@ -29,10 +30,11 @@ def append_partitioned_sessions(sessions: DataFrame, path: str, at: dt.datetime
 
     ``start_date`` is characters 1-10 of ``start_at`` read as a date; rows
     without a valid date go to the NULL partition. Rows are shuffled by date
-    first, so each task writes few partition folders and files stay large.
+    first, so each task writes few partition folders and files stay large; a
+    busy day is split over several tasks.
     """
     rows = stamp_load_time(sessions.select(*SESSION_COLUMNS), at).withColumn("start_date", text_date("start_at"))
-    rows.repartition("start_date").write.mode("append").partitionBy("start_date").parquet(path)
+    rows.hint("rebalance", "start_date").write.mode("append").partitionBy("start_date").parquet(path)
 
 
 def read_partitioned_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from reelhouse.session import build_session
 
@@ -31,11 +32,11 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="reelhouse-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    # Without a cluster a fresh local folder serves, unless one is named; it cannot be set later.
+    named = SparkConf().get("spark.checkpoint.dir", None)
+    checkpoints = {} if named else {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="reelhouse-ckpt-")}
+    session = build_session("local[4]", app_name="reelhouse-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}, **checkpoints)
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run without a cluster: use a fresh local folder only when none is named.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelhouse-ckpt-"))
     yield session
 
 

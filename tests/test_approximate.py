@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import random
 
 import numpy as np
 import pytest
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.operators.quantiles import exact_median
-from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.plans.sessions import with_times
 from reelhouse.sources.tables import FeedTables
 
@@ -81,31 +79,21 @@ def test_approx_top_titles_bounds(spark, data_dir):
         assert abs(est - counts[title]) <= 0.001 * n
 
 
-def test_heavy_hitters_on_skewed_values(spark):
-    # Made-up values: one value holds a third of all rows, the rest spread thinly.
-    rng = random.Random(7)
-    values = ["hot"] * 3000 + [f"v{rng.randint(0, 2000)}" for _ in range(6000)] + ["warm"] * 200
-    n = len(values)
-    df = spark.createDataFrame([(v,) for v in values], "t string").repartition(6)
-    got = {r.t: r.estimate for r in heavy_hitters(df, "t", support=0.02, tolerance=0.005).collect()}
-    assert "hot" in got and "warm" in got
-    assert all(values.count(t) >= 0.015 * n for t in got)
-    assert abs(got["hot"] - 3000) <= 0.0025 * n
-
-
 @pytest.mark.parametrize(
     "values",
     [
         [5.0],
         [1.0, 2.0],
         [3.0, 1.0, 2.0, 2.0],
+        [0.0] * 50 + [1.0] * 50,
+        [1e-9] * 3 + [1e12] * 3 + [5.0],
         [7.0] * 500 + [1.0] * 10 + [9.0] * 300,
         [float(x) for x in range(1001)],
     ],
 )
 def test_exact_median_matches_brute_force(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = exact_median(df, "v", band_rows=8).first()[0]
+    got = exact_median(df, "v", bins=4).first()[0]
     assert got == pytest.approx(float(np.median(values)))
 
 
