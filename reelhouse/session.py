@@ -35,17 +35,6 @@ def build_session(master: str | None = None, app_name: str = "reelhouse", **extr
     return builder.getOrCreate()
 
 
-def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 128 * 1024**2, minimum: int = 8) -> int:
-    """Initial shuffle partitions for a job moving ``shuffle_bytes``.
-
-    Adaptive execution merges small shuffle partitions but never splits a
-    large one (outside skewed joins), so the starting count must be sized
-    for the biggest shuffle: about one partition per ``target_bytes``. For a
-    10 TB shuffle that is about 80,000.
-    """
-    return max(minimum, -(-shuffle_bytes // target_bytes))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
