@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from reelhouse.operators import keys
 from reelhouse.plans import adaptations, approximate, catalog, concurrency, quality, reviews, sessions
+from reelhouse.session import new_work_dir
+from reelhouse.sources.store import TableStore
 from reelhouse.sources.tables import FeedTables
 
 # The outage on Christmas morning, and the Singaporean-author month question.
@@ -167,12 +169,10 @@ def binge_sittings(spark, data_dir, gap_minutes=30):
 
 def session_quarantine(spark, data_dir, out_dir=None):
     """Write clean and quarantined sessions apart under ``out_dir``; return the quarantined rows."""
-    from reelhouse.session import new_work_dir
-
     t = _t(spark, data_dir)
     path = out_dir or new_work_dir(spark, "quarantine")
     quality.write_quarantine(quality.tag_quarantine(t.streams(), t.users(), t.movies()), path)
-    return spark.read.parquet(f"{path}/quarantined")
+    return quality.quarantined_rows(spark, path)
 
 
 def session_deduplication(spark, data_dir):
@@ -215,12 +215,18 @@ def unknown_streamed_titles(spark, data_dir):
 # --- catalogue ----------------------------------------------------------------
 
 
-def book_snapshot_increment(spark, data_dir):
-    return catalog.book_snapshot_increment(_t(spark, data_dir).books())
+def _catalogue_store(spark, store_dir):
+    return TableStore(spark, store_dir or new_work_dir(spark, "catalogue"))
+
+
+def book_snapshot_increment(spark, data_dir, store_dir=None):
+    """Apply the book snapshots to the tables under ``store_dir``; return the rows that changed them."""
+    return catalog.apply_book_snapshots(_t(spark, data_dir).books(), _catalogue_store(spark, store_dir))
 
 
-def author_snapshot_increment(spark, data_dir):
-    return catalog.author_snapshot_increment(_t(spark, data_dir).authors())
+def author_snapshot_increment(spark, data_dir, store_dir=None):
+    """Apply the author snapshots to the tables under ``store_dir``; return the authors that changed them."""
+    return catalog.apply_author_snapshots(_t(spark, data_dir).authors(), _catalogue_store(spark, store_dir))
 
 
 def vendor_snapshot_summary(spark, data_dir):
@@ -367,7 +373,6 @@ def approx_top_titles(spark, data_dir):
 
 def partitioned_session_append(spark, data_dir, out_dir=None, at=None):
     """Append every session, stamped with ``at``, to a table partitioned by start date; read it back."""
-    from reelhouse.session import new_work_dir
     from reelhouse.sources import sinks
 
     path = out_dir or new_work_dir(spark, "sessions_by_date")

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import refused_batches
-from reelhouse.operators.snapshots import accepted_rows, changes, latest_rows, with_base
+from reelhouse.operators.merge import replace_children, upsert_by_key
+from reelhouse.operators.snapshots import BASE_NIGHT, accepted_rows, changes, latest_rows, with_base
+from reelhouse.session import written_once
+from reelhouse.sources.store import TableStore
 
 BOOK_VALUES = ["pages", "author", "publisher"]
 AUTHOR_VALUES = ["birth_date", "died_at"]
@@ -28,14 +31,32 @@ def current_books(books: DataFrame, loaded: DataFrame | None = None) -> DataFram
     return latest_rows(accepted, "name", "drop_date", BOOK_VALUES)
 
 
-def book_snapshot_increment(books: DataFrame) -> DataFrame:
+def _increment(accepted: DataFrame, loaded: DataFrame | None, compare: list[str]) -> DataFrame:
     """New and changed rows of each accepted night, against the table just before it."""
-    tagged = changes(accepted_rows(_book_rows(books), "name", "drop_date"), "name", "drop_date", BOOK_VALUES)
-    return tagged.where(F.col("change") != "unchanged").select(
+    tagged = changes(with_base(accepted, loaded, "drop_date"), "name", "drop_date", compare)
+    return tagged.where((F.col("change") != "unchanged") & (F.col("drop_date") > F.lit(BASE_NIGHT).cast("date")))
+
+
+def book_snapshot_increment(books: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """New and changed books of each accepted night, against the table just before it (at first ``loaded``)."""
+    return _increment(accepted_rows(_book_rows(books), "name", "drop_date"), loaded, BOOK_VALUES).select(
         "drop_date", "name", "pages", "author", "publisher", "change"
     )
 
 
+def apply_book_snapshots(books: DataFrame, store: TableStore) -> DataFrame:
+    """Bring the store's books table up to date with new nightly snapshots; returns the rows that changed it.
+
+    Only new and changed rows are applied, by name; books that the vendor
+    deleted stay.
+    """
+    since = store.state()
+    increment = written_once(book_snapshot_increment(books, store.read("books")), "book-increment")
+    latest = latest_rows(increment, "name", "drop_date", BOOK_VALUES)
+    store.commit(replace={"books": upsert_by_key(store.read("books"), latest, "name")}, since=since)
+    return increment
+
+
 def vendor_snapshot_summary(books: DataFrame) -> DataFrame:
     """Per night: rows listed, refused or not, and added/changed/unchanged/missing names."""
     rows = _book_rows(books)
@@ -67,14 +88,14 @@ def vendor_snapshot_summary(books: DataFrame) -> DataFrame:
     )
 
 
-def _author_docs(authors: DataFrame) -> DataFrame:
-    """Named documents with their nationality list cleaned of placeholder labels."""
+def author_documents(authors: DataFrame, night: str = "drop_date") -> DataFrame:
+    """Documents as flat rows of a night, their nationality list cleaned of placeholder labels."""
     kept = F.filter(
         F.coalesce(F.col("nationalities"), F.array().cast("array<struct<id:string,label:string,slug:string>>")),
         lambda n: n["label"].isNull() | ~n["label"].isin("", "None"),
     )
     return authors.select(
-        "drop_date",
+        night,
         F.col("metadata.name").alias("name"),
         F.col("metadata.birth_date").alias("birth_date"),
         F.col("metadata.died_at").alias("died_at"),
@@ -84,7 +105,7 @@ def _author_docs(authors: DataFrame) -> DataFrame:
 
 def _accepted_authors(authors: DataFrame) -> DataFrame:
     # Documents without a name are skipped by the load, so they never refuse a night.
-    return accepted_rows(_author_docs(authors), "name", "drop_date", null_is_violation=False)
+    return accepted_rows(author_documents(authors), "name", "drop_date", null_is_violation=False)
 
 
 def current_author_docs(authors: DataFrame) -> DataFrame:
@@ -109,13 +130,47 @@ def current_nationalities(authors: DataFrame) -> DataFrame:
     return nationality_rows(current_author_docs(authors))
 
 
+def _with_bag(docs: DataFrame) -> DataFrame:
+    """Nationalities as one text in which their order does not matter."""
+    return docs.withColumn("bag", F.to_json(F.array_sort("nationalities"), {"ignoreNullFields": "false"}))
+
+
+def changed_author_documents(authors: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Whole documents of authors new or changed (dates or nationality bag) in each accepted night."""
+    base = None if loaded is None else _with_bag(loaded)
+    return _increment(_with_bag(_accepted_authors(authors)), base, AUTHOR_VALUES + ["bag"]).drop("bag")
+
+
 def author_snapshot_increment(authors: DataFrame) -> DataFrame:
-    """Authors new or changed (dates or nationality bag) in each accepted night."""
-    docs = _accepted_authors(authors).withColumn(
-        "bag", F.to_json(F.array_sort("nationalities"), {"ignoreNullFields": "false"})
+    """Night, name and kind of change of every author in ``changed_author_documents``."""
+    return changed_author_documents(authors).select("drop_date", "name", "change")
+
+
+def loaded_author_documents(authors: DataFrame, nationalities: DataFrame) -> DataFrame:
+    """The authors table with each author's nationalities as a list again."""
+    lists = nationalities.groupBy(F.col("author").alias("name")).agg(F.collect_list(F.struct("id", "label", "slug")).alias("nationalities"))
+    empty = F.array().cast("array<struct<id:string,label:string,slug:string>>")
+    return authors.join(lists, "name", "left").withColumn("nationalities", F.coalesce("nationalities", empty))
+
+
+def apply_author_snapshots(authors: DataFrame, store: TableStore) -> DataFrame:
+    """Bring the store's authors and nationalities up to date with new nightly snapshots; returns what changed.
+
+    Both tables change in one commit; authors that the vendor deleted stay.
+    """
+    since = store.state()
+    loaded = loaded_author_documents(store.read("authors"), store.read("nationalities"))
+    increment = written_once(changed_author_documents(authors, loaded), "author-increment")
+    latest = latest_rows(increment, "name", "drop_date", AUTHOR_VALUES + ["nationalities"])
+    reloaded = latest.select(F.col("name").alias("author"))
+    store.commit(
+        replace={
+            "authors": upsert_by_key(store.read("authors"), latest, "name"),
+            "nationalities": replace_children(store.read("nationalities"), nationality_rows(latest), reloaded, "author"),
+        },
+        since=since,
     )
-    tagged = changes(docs, "name", "drop_date", AUTHOR_VALUES + ["bag"])
-    return tagged.where(F.col("change") != "unchanged").select("drop_date", "name", "change")
+    return increment.select("drop_date", "name", "change")
 
 
 def books_by_nationality(books: DataFrame, authors: DataFrame, nationalities: DataFrame) -> DataFrame:

@@ -1,25 +1,30 @@
 """Feed loaders: inbox files in, checked and merged tables out.
 
-Each loader reads the new files of one feed from ``<root>/inbox/<feed>/``,
-runs its key checks *before* anything is written, and publishes the result
-through one :class:`~reelhouse.sources.store.TableStore` commit, so a
-refused or failed batch leaves every table as it was. Files already loaded
-are recorded in the store's ``loaded_files`` table and skipped, which makes
-every loader safe to re-run.
+Each loader lists the files that wait in ``<root>/inbox/<feed>/``, reads only
+those, runs its key checks *before* anything is written, and publishes the
+result through one :class:`~reelhouse.sources.store.TableStore` commit, so a
+refused or failed batch leaves every table as it was. Loaded files then move
+to ``archive/`` and refused ones to ``refused/``, so a run with nothing new
+opens no file. Should a run end between its commit and the move, the next one
+finds the files again: session files are skipped by the ``loaded_files`` log,
+and loading any other file twice changes nothing.
 
 Load modes follow the feeds: users and movies are full refreshes, session
-files are appended one file at a time, book and author snapshots are
-upserted by key (keeping what the vendor deleted), and review documents are
-upserted under a content id with their child tables replaced per document.
+files are appended, book and author snapshots are upserted by key (keeping
+what the vendor deleted), and review documents are added under a content id
+together with their child rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,105 +33,126 @@ from reelhouse.functions import wall_clock
 from reelhouse.operators.keys import key_violations, orphans, refused_batches
 from reelhouse.operators.merge import replace_children, upsert_by_key
 from reelhouse.operators.snapshots import accepted_rows, latest_rows
-from reelhouse.plans.catalog import AUTHOR_VALUES, BOOK_VALUES, nationality_rows
+from reelhouse.plans.catalog import AUTHOR_VALUES, BOOK_VALUES, author_documents, nationality_rows
 from reelhouse.plans.reviews import distinct_documents, flat_reviews, review_books, review_movies
-from reelhouse.sources.files import feed_dir, has_files, read_csv_feed, read_json_feed
+from reelhouse.session import written_once
+from reelhouse.sources.files import FeedFile, move_files, read_csv_feed, read_json_feed, waiting_files
 from reelhouse.sources.store import TableStore
 
 LOADED_FILES = "loaded_files"
-LOADED_FILES_SCHEMA = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-    ]
-)
+REFUSED_KEYS = "refused_keys"
+
+
+def _text_columns(*names: str) -> list[T.StructField]:
+    return [T.StructField(name, T.StringType()) for name in names]
+
+
+# What the loaders keep beside the nine tables.
+RECORDS = {
+    LOADED_FILES: T.StructType([*_text_columns("feed", "source_file"), T.StructField("loaded_at", T.TimestampNTZType())]),
+    # Every key for which a file was refused.
+    REFUSED_KEYS: T.StructType(_text_columns("feed", "source_file", "key", "reason")),
+    # The night each row of a vendor catalogue is from, so that an older night arriving late does not replace it.
+    "book_nights": T.StructType(_text_columns("name", "night")),
+    "author_nights": T.StructType(_text_columns("name", "night")),
+}
 
 
 def open_store(spark: SparkSession, path: str) -> TableStore:
-    """The table store at ``path`` with the nine tables and the loaded-files log."""
-    return TableStore(spark, path, {**schemas.TABLES, LOADED_FILES: LOADED_FILES_SCHEMA})
+    """The table store at ``path`` with the nine tables and the loaders' records."""
+    return TableStore(spark, path, {**schemas.TABLES, **RECORDS})
 
 
 @dataclass
 class LoadReport:
-    """What one loader run did."""
+    """What one loader run did; ``refused`` names files, whose bad keys are in the table ``refused_keys``."""
 
     feed: str
-    status: str  # 'loaded', 'refused', 'absent' or 'nothing new'
-    refused: list = field(default_factory=list)
+    status: str  # 'loaded', 'refused', 'absent', 'nothing new' or 'failed'
+    refused: list[str] = field(default_factory=list)
     detail: dict = field(default_factory=dict)
 
 
-def _new_rows(store: TableStore, feed: str, rows: DataFrame) -> DataFrame:
-    """Rows from files of ``feed`` not yet recorded as loaded."""
+def _nothing(feed: str, files: list[FeedFile] | None) -> LoadReport:
+    return LoadReport(feed, "absent" if files is None else "nothing new")
+
+
+def unlogged_rows(store: TableStore, feed: str, rows: DataFrame) -> DataFrame:
+    """Rows whose ``source_file`` is not recorded as loaded."""
     done = store.read(LOADED_FILES).where(F.col("feed") == feed).select("source_file")
     return rows.join(done, "source_file", "left_anti")
 
 
-def _file_log(rows: DataFrame, feed: str, at: dt.datetime | None) -> DataFrame:
-    stamp = F.lit(at).cast("timestamp_ntz") if at else F.localtimestamp()
-    return rows.select("source_file").distinct().select(
-        F.lit(feed).alias("feed"), "source_file", stamp.alias("loaded_at")
-    )
+def file_log(names: DataFrame, feed: str, at: dt.datetime | None = None) -> DataFrame:
+    """Log rows for the distinct values of ``source_file``."""
+    stamp = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz") if at else F.localtimestamp()
+    return names.select("source_file").distinct().select(F.lit(feed).alias("feed"), "source_file", stamp.alias("loaded_at"))
 
 
-def _is_empty(df: DataFrame) -> bool:
-    return df.limit(1).count() == 0
+def _names(spark: SparkSession, files: Iterable[FeedFile]) -> DataFrame:
+    return spark.createDataFrame([(f.name,) for f in files], "source_file string")
 
 
 # --- full refreshes ----------------------------------------------------------
 
 
-def load_users(spark: SparkSession, root: str, store: TableStore, at=None) -> LoadReport:
-    """Replace users with the new refresh, unless a key is NULL or repeated, or a loaded session would lose its user."""
-    feed = "users"
-    if not has_files(spark, feed_dir(root, feed)):
-        return LoadReport(feed, "absent")
-    batch = _new_rows(store, feed, read_csv_feed(spark, feed_dir(root, feed), schemas.USERS_CSV, root, multi_line=True))
-    if _is_empty(batch):
-        return LoadReport(feed, "nothing new")
-    bad_keys = key_violations(batch, "email").select("key_value").collect()
-    if bad_keys:
-        return LoadReport(feed, "refused", [r.key_value for r in bad_keys], {"reason": "primary key"})
-    lost = orphans(store.read("streams").select("user_email"), "user_email", batch, "email").select(
-        "user_email"
-    ).distinct()
-    lost_some = lost.collect()
-    if lost_some:
-        return LoadReport(feed, "refused", [r.user_email for r in lost_some], {"reason": "sessions lose their user"})
-    store.commit(replace={"users": batch}, append={LOADED_FILES: _file_log(batch, feed, at)})
-    return LoadReport(feed, "loaded")
+def _refresh(
+    spark: SparkSession, root: str, store: TableStore, feed: str, at: dt.datetime | None,
+    read: Callable[[FeedFile], DataFrame], problems: Callable[[DataFrame], DataFrame], relies_on: tuple[str, ...] = (),
+) -> LoadReport:
+    """Replace the feed's table by each waiting file in turn, oldest first.
 
+    ``problems`` gives the keys (``key``, ``reason``) that refuse a batch. A
+    refused file is set aside, and the next one gets its own chance.
+    """
+    files = waiting_files(spark, root, feed, ".csv")
+    if not files:
+        return _nothing(feed, files)
+    refused = []
+    for file in files:
+        since = store.state()
+        batch = read(file)
+        bad = problems(batch)
+        if bad.isEmpty():
+            log = file_log(_names(spark, [file]), feed, at)
+            store.commit(replace={feed: batch}, append={LOADED_FILES: log}, since=since, relies_on=relies_on)
+            move_files(spark, root, [file], "archive")
+        else:
+            store.commit(append={REFUSED_KEYS: bad.select(F.lit(feed).alias("feed"), F.lit(file.name).alias("source_file"), "key", "reason")})
+            move_files(spark, root, [file], "refused")
+            refused.append(file.name)
+    return LoadReport(feed, "refused" if len(refused) == len(files) else "loaded", refused)
+
+
+def _bad_keys(batch: DataFrame, key: str) -> DataFrame:
+    return key_violations(batch, key).select(F.col("key_value").alias("key"), F.lit("key missing or repeated").alias("reason"))
+
+
+def load_users(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> LoadReport:
+    """Replace users by each new refresh, unless a key is NULL or repeated, or a loaded session would lose its user."""
+
+    def problems(batch: DataFrame) -> DataFrame:
+        lost = orphans(store.read("streams").select("user_email"), "user_email", batch, "email").distinct()
+        return _bad_keys(batch, "email").unionByName(lost.select(F.col("user_email").alias("key"), F.lit("sessions lose their user").alias("reason")))
+
+    return _refresh(
+        spark, root, store, "users", at, lambda file: read_csv_feed(spark, [file], schemas.USERS_CSV, root), problems, relies_on=("streams",)
+    )
 
-def load_movies(spark: SparkSession, root: str, store: TableStore, at=None) -> LoadReport:
-    """Replace the catalogue, unless a title is NULL or repeated or a number is not numeric."""
-    feed = "movies"
-    if not has_files(spark, feed_dir(root, feed)):
-        return LoadReport(feed, "absent")
-    raw = _new_rows(store, feed, read_csv_feed(spark, feed_dir(root, feed), schemas.MOVIES_CSV, root, multi_line=True))
-    if _is_empty(raw):
-        return LoadReport(feed, "nothing new")
-    typed = raw.select(
-        "title",
-        F.col("duration_mins").try_cast("bigint").alias("duration_mins"),
-        "original_language",
-        F.col("size_mb").try_cast("bigint").alias("size_mb"),
-        F.col("duration_mins").alias("_d"),
-        F.col("size_mb").alias("_s"),
-        "source_file",
+
+def load_movies(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> LoadReport:
+    """Replace the catalogue by each new refresh, unless a title is NULL or repeated or a number is not numeric."""
+    numbers = ["duration_mins", "size_mb"]
+
+    def problems(batch: DataFrame) -> DataFrame:
+        unclear = [F.col(n).isNotNull() & F.col(n).try_cast("bigint").isNull() for n in numbers]
+        not_numeric = batch.where(unclear[0] | unclear[1]).select(F.col("title").alias("key"), F.lit("not a whole number").alias("reason"))
+        return _bad_keys(batch, "title").unionByName(not_numeric)
+
+    # Quoted line breaks are allowed here: the catalogue has a fixed size, so one task can read it.
+    return _refresh(
+        spark, root, store, "movies", at, lambda file: read_csv_feed(spark, [file], schemas.MOVIES_CSV, root, multi_line=True), problems
     )
-    not_numeric = typed.where(
-        (F.col("_d").isNotNull() & F.col("duration_mins").isNull())
-        | (F.col("_s").isNotNull() & F.col("size_mb").isNull())
-    ).select("title").collect()
-    if not_numeric:
-        return LoadReport(feed, "refused", [r.title for r in not_numeric], {"reason": "not a whole number"})
-    bad_keys = key_violations(typed, "title").select("key_value").collect()
-    if bad_keys:
-        return LoadReport(feed, "refused", [r.key_value for r in bad_keys], {"reason": "primary key"})
-    store.commit(replace={"movies": typed}, append={LOADED_FILES: _file_log(typed, feed, at)})
-    return LoadReport(feed, "loaded")
 
 
 # --- session files -----------------------------------------------------------
@@ -146,135 +172,140 @@ def parse_sessions(rows: DataFrame) -> DataFrame:
     )
 
 
-def check_session_files(sessions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split session rows into those of accepted files and the refused file names.
+def unknown_users(sessions: DataFrame, users: DataFrame, file_col: str) -> DataFrame:
+    """The distinct (file, ``user_email``) pairs that name no user; each refuses its file whole."""
+    return orphans(sessions.select(file_col, "user_email"), "user_email", users, "email").distinct()
 
-    A file is refused whole when one of its non-NULL emails names no user.
-    The refused list has one row per file, so it stays small however large
-    the files are, and the split is a semi/anti join on the file name.
-    """
-    refused = (
-        orphans(sessions.select("drop_file", "user_email"), "user_email", users, "email")
-        .select("drop_file")
-        .distinct()
-    )
-    return sessions.join(refused, "drop_file", "left_anti"), refused
 
+def load_streams(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> LoadReport:
+    """Append every new session file whose users are all known; refuse the others whole.
 
-def load_streams(spark: SparkSession, root: str, store: TableStore, at=None) -> LoadReport:
-    """Append every new session file whose users are all known; refuse the others whole."""
+    The check reads the e-mail column alone; then only accepted files are
+    read again and written.
+    """
     feed = "streams"
-    if not has_files(spark, feed_dir(root, feed)):
-        return LoadReport(feed, "absent")
-    raw = _new_rows(store, feed, read_csv_feed(spark, feed_dir(root, feed), schemas.STREAMS_CSV, root))
-    # The batch is checked, counted and written: parse the CSV once. A lost
-    # executor's blocks are recomputed from the files.
-    sessions = parse_sessions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _append_sessions(store, feed, sessions, at)
-    finally:
-        sessions.unpersist()
-
-
-def _append_sessions(store: TableStore, feed: str, sessions: DataFrame, at) -> LoadReport:
-    accepted, refused = check_session_files(sessions, store.read("users"))
-    refused_files = sorted(r.drop_file for r in refused.collect())
-    stats = sessions.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("start_ts").isNull(), 1)).alias("bad_start"),
-        F.count(F.when(F.col("end_ts").isNull(), 1)).alias("bad_end"),
-    ).first()
-    if stats["rows"] == 0:
+    files = waiting_files(spark, root, feed, ".csv")
+    if not files:
+        return _nothing(feed, files)
+    since = store.state()
+    fresh = {row.source_file for row in unlogged_rows(store, feed, _names(spark, files)).collect()}
+    move_files(spark, root, [f for f in files if f.name not in fresh], "archive")
+    files = [f for f in files if f.name in fresh]
+    if not files:
         return LoadReport(feed, "nothing new")
-    log = _file_log(accepted.withColumnRenamed("drop_file", "source_file"), feed, at)
-    store.commit(append={"streams": accepted, LOADED_FILES: log})
-    return LoadReport(
-        feed,
-        "loaded",
-        refused_files,
-        {"unparseable_start": stats["bad_start"], "unparseable_end": stats["bad_end"]},
-    )
+
+    rows = read_csv_feed(spark, files, schemas.STREAMS_CSV, root)
+    unknown = written_once(unknown_users(rows, store.read("users"), "source_file"), "unknown-users")
+    refused = {row.source_file for row in unknown.select("source_file").distinct().collect()}
+    bad = unknown.select(F.lit(feed).alias("feed"), "source_file", F.col("user_email").alias("key"), F.lit("unknown user").alias("reason"))
+    accepted = [f for f in files if f.name not in refused]
+    if accepted:
+        times = Observation("session times")
+        sessions = parse_sessions(read_csv_feed(spark, accepted, schemas.STREAMS_CSV, root)).observe(
+            times,
+            F.count_if(F.col("start_ts").isNull()).alias("unparseable_start"),
+            F.count_if(F.col("end_ts").isNull()).alias("unparseable_end"),
+        )
+        log = file_log(_names(spark, accepted), feed, at)
+        store.commit(append={"streams": sessions, LOADED_FILES: log, REFUSED_KEYS: bad}, since=since, relies_on=("users",))
+        move_files(spark, root, accepted, "archive")
+    else:
+        store.commit(append={REFUSED_KEYS: bad})
+    move_files(spark, root, [f for f in files if f.name in refused], "refused")
+    return LoadReport(feed, "loaded" if accepted else "refused", sorted(refused), times.get if accepted else {})
 
 
 # --- nightly catalogue snapshots --------------------------------------------
 
 
-def _night(df: DataFrame) -> DataFrame:
-    """Snapshots are ordered by file name, which carries the night."""
-    return df.withColumn("night", F.regexp_extract("source_file", r"([^/]+)$", 1))
+def _snapshot_files(spark: SparkSession, root: str, feed: str, schema: T.StructType) -> tuple[list[FeedFile] | None, DataFrame | None]:
+    """Waiting snapshot files and their documents; ``night`` is the file's name, which orders the nights."""
+    files = waiting_files(spark, root, feed, ".json")
+    if not files:
+        return files, None
+    docs = read_json_feed(spark, files, schema, root)
+    return files, docs.withColumn("night", F.regexp_extract("source_file", r"([^/]+)$", 1)).drop("source_file")
+
 
+def _not_outdated(snapshots: DataFrame, values: list[str], applied: DataFrame) -> DataFrame:
+    """Each name's row from its latest night, unless a later night has been applied already."""
+    latest = latest_rows(snapshots, "name", "night", [*values, "night"])
+    known = applied.select("name", F.col("night").alias("applied"))
+    return latest.join(known, "name", "left").where(F.col("applied").isNull() | (F.col("night") >= F.col("applied"))).drop("applied")
 
-def load_books(spark: SparkSession, root: str, store: TableStore, at=None) -> LoadReport:
+
+def _settle(spark: SparkSession, root: str, feed: str, files: list[FeedFile], refused: set[str]) -> LoadReport:
+    """Move applied nights to the archive and refused ones aside."""
+    bad = [f for f in files if f.name.rsplit("/", 1)[-1] in refused]
+    move_files(spark, root, [f for f in files if f not in bad], "archive")
+    move_files(spark, root, bad, "refused")
+    return LoadReport(feed, "refused" if len(bad) == len(files) else "loaded", sorted(refused))
+
+
+def load_books(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> LoadReport:
     """Upsert each new nightly book snapshot by name, in night order; refuse bad nights whole."""
     feed = "books"
-    if not has_files(spark, feed_dir(root, feed)):
-        return LoadReport(feed, "absent")
-    raw = _new_rows(store, feed, read_json_feed(spark, feed_dir(root, feed), schemas.BOOK_DOC, root))
-    nights = _night(raw).select(
-        "night", "source_file", "name", F.col("pages").cast("int").alias("pages"), "author", "publisher"
-    )
-    if _is_empty(nights):
-        return LoadReport(feed, "nothing new")
-    refused = sorted(r.night for r in refused_batches(nights, "name", ["night"]).collect())
-    accepted = accepted_rows(nights, "name", "night")
-    base = store.read("books").withColumn("night", F.lit(""))
-    merged = latest_rows(base.unionByName(accepted.drop("source_file")), "name", "night", BOOK_VALUES)
-    store.commit(replace={"books": merged}, append={LOADED_FILES: _file_log(nights, feed, at)})
-    return LoadReport(feed, "loaded", refused)
-
-
-def _author_documents(raw: DataFrame) -> DataFrame:
-    kept = F.filter(
-        F.coalesce(F.col("nationalities"), F.array().cast(T.ArrayType(schemas.NATIONALITY))),
-        lambda n: n["label"].isNull() | ~n["label"].isin("", "None"),
-    )
-    return _night(raw).where(F.col("metadata.name").isNotNull()).select(
-        "night",
-        F.col("metadata.name").alias("name"),
-        F.col("metadata.birth_date").alias("birth_date"),
-        F.col("metadata.died_at").alias("died_at"),
-        kept.alias("nationalities"),
+    files, docs = _snapshot_files(spark, root, feed, schemas.BOOK_DOC)
+    if not files:
+        return _nothing(feed, files)
+    since = store.state()
+    rows = docs.select("night", "name", F.col("pages").try_cast("int").alias("pages"), "author", "publisher")
+    refused = {row.night for row in refused_batches(rows, "name", ["night"]).collect()}
+    books = written_once(_not_outdated(accepted_rows(rows, "name", "night"), BOOK_VALUES, store.read("book_nights")), "book-rows")
+    store.commit(
+        replace={"books": upsert_by_key(store.read("books"), books, "name"), "book_nights": upsert_by_key(store.read("book_nights"), books, "name")},
+        append={LOADED_FILES: file_log(_names(spark, files), feed, at)},
+        since=since,
     )
+    return _settle(spark, root, feed, files, refused)
 
 
-def load_authors(spark: SparkSession, root: str, store: TableStore, at=None) -> LoadReport:
+def load_authors(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> LoadReport:
     """Upsert authors from each new nightly snapshot and replace reloaded authors' nationalities.
 
     Documents without a name are skipped; a night naming an author twice is
     refused whole. Authors and nationalities change in one commit.
     """
     feed = "authors"
-    if not has_files(spark, feed_dir(root, feed)):
-        return LoadReport(feed, "absent")
-    raw = _new_rows(store, feed, read_json_feed(spark, feed_dir(root, feed), schemas.AUTHOR_DOC, root))
-    if _is_empty(raw):
-        return LoadReport(feed, "nothing new")
-    docs = _author_documents(raw)
-    refused = sorted(r.night for r in refused_batches(docs, "name", ["night"]).collect())
-    latest = latest_rows(accepted_rows(docs, "name", "night"), "name", "night", AUTHOR_VALUES + ["nationalities"])
-    authors = upsert_by_key(store.read("authors"), latest.select("name", *AUTHOR_VALUES), "name")
+    files, raw = _snapshot_files(spark, root, feed, schemas.AUTHOR_DOC)
+    if not files:
+        return _nothing(feed, files)
+    since = store.state()
+    docs = author_documents(raw, "night").where(F.col("name").isNotNull())
+    refused = {row.night for row in refused_batches(docs, "name", ["night"]).collect()}
+    latest = _not_outdated(accepted_rows(docs, "name", "night"), [*AUTHOR_VALUES, "nationalities"], store.read("author_nights"))
+    latest = written_once(latest, "author-documents")
     reloaded = latest.select(F.col("name").alias("author"))
-    nationalities = replace_children(store.read("nationalities"), nationality_rows(latest), reloaded, "author")
     store.commit(
-        replace={"authors": authors, "nationalities": nationalities},
-        append={LOADED_FILES: _file_log(raw, feed, at)},
+        replace={
+            "authors": upsert_by_key(store.read("authors"), latest, "name"),
+            "author_nights": upsert_by_key(store.read("author_nights"), latest, "name"),
+            "nationalities": replace_children(store.read("nationalities"), nationality_rows(latest), reloaded, "author"),
+        },
+        append={LOADED_FILES: file_log(_names(spark, files), feed, at)},
+        since=since,
     )
-    return LoadReport(feed, "loaded", refused)
+    return _settle(spark, root, feed, files, refused)
 
 
 # --- review documents -----------------------------------------------------------
 
 
-def load_reviews(spark: SparkSession, root: str, store: TableStore, at=None) -> LoadReport:
-    """Upsert new review documents by content id and replace their child rows, as one commit."""
+def load_reviews(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> LoadReport:
+    """Add new review documents under their content id, with their child rows, as one commit.
+
+    The files are parsed once; all three tables are built from the stored documents.
+    """
     feed = "reviews"
-    if not has_files(spark, feed_dir(root, feed)):
-        return LoadReport(feed, "absent")
-    raw = _new_rows(store, feed, read_json_feed(spark, feed_dir(root, feed), schemas.REVIEW_DOC, root))
-    if _is_empty(raw):
-        return LoadReport(feed, "nothing new")
-    docs = distinct_documents(raw.drop("source_file"))
-    store.commit(append={**review_rows(unseen_documents(store, docs)), LOADED_FILES: _file_log(raw, feed, at)})
+    files = waiting_files(spark, root, feed, ".json")
+    if not files:
+        return _nothing(feed, files)
+    since = store.state()
+    docs = distinct_documents(read_json_feed(spark, files, schemas.REVIEW_DOC, root).drop("source_file"))
+    fresh = written_once(unseen_documents(store, docs), "review-documents")
+    log = file_log(_names(spark, files), feed, at)
+    store.commit(append={**review_rows(fresh), LOADED_FILES: log}, since=since, relies_on=("reviews",))
+    move_files(spark, root, files, "archive")
     return LoadReport(feed, "loaded")
 
 
@@ -294,48 +325,41 @@ def review_rows(docs: DataFrame) -> dict[str, DataFrame]:
     return {"reviews": flat_reviews(docs), "reviews_books": review_books(docs), "reviews_movies": review_movies(docs)}
 
 
-def merge_review_documents(store: TableStore, docs: DataFrame) -> dict[str, DataFrame]:
-    """Full new versions of the three review tables after upserting ``docs`` (distinct by id)."""
-    reviews = upsert_by_key(store.read("reviews"), flat_reviews(docs), "id")
-    reloaded = docs.select("review_id")
-    books = replace_children(store.read("reviews_books"), review_books(docs), reloaded, "review_id")
-    movies = replace_children(store.read("reviews_movies"), review_movies(docs), reloaded, "review_id")
-    return {"reviews": reviews, "reviews_books": books, "reviews_movies": movies}
-
-
 # --- everything -------------------------------------------------------------
 
 
-LOADERS = [
-    ("users", load_users),
-    ("movies", load_movies),
-    ("streams", load_streams),
-    ("authors", load_authors),
-    ("books", load_books),
-    ("reviews", load_reviews),
-]
+LOADERS = {
+    "users": load_users,
+    "movies": load_movies,
+    "streams": load_streams,
+    "authors": load_authors,
+    "books": load_books,
+    "reviews": load_reviews,
+}
 
 
-def load_all(spark: SparkSession, root: str, store: TableStore, at=None) -> tuple[DataFrame, list[LoadReport]]:
+def load_all(spark: SparkSession, root: str, store: TableStore, at: dt.datetime | None = None) -> tuple[DataFrame, list[LoadReport]]:
     """Load whichever feeds have new files, parents first; report every table's row count.
 
     Sessions need their users, so users then streams run as one chain; the
     other feeds depend on nothing loaded here and run beside it as
-    concurrent Spark jobs. An absent feed is skipped, a refused batch
-    leaves its table unchanged and later feeds still load. Re-running with
-    no new files changes nothing. Reports come back in the feeds' order.
+    concurrent Spark jobs. An absent feed is skipped, and a refused batch
+    leaves its table unchanged. A feed that cannot be read, because a file is
+    corrupt for instance, is reported as failed with the error; its files stay
+    in the inbox and the other feeds load. Re-running with no new files
+    changes nothing. Reports come back in the feeds' order.
     """
-    from concurrent.futures import ThreadPoolExecutor
 
-    def chain(*names):
-        return lambda: {n: dict(LOADERS)[n](spark, root, store, at) for n in names}
+    def load(feed: str) -> LoadReport:
+        try:
+            return LOADERS[feed](spark, root, store, at)
+        except (PySparkException, Py4JJavaError) as error:
+            return LoadReport(feed, "failed", detail={"error": str(error)})
 
-    chains = [chain("users", "streams"), chain("movies"), chain("authors"), chain("books"), chain("reviews")]
+    chains = [["users", "streams"], ["movies"], ["authors"], ["books"], ["reviews"]]
     with ThreadPoolExecutor(max_workers=len(chains)) as pool:
-        done = {}
-        for result in pool.map(lambda run: run(), chains):
-            done.update(result)
-    return table_counts(store), [done[name] for name, _ in LOADERS]
+        reports = {r.feed: r for done in pool.map(lambda chain: [load(feed) for feed in chain], chains) for r in done}
+    return table_counts(store), [reports[feed] for feed in LOADERS]
 
 
 def table_counts(store: TableStore) -> DataFrame:

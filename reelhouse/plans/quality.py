@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import fold
@@ -18,6 +18,9 @@ from reelhouse.plans.sessions import end_time, start_time, wall_clock_sql
 
 SESSION_KEY = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 SESSION_COLUMNS = SESSION_KEY + ["drop_file"]
+SESSION_TYPES = "movie_title string, user_email string, size_mb double, start_at string, end_at string, drop_file string"
+# Stands in for the reason of rows that break no rule.
+CLEAN = "clean"
 
 # Quarantine rules in the order they are checked; a row is tagged with the first it breaks.
 QUARANTINE_RULES = [
@@ -93,17 +96,30 @@ def session_quarantine(streams: DataFrame, users: DataFrame, movies: DataFrame)
 def write_quarantine(tagged: DataFrame, out_dir: str) -> DataFrame:
     """Write clean rows and quarantined rows apart; return the count per reason.
 
-    The tagged rows are written once, partitioned by reason, so the rules
-    and joins run a single time; the clean rows are the NULL-reason
-    partition, copied to ``clean`` without the reason column, and the
-    quarantined rows are the others, copied to ``quarantined``.
+    Every row is written once, to ``sessions/reason=<reason>`` or, if it breaks
+    no rule, ``sessions/reason=clean``. The counts are also written, to
+    ``reason_counts``.
     """
     spark = tagged.sparkSession
-    tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/tagged")
-    stored = spark.read.parquet(f"{out_dir}/tagged")
-    stored.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    stored.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantined")
-    return spark.read.parquet(f"{out_dir}/quarantined").groupBy("reason").agg(F.count(F.lit(1)).alias("sessions"))
+    named = tagged.withColumn("reason", F.coalesce("reason", F.lit(CLEAN)))
+    named.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/sessions")
+    counts = quarantined_rows(spark, out_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("sessions"))
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
+    return spark.read.schema("reason string, sessions long").parquet(f"{out_dir}/reason_counts")
+
+
+def _split_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(f"{SESSION_TYPES}, reason string").parquet(f"{out_dir}/sessions")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that ``write_quarantine`` put in quarantine, with their reason."""
+    return _split_rows(spark, out_dir).where(F.col("reason") != CLEAN)
+
+
+def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that ``write_quarantine`` found clean."""
+    return _split_rows(spark, out_dir).where(F.col("reason") == CLEAN).drop("reason")
 
 
 def session_file_report(streams: DataFrame, users: DataFrame) -> DataFrame:

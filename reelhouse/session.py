@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
 # re-plans joins and shuffle sizes from runtime statistics, splits skewed
@@ -55,3 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored in a fresh shared folder and read back, so that several uses compute it once."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,6 +35,10 @@ def _commit_lock(root: str) -> threading.Lock:
         return _LOCKS.setdefault(root, threading.Lock())
 
 
+class OutdatedTables(RuntimeError):
+    """Tables that a commit was computed from have changed in the meantime."""
+
+
 class TableStore:
     """Named tables under ``root``, read and changed through commits."""
 
@@ -103,12 +107,18 @@ class TableStore:
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        since: Mapping | None = None,
+        relies_on: Iterable[str] = (),
     ) -> int:
         """Write new segments, then publish them together in one commit record.
 
         ``replace`` swaps a table's content; ``append`` adds rows to it. The
         DataFrames may read the current tables: their segments stay in place.
         Returns the new commit number.
+
+        With ``since``, the :meth:`state` from before the inputs were read, the
+        commit fails if a table that it replaces or ``relies_on`` has changed
+        since then, so that no other writer's rows are lost.
         """
         replace, append = dict(replace or {}), dict(append or {})
         # Segments are written first and in parallel with other loads; only
@@ -117,6 +127,10 @@ class TableStore:
         with _commit_lock(self.root):
             before = self.state()
             tables = {k: list(v) for k, v in before["tables"].items()}
+            if since is not None:
+                changed = [n for n in {*replace, *relies_on} if tables.get(n) != since["tables"].get(n)]
+                if changed:
+                    raise OutdatedTables(f"changed since they were read: {', '.join(sorted(changed))}")
             for name in replace:
                 tables[name] = [written[name]]
             for name in append:
@@ -137,3 +151,11 @@ class TableStore:
             if fs.exists(final) or not fs.rename(staged, final):
                 raise RuntimeError(f"commit {seq} of {self.root} was taken by another writer")
         return seq
+
+    def compact(self, name: str) -> int:
+        """Merge a table's segments into one, as many small appends leave many small files.
+
+        Earlier segments stay in their folders for readers that still use them.
+        """
+        since = self.state()
+        return self.commit(replace={name: self.read(name)}, since=since)

@@ -34,6 +34,8 @@ from reelhouse.sources.files import CSV_READ_OPTIONS, feed_dir, relative_path
 from reelhouse.sources.store import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Files that de-duplication takes in a micro-batch.
+DEDUP_FILES = 200
 SESSION_KEY = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 
 
@@ -55,7 +57,7 @@ def session_file_stream(
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schemas.STREAMS_CSV)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = reader.csv(f"{feed_dir(root, 'streams')}/{pattern}").withColumn("source_file", relative_path(root))
+    raw = reader.csv(f"{feed_dir(root, 'streams')}/{pattern}").withColumn("source_file", relative_path(spark, root))
     return loads.parse_sessions(raw).withColumn("seconds", whole_seconds("start_ts", "end_ts"))
 
 
@@ -64,7 +66,7 @@ def review_file_stream(spark: SparkSession, root: str, files_per_trigger: int |
     reader = spark.readStream.option("multiLine", "true").option("mode", "FAILFAST").schema(schemas.REVIEW_DOC)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.json(f"{feed_dir(root, 'reviews')}/*.json").withColumn("source_file", relative_path(root))
+    return reader.json(f"{feed_dir(root, 'reviews')}/*.json").withColumn("source_file", relative_path(spark, root))
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, sink) -> StreamingQuery:
@@ -115,22 +117,24 @@ def ingest_sessions(
 
     Each micro-batch is checked per file against the store's users and
     committed with its file log; a replayed batch finds its files logged
-    and adds nothing. Refused files are recorded in ``refused_files``.
+    and adds nothing. Refused files are recorded in ``refused_keys``.
     With ``archive_dir``, the file source moves processed files there.
     """
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schemas.STREAMS_CSV)
     reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    raw = reader.csv(f"{feed_dir(root, 'streams')}/*/*.csv").withColumn("source_file", relative_path(root))
+    raw = reader.csv(f"{feed_dir(root, 'streams')}/*/*.csv").withColumn("source_file", relative_path(spark, root))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = loads._new_rows(store, "streams", batch)
-        sessions = loads.parse_sessions(fresh)
-        accepted, refused = loads.check_session_files(sessions, store.read("users"))
-        log = loads._file_log(accepted.withColumnRenamed("drop_file", "source_file"), "streams", None)
-        refused_log = refused.select(F.col("drop_file").alias("source_file"), F.lit(batch_id).alias("batch_id"))
-        store.commit(append={"streams": accepted, loads.LOADED_FILES: log, "refused_files": refused_log})
+        fresh = loads.unlogged_rows(store, "streams", batch)
+        unknown = loads.unknown_users(fresh, store.read("users"), "source_file")
+        accepted = fresh.join(unknown.select("source_file").distinct(), "source_file", "left_anti")
+        refused = unknown.select(
+            F.lit("streams").alias("feed"), "source_file", F.col("user_email").alias("key"), F.lit("unknown user").alias("reason")
+        )
+        log = loads.file_log(accepted, "streams")
+        store.commit(append={"streams": loads.parse_sessions(accepted), loads.LOADED_FILES: log, loads.REFUSED_KEYS: refused})
 
     use_rocksdb_state(spark)
     return (
@@ -198,17 +202,22 @@ def outage_monitor(
 def session_dedup(spark: SparkSession, root: str, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Emit each distinct session once, with the file it first arrived in.
 
-    Files are taken one per micro-batch in arrival order, so the first copy
-    kept by ``dropDuplicates`` is the one of the earliest file. Each batch's
-    new sessions are written to ``out_dir/batch_id=<n>``, replaced on replay.
+    The state keeps when each session was first and last seen. Within a
+    micro-batch all rows have the batch's own time, which a replay keeps, so a
+    session is new exactly if both times are equal; of its copies in that batch
+    the least file name counts. Each batch's new sessions are written to
+    ``out_dir/batch_id=<n>``, replaced on replay.
     """
-    rows = session_file_stream(spark, root, files_per_trigger=1)
-    first = rows.dropDuplicates(SESSION_KEY).select(*SESSION_KEY, F.col("drop_file").alias("first_file"))
+    rows = session_file_stream(spark, root, files_per_trigger=DEDUP_FILES).withColumn("seen", F.current_timestamp())
+    known = rows.groupBy(*SESSION_KEY).agg(
+        F.min("drop_file").alias("first_file"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen")).drop("first_seen", "last_seen")
+        fresh.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return _start(first, "session_dedup", checkpoint, "append", sink)
+    return _start(known, "session_dedup", checkpoint, "update", sink)
 
 
 def review_ratings(

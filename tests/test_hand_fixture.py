@@ -131,7 +131,7 @@ def test_absent_feeds_are_skipped(spark, scratch):
 
 def _answers(spark, root, store):
     streams, users, movies = store.read("streams"), store.read("users"), store.read("movies")
-    docs = read_json_feed(spark, f"{root}/inbox/reviews", schemas.REVIEW_DOC, root).drop("source_file")
+    docs = read_json_feed(spark, f"{root}/archive/reviews", schemas.REVIEW_DOC, root).drop("source_file")
     books, authors, nats = store.read("books"), store.read("authors"), store.read("nationalities")
     lo, hi = "2021-12-25 07:00:00", "2021-12-25 12:00:00"
     return {
@@ -242,7 +242,8 @@ def test_users_refresh_that_drops_a_viewer_is_refused(spark, loaded):
     root, store, _, _ = loaded
     _put(root, "inbox/users/users_2.csv", "first_name,last_name,email\nAda,Ames,a@example.com\nBo,O'Neil,b@example.com\n")
     report = loads.load_users(spark, root, store)
-    assert report.status == "refused" and report.refused == ["c@example.com"]
+    assert report.status == "refused" and report.refused == ["inbox/users/users_2.csv"]
+    assert [(r.key, r.reason) for r in store.read("refused_keys").collect()] == [("c@example.com", "sessions lose their user")]
     assert _counts(store)["users"] == 3
 
 
@@ -265,9 +266,60 @@ def test_movies_with_text_in_a_number_are_refused(spark, scratch):
 
 def test_current_catalogue_matches_loaded_tables(spark, loaded):
     root, store, _, _ = loaded
-    books = read_json_feed(spark, f"{root}/inbox/books", schemas.BOOK_DOC, root).withColumn(
+    books = read_json_feed(spark, f"{root}/archive/books", schemas.BOOK_DOC, root).withColumn(
         "drop_date", F.lit("2021-12-27").cast("date")
     )
     assert sorted(map(tuple, catalog.current_books(books).collect())) == sorted(
         map(tuple, store.read("books").collect())
     )
+
+
+def test_rerun_opens_no_file_and_finds_them_archived(spark, loaded):
+    root, _, _, _ = loaded
+    assert [len(files) for _, _, files in os.walk(f"{root}/inbox") if files] == []
+    assert os.path.exists(f"{root}/archive/streams/20211225/streams_1.csv")
+
+
+def test_clean_refresh_loads_after_a_refused_one(spark, loaded):
+    root, store, _, _ = loaded
+    _put(root, "inbox/users/users_2.csv", USERS_CSV + "Ada,Again,a@example.com\n")
+    os.utime(f"{root}/inbox/users/users_2.csv", (1, 1))
+    _put(root, "inbox/users/users_3.csv", USERS_CSV + "Di,Dunn,d@example.com\n")
+    report = loads.load_users(spark, root, store)
+    assert (report.status, report.refused) == ("loaded", ["inbox/users/users_2.csv"])
+    assert _counts(store)["users"] == 4
+    assert os.path.exists(f"{root}/refused/users/users_2.csv")
+
+
+def test_older_nights_arriving_late_replace_nothing_newer(spark, loaded):
+    root, store, _, _ = loaded
+    _put(root, "inbox/books/books_2021-12-26.json",
+         '[{"name": "One", "pages": 1, "author": "Old", "publisher": "P"}, {"name": "Zero", "pages": 9, "author": "Old", "publisher": "P"}]')
+    _put(root, "inbox/authors/authors_2021-12-26.json",
+         '[{"metadata": {"name": "Ann", "birth_date": "1", "died_at": null}, "nationalities": []}]')
+    loads.load_books(spark, root, store)
+    loads.load_authors(spark, root, store)
+    assert {r.name: r.pages for r in store.read("books").collect()} == {"One": 100, "Two": 200, "Three": 300, "Zero": 9}
+    assert store.read("authors").where("name = 'Ann'").first().birth_date == "1950-01-01"
+    assert store.read("nationalities").where("author = 'Ann'").count() == 2
+
+
+def test_corrupt_file_fails_its_own_feed_only(spark, scratch):
+    root = scratch.split(":", 1)[-1]
+    _first_batch(root)
+    # Deliberately cut off in the middle of a document.
+    _put(root, "inbox/books/books_2021-12-28.json", '[{"name": "One", "pa')
+    store = loads.open_store(spark, f"{root}/store")
+    counts, reports = loads.load_all(spark, root, store)
+    assert {r.feed: r.status for r in reports} == {f: "failed" if f == "books" else "loaded" for f in loads.LOADERS}
+    assert {r.table_name: r.row_count for r in counts.collect()} == {**FIRST_COUNTS, "books": 0}
+
+
+def test_session_files_are_named_below_any_root(spark, scratch):
+    root = scratch.split(":", 1)[-1] + "/landing + [a] zone%20"
+    _put(root, "inbox/users/u.csv", USERS_CSV)
+    _put(root, "inbox/streams/2021 12/s+1 {a}.csv", STREAMS_CSV)
+    store = loads.open_store(spark, scratch + "/store")
+    loads.load_users(spark, root, store)
+    assert loads.load_streams(spark, root, store).detail == {"unparseable_start": 0, "unparseable_end": 0}
+    assert [r.drop_file for r in store.read("streams").select("drop_file").distinct().collect()] == ["inbox/streams/2021 12/s+1 {a}.csv"]

@@ -12,8 +12,8 @@ def test_write_quarantine_splits_every_row_once(spark, sf0001, scratch):
     t = FeedTables(spark, sf0001)
     tagged = quality.tag_quarantine(t.streams(), t.users(), t.movies())
     counts = {r.reason: r.sessions for r in quality.write_quarantine(tagged, scratch).collect()}
-    clean = spark.read.parquet(f"{scratch}/clean")
-    quarantined = spark.read.parquet(f"{scratch}/quarantined")
+    clean = quality.clean_rows(spark, scratch)
+    quarantined = quality.quarantined_rows(spark, scratch)
     total = t.streams().count()
     assert clean.count() + quarantined.count() == total
     assert sum(counts.values()) == quarantined.count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.keys import refused_batches
 from reelhouse.operators.merge import changed_rows, replace_children, upsert_by_key
 from reelhouse.plans import catalog
+from reelhouse.sources.store import TableStore
 from reelhouse.sources.tables import FeedTables
 
 from .compare import assert_same_bag
@@ -39,3 +40,22 @@ def test_replace_children_swaps_whole_sets(spark):
     reloaded = spark.createDataFrame([("a",), ("c",)], "parent string")
     got = sorted(map(tuple, replace_children(old, new, reloaded, "parent").collect()))
     assert got == [("a", 9), ("b", 3)]
+
+
+def test_applied_increments_leave_the_current_catalogue(spark, sf0001, scratch):
+    """Nights applied in two runs give the same tables as all nights at once."""
+    feeds, store = FeedTables(spark, sf0001), TableStore(spark, f"{scratch}/store")
+    early = F.col("drop_date") <= F.lit("2021-12-28").cast("date")
+    counted = {"books": 0, "authors": 0}
+    for part in (early, ~early):
+        counted["books"] += catalog.apply_book_snapshots(feeds.books().where(part), store).count()
+        counted["authors"] += catalog.apply_author_snapshots(feeds.authors().where(part), store).count()
+    assert counted["books"] == catalog.book_snapshot_increment(feeds.books()).count()
+    assert counted["authors"] == catalog.author_snapshot_increment(feeds.authors()).count()
+    expected = {
+        "books": catalog.current_books(feeds.books()),
+        "authors": catalog.current_authors(feeds.authors()),
+        "nationalities": catalog.current_nationalities(feeds.authors()),
+    }
+    for name, rows in expected.items():
+        assert sorted(map(str, store.read(name).collect())) == sorted(map(str, rows.select(store.read(name).columns).collect()))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.sources.store import TableStore
+from reelhouse.sources.store import OutdatedTables, TableStore
 
 SCHEMAS = {
     "parent": T.StructType([T.StructField("id", T.StringType())]),
@@ -54,3 +54,23 @@ def test_reading_a_table_never_written_gives_its_empty_schema(spark, scratch):
     store = TableStore(spark, f"{scratch}/store", SCHEMAS)
     df = store.read("child")
     assert df.count() == 0 and df.columns == ["id", "v"]
+
+
+def test_commit_from_outdated_tables_fails_and_loses_nothing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", SCHEMAS)
+    since = store.state()
+    store.commit(append={"parent": spark.createDataFrame([("a",)], "id string")})
+    with pytest.raises(OutdatedTables):
+        store.commit(replace={"parent": spark.createDataFrame([("b",)], "id string")}, since=since)
+    with pytest.raises(OutdatedTables):
+        store.commit(append={"child": spark.createDataFrame([("b", 1)], "id string, v bigint")}, since=since, relies_on=["parent"])
+    assert _rows(store.read("parent")) == [("a",)]
+
+
+def test_compacted_table_has_the_same_rows_in_one_segment(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store", SCHEMAS)
+    for k in "abc":
+        store.commit(append={"parent": spark.createDataFrame([(k,)], "id string")})
+    store.compact("parent")
+    assert len(store.state()["tables"]["parent"]) == 1
+    assert _rows(store.read("parent")) == [("a",), ("b",), ("c",)]
