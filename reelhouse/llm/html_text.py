@@ -9,8 +9,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -40,6 +40,23 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold the article's text.
 APART = frozenset("aside button dialog footer form head menu nav select title".split())
 ARTICLE = frozenset(["article", "main"])
+# Tags that may be left out: these elements end an open paragraph, unless it is outside of the innermost cell or button.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+CELLS = ("td", "th", "caption")
+AROUND_PARAGRAPH = (*CELLS, "button", "object")
+# For each element, the open ones that end when it begins, and the elements within which they are looked for.
+ROW_GROUPS = ("tbody", "thead", "tfoot")
+ENDS_SIBLING = (
+    {"li": (("li",), ("ul", "ol", "menu"))}
+    | dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",)))
+    | dict.fromkeys(CELLS, (CELLS, ("table",)))
+    | {"tr": (("tr", "caption"), ("table",))}
+    | dict.fromkeys(ROW_GROUPS, ((*ROW_GROUPS, "tr", "caption"), ("table",)))
+)
+TABLE_PARTS = frozenset(["table", "tr", *CELLS, *ROW_GROUPS])
 # Words in class, id or role that name parts beside the article.
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|"
@@ -74,16 +91,58 @@ class _Token:
     in_article: bool = False
 
 
+class _OpenElements:
+    """The elements open at a place of the page, outermost first; they end where HTML ends them, with or without an end tag."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # for each name, where it is in ``names``
+
+    def _last(self, names: Iterable[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
+    def _cut(self, place: int) -> None:
+        while len(self.names) > place:
+            self.places[self.names.pop()].pop()
+
+    def in_article(self) -> bool:
+        return any(self.places[name] for name in ARTICLE)
+
+    def make_room(self, name: str) -> None:
+        """End what cannot stay open when the element ``name`` begins."""
+        if name in ENDS_SIBLING:
+            siblings, parents = ENDS_SIBLING[name]
+            limit = self._last((*parents, *ARTICLE))
+            ended = [self.places[s][-1] for s in siblings if self.places[s] and self.places[s][-1] > limit]
+            if ended:
+                self._cut(min(ended))
+        if name in ENDS_PARAGRAPH and self.places["p"] and self.places["p"][-1] > self._last((*AROUND_PARAGRAPH, *ARTICLE)):
+            self._cut(self.places["p"][-1])
+
+    def begin(self, name: str) -> None:
+        self.places[name].append(len(self.names))
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        """End the innermost element ``name`` and all within it; a stray end tag does not reach out of an article or a cell."""
+        if not self.places[name]:
+            return
+        place = self.places[name][-1]
+        around = () if name in ARTICLE else ARTICLE if name in TABLE_PARTS else (*ARTICLE, *CELLS)
+        if place == len(self.names) - 1 or place > self._last(around):
+            self._cut(place)
+
+
 def _tokens(page: str) -> list[_Token]:
     """The page as words and tags. A part beside the article ends with its element, or with an article that begins."""
     found: list[_Token] = []
-    apart: list[str] = []  # open elements from the outermost part on, of that part's name
-    articles = 0
+    elements = _OpenElements()
+    apart: int | None = None  # how many elements are open around the outermost part beside the article
     position = 0
 
     def words(until: int) -> None:
         if until > position:
-            found.append(_Token(text=page[position:until], apart=bool(apart), in_article=articles > 0))
+            found.append(_Token(text=page[position:until], apart=apart is not None, in_article=elements.in_article()))
 
     for tag in TOKENS.finditer(page):
         words(tag.start())
@@ -91,23 +150,25 @@ def _tokens(page: str) -> list[_Token]:
         if not tag["name"]:
             continue
         name, closing = tag["name"].lower(), bool(tag["close"])
-        if name in ARTICLE and not (apart and articles) and not _is_named_apart(tag["attributes"]):
-            before, articles = articles, max(0, articles - 1) if closing else articles + 1
-            if not before or not articles:
-                apart = []
-                found.append(_Token(name=EDGE))
-                continue
         lone = name in VOID or tag["attributes"].endswith("/")
-        if apart and name == apart[0]:
-            if closing:
-                apart.pop()
-            elif not lone:
-                apart.append(name)
-            found.append(_Token(name=name, apart=True, in_article=articles > 0))
-            continue
-        if not apart and not closing and not lone and _is_apart(name, tag["attributes"], articles > 0):
-            apart = [name]
-        found.append(_Token(name=name, apart=bool(apart), in_article=articles > 0))
+        before, was_apart = elements.in_article(), apart is not None
+        if closing:
+            elements.end(name)
+        else:
+            elements.make_room(name)
+        if apart is not None and len(elements.names) <= apart:
+            apart = None
+        if not closing and not lone:
+            if apart is None and _is_apart(name, tag["attributes"], before):
+                apart = len(elements.names)
+            elements.begin(name)
+        inside = elements.in_article()
+        if name in ARTICLE and before != inside:
+            apart = None
+            found.append(_Token(name=EDGE))
+        else:
+            # The end tag of a part still belongs to it.
+            found.append(_Token(name=name, apart=apart is not None or (closing and was_apart), in_article=inside))
     words(len(page))
     return found
 

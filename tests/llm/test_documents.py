@@ -107,3 +107,28 @@ def test_main_text_leaves_out_what_stands_beside_it():
     assert html_text.region_text(page, html_text.RegionWeights()) == wanted
     assert html_text.region_text(page.replace("article>", "div>"), html_text.RegionWeights()) == wanted
     assert html_text.region_text("", html_text.RegionWeights()) == ""
+
+
+@pytest.mark.parametrize(
+    "advert",
+    [
+        "<p class=ad>Buy now<p>The next one.</p>",
+        "<p class=ad>Buy now<div>The next one.</div>",
+        "<div><p class=ad>Buy now</div>The next one.",
+        "<ul><li class=ad>Buy now<li>The next one.</ul>",
+        "<ul><li class=ad>Buy now</ul>The next one.",
+        "<dl><dt class=ad>Buy now<dd>The next one.</dl>",
+        "<table><tr><td class=ad>Buy now<td>The next one.</table>",
+        "<table><tr class=ad><td>Buy now<tr><td>The next one.</table>",
+    ],
+)
+def test_adverts_without_an_end_tag_end_where_html_ends_them(advert):
+    # Made-up pages.
+    page = f"<article><p>First words.</p>{advert}<p>Last words.</p></article>"
+    assert html_text.region_text(page, html_text.RegionWeights(other_tag=-0.1)) == "First words.\nThe next one.\nLast words."
+
+
+def test_a_part_left_open_ends_with_its_article():
+    # A made-up page.
+    page = "<main><p>First words here.</p><div class=ad>Buy now</main><p>Then many more words follow here.</p>"
+    assert html_text.region_text(page, html_text.RegionWeights()) == "Then many more words follow here."
