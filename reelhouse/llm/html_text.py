@@ -29,7 +29,7 @@ TOKENS = re.compile(
 )
 WORDS = re.compile(r"\S+")
 SPACE = re.compile(r"\s+")
-NAMING = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMING = re.compile(r"""(?<![\w-])(class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 # Elements that only style words; every other tag ends a block of text.
 INLINE = frozenset(
@@ -57,14 +57,23 @@ ENDS_SIBLING = (
     | dict.fromkeys(ROW_GROUPS, ((*ROW_GROUPS, "tr", "caption"), ("table",)))
 )
 TABLE_PARTS = frozenset(["table", "tr", *CELLS, *ROW_GROUPS])
-# Words in class, id or role that name parts beside the article.
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|toolbar|pagination|pager|footer|masthead|site-header|topbar|"
-    r"comments?|commentlist|disqus|replies|respond|related|recommended|share|sharing|social|login|search|skip-link|complementary|"
-    r"contentinfo|alert)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Whole values of class, id, role, aria-label or itemprop that name parts beside the article. Parts of
+# values say too little: "no-sidebar", "side-effects" and "related-work" name the article and its sections.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertisements advertising ad-container ad-slot adsbygoogle sponsored promo".split())
+PART_NAMES = frozenset(
+    "nav navbar navigation main-nav site-nav menu main-menu breadcrumb breadcrumbs pagination pager sidebar toolbar site-footer masthead "
+    "site-header topbar comments comment-list commentlist comments-area comment-section comment-respond disqus disqus_thread replies respond "
+    "related related-posts related-articles recommended share share-buttons sharing social social-links social-share newsletter "
+    "newsletter-signup subscribe signup skip-link".split()
 )
+# These name parts of articles too, such as a note or the section about a search.
+OUTER_NAMES = frozenset(
+    "banner cookie cookies cookie-notice cookie-banner cookie-consent consent gdpr notice popup modal side widget footer login search "
+    "complementary contentinfo alert comment".split()
+)
+APART_NAMES = ADVERT_NAMES | PART_NAMES | OUTER_NAMES
+# Elements that are never left out because of a name; ids of headings repeat their text.
+NEVER_NAMED = ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass(frozen=True)
@@ -83,11 +92,16 @@ EDGE_SCORE = -1e6
 
 @dataclass
 class _Token:
-    """A run of words (``text``) or a tag (``name``); ``apart`` is what belongs to menus, adverts and the like."""
+    """A run of words (``text``) or a tag (``name``).
+
+    ``apart`` is what belongs to menus, adverts and the like. ``doubtful`` are
+    parts of an article with a name that is usual for parts beside it.
+    """
 
     text: str = ""
     name: str = ""
     apart: bool = False
+    doubtful: bool = False
     in_article: bool = False
 
 
@@ -137,12 +151,14 @@ def _tokens(page: str) -> list[_Token]:
     """The page as words and tags. A part beside the article ends with its element, or with an article that begins."""
     found: list[_Token] = []
     elements = _OpenElements()
-    apart: int | None = None  # how many elements are open around the outermost part beside the article
+    # How many elements are open around the outermost part beside the article, and around the outermost doubtful one.
+    apart: int | None = None
+    doubtful: int | None = None
     position = 0
 
     def words(until: int) -> None:
         if until > position:
-            found.append(_Token(text=page[position:until], apart=apart is not None, in_article=elements.in_article()))
+            found.append(_Token(page[position:until], "", apart is not None, doubtful is not None, elements.in_article()))
 
     for tag in TOKENS.finditer(page):
         words(tag.start())
@@ -151,47 +167,65 @@ def _tokens(page: str) -> list[_Token]:
             continue
         name, closing = tag["name"].lower(), bool(tag["close"])
         lone = name in VOID or tag["attributes"].endswith("/")
-        before, was_apart = elements.in_article(), apart is not None
+        before, was_apart, was_doubtful = elements.in_article(), apart is not None, doubtful is not None
         if closing:
             elements.end(name)
         else:
             elements.make_room(name)
         if apart is not None and len(elements.names) <= apart:
             apart = None
+        if doubtful is not None and len(elements.names) <= doubtful:
+            doubtful = None
         if not closing and not lone:
             if apart is None and _is_apart(name, tag["attributes"], before):
                 apart = len(elements.names)
+            if doubtful is None and before and _is_named(name, tag["attributes"], PART_NAMES, ("class", "role")):
+                doubtful = len(elements.names)
             elements.begin(name)
         inside = elements.in_article()
         if name in ARTICLE and before != inside:
-            apart = None
+            apart = doubtful = None
             found.append(_Token(name=EDGE))
         else:
             # The end tag of a part still belongs to it.
-            found.append(_Token(name=name, apart=apart is not None or (closing and was_apart), in_article=inside))
+            left_out, doubted = apart is not None or (closing and was_apart), doubtful is not None or (closing and was_doubtful)
+            found.append(_Token("", name, left_out, doubted, inside))
     words(len(page))
     return found
 
 
 def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is left out. Inside an article only its tag, or a class for adverts, says so."""
     if name in APART or (name == "header" and not in_article):
         return True
-    return name not in ("html", "body") and _is_named_apart(attributes)
+    if in_article:
+        return _is_named(name, attributes, ADVERT_NAMES, ("class",))
+    return _is_named(name, attributes, APART_NAMES)
 
 
-def _is_named_apart(attributes: str) -> bool:
-    return "=" in attributes and any(APART_NAMES.search(a or b or c) for a, b, c in NAMING.findall(attributes))
+def _is_named(name: str, attributes: str, names: frozenset[str], by: tuple[str, ...] = ("class", "id", "role", "aria-label", "itemprop")) -> bool:
+    """Whether one of the attributes ``by`` has a value among ``names``."""
+    if "=" not in attributes or name in NEVER_NAMED:
+        return False
+    given = ((kind.lower(), (a or b or c).lower()) for kind, a, b, c in NAMING.findall(attributes))
+    return any(kind in by and not names.isdisjoint(value.split() if kind in ("class", "role") else [value.strip()]) for kind, value in given)
 
 
 def region_text(page: str, weights: RegionWeights) -> str:
-    """The best region's text: white space within a block is one blank, blocks are lines."""
+    """The best region's text: white space within a block is one blank, blocks are lines.
+
+    Doubtful parts score nothing: they stay between other text of the article,
+    and the region ends before them where no more text follows.
+    """
     tokens = _tokens(page)
     best = total = 0.0
     start = first = last = 0
     for i, token in enumerate(tokens):
-        if token.text and not token.apart:
+        if token.apart or token.doubtful:
+            pass
+        elif token.text:
             total += weights.word * len(WORDS.findall(token.text))
-        elif token.name and not token.apart:
+        else:
             total += EDGE_SCORE if token.name == EDGE else weights.tags.get(token.name, weights.other_tag)
         if total <= 0:
             total, start = 0.0, i + 1
@@ -214,7 +248,7 @@ def _lesson(page: str) -> Counter:
     """Words and tags by kind, inside and outside of the marked article; parts known to be apart teach nothing."""
     counts: Counter = Counter()
     for token in _tokens(page):
-        if not token.apart and token.name != EDGE:
+        if not token.apart and not token.doubtful and token.name != EDGE:
             counts[token.name, token.in_article] += 1 if token.name else len(WORDS.findall(token.text))
     return counts
 

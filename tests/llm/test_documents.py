@@ -132,3 +132,21 @@ def test_a_part_left_open_ends_with_its_article():
     # A made-up page.
     page = "<main><p>First words here.</p><div class=ad>Buy now</main><p>Then many more words follow here.</p>"
     assert html_text.region_text(page, html_text.RegionWeights()) == "Then many more words follow here."
+
+
+@pytest.mark.parametrize("opening", ["<article class='post category-social'>", "<main class=no-sidebar>", "<main id=related>", "<article role=search class=share>"])
+def test_names_never_drop_an_article(opening):
+    # A made-up page.
+    page = f"<nav>Home</nav>{opening}<p>First words here.</p><p>Last words.</p></{opening[1:].split()[0]}><div class=comments>Nice</div>"
+    assert html_text.region_text(page, html_text.RegionWeights()) == "First words here.\nLast words."
+
+
+def test_named_sections_of_an_article_stay():
+    # A made-up page.
+    page = (
+        "<article><p>First words here.</p><section id=side-effects><p>Some get tired.</p></section><h2 id=related-work>Related work</h2>"
+        "<p>Others tried it.</p><section id=search><p>How we searched.</p></section><div class=related><p>See also there.</p></div>"
+        "<p>Last words here.</p><div class=comments><p>I liked it a lot</p></div></article>"
+    )
+    wanted = "First words here.|Some get tired.|Related work|Others tried it.|How we searched.|See also there.|Last words here."
+    assert html_text.region_text(page, html_text.RegionWeights()).split("\n") == wanted.split("|")
