@@ -68,7 +68,7 @@ class LoadReport:
     """What one loader run did; ``refused`` names files, whose bad keys are in the table ``refused_keys``."""
 
     feed: str
-    status: str  # 'loaded', 'refused', 'absent', 'nothing new' or 'failed'
+    status: str  # 'loaded', 'refused', 'absent', 'nothing new', 'failed', or 'waiting' for a feed that failed
     refused: list[str] = field(default_factory=list)
     detail: dict = field(default_factory=dict)
 
@@ -346,8 +346,10 @@ def load_all(spark: SparkSession, root: str, store: TableStore, at: dt.datetime
     concurrent Spark jobs. An absent feed is skipped, and a refused batch
     leaves its table unchanged. A feed that cannot be read, because a file is
     corrupt for instance, is reported as failed with the error; its files stay
-    in the inbox and the other feeds load. Re-running with no new files
-    changes nothing. Reports come back in the feeds' order.
+    in the inbox and the other feeds load. Sessions wait in the inbox when
+    users failed: without the new users their files would be refused.
+    Re-running with no new files changes nothing. Reports come back in the
+    feeds' order.
     """
 
     def load(feed: str) -> LoadReport:
@@ -356,9 +358,16 @@ def load_all(spark: SparkSession, root: str, store: TableStore, at: dt.datetime
         except (PySparkException, Py4JJavaError) as error:
             return LoadReport(feed, "failed", detail={"error": str(error)})
 
+    def load_chain(chain: list[str]) -> list[LoadReport]:
+        done: list[LoadReport] = []
+        for feed in chain:
+            blocked = any(report.status in ("failed", "waiting") for report in done)
+            done.append(LoadReport(feed, "waiting") if blocked else load(feed))
+        return done
+
     chains = [["users", "streams"], ["movies"], ["authors"], ["books"], ["reviews"]]
     with ThreadPoolExecutor(max_workers=len(chains)) as pool:
-        reports = {r.feed: r for done in pool.map(lambda chain: [load(feed) for feed in chain], chains) for r in done}
+        reports = {r.feed: r for done in pool.map(load_chain, chains) for r in done}
     return table_counts(store), [reports[feed] for feed in LOADERS]
 
 

@@ -315,6 +315,22 @@ def test_corrupt_file_fails_its_own_feed_only(spark, scratch):
     assert {r.table_name: r.row_count for r in counts.collect()} == {**FIRST_COUNTS, "books": 0}
 
 
+def test_sessions_wait_for_users_that_failed(spark, scratch):
+    root = scratch.split(":", 1)[-1]
+    _first_batch(root)
+    # Deliberately a header that does not fit.
+    _put(root, "inbox/users/users_1.csv", "a,b\n1,2\n")
+    sessions = loads.waiting_files(spark, root, "streams", ".csv")
+    store = loads.open_store(spark, f"{root}/store")
+    _, reports = loads.load_all(spark, root, store)
+    assert {r.feed: r.status for r in reports} == {f: {"users": "failed", "streams": "waiting"}.get(f, "loaded") for f in loads.LOADERS}
+    assert loads.waiting_files(spark, root, "streams", ".csv") == sessions
+
+    _put(root, "inbox/users/users_1.csv", USERS_CSV)
+    loads.load_all(spark, root, store)
+    assert _counts(store) == FIRST_COUNTS
+
+
 def test_session_files_are_named_below_any_root(spark, scratch):
     root = scratch.split(":", 1)[-1] + "/landing + [a] zone%20"
     _put(root, "inbox/users/u.csv", USERS_CSV)
