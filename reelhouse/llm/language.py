@@ -16,6 +16,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 128
 SAMPLE_LETTERS = 512
 HASH_STEPS = 1 << 30
+# A compressor looks back this far, and longer texts are compressed in pieces, so that all of a piece has the dictionary in reach.
+WINDOW_LOG = 18
+PIECE_BYTES = 1 << (WINDOW_LOG - 1)
 
 
 def letters(text: Column) -> Column:
@@ -50,12 +53,16 @@ def _compressors(samples: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     Short matches (4 bytes) matter: words share stems and endings more often than they repeat whole.
     """
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=18, hash_log=15, chain_log=15, search_log=3
+        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=WINDOW_LOG, hash_log=15, chain_log=15, search_log=3
     )
     dictionaries = [zstandard.ZstdCompressionDict(s, dict_type=zstandard.DICT_TYPE_RAWCONTENT) for s in samples]
     return [zstandard.ZstdCompressor(compression_params=settings, dict_data=d) for d in dictionaries]
 
 
+def _compressed_size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    return sum(len(compressor.compress(data[start : start + PIECE_BYTES])) for start in range(0, len(data), PIECE_BYTES))
+
+
 def identify(text: Column, samples: dict[str, bytes]) -> Column:
     """The language of a text, as a struct of ``lang``, ``score`` and ``margin``.
 
@@ -79,7 +86,7 @@ def identify(text: Column, samples: dict[str, bytes]) -> Column:
                 data = value.as_py().encode()
                 if data and langs:
                     empty[i] = False
-                    sizes[i, :-1] = [len(c.compress(data)) for c in compressors]
+                    sizes[i, :-1] = [_compressed_size(data, c) for c in compressors]
             best = sizes.argmin(axis=1)
             ranked = np.sort(sizes, axis=1)
             behind = (sizes - ranked[:, :1]).astype(float)

@@ -150,3 +150,12 @@ def test_named_sections_of_an_article_stay():
     )
     wanted = "First words here.|Some get tired.|Related work|Others tried it.|How we searched.|See also there.|Last words here."
     assert html_text.region_text(page, html_text.RegionWeights()).split("\n") == wanted.split("|")
+
+
+def test_late_parts_of_a_long_text_count_for_its_language(spark):
+    dice = random.Random(7)
+    words = {lang: ["".join(dice.choices(letters, k=8)) for _ in range(2000)] for lang, letters in (("aa", "abcdefghijklm"), ("bb", "nopqrstuvwxyz"))}
+    samples = {lang: " ".join(known).encode() for lang, known in words.items()}
+    text = " ".join(dice.choices(words["bb"], k=30_000) + dice.choices(words["aa"], k=90_000))
+    row = _docs(spark, [text]).select(language.identify(F.col("text"), samples).alias("r")).first()
+    assert row.r["lang"] == "aa"
