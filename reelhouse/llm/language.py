@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -30,20 +31,27 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
     """A sample text for each language in ``labelled``; rows without a language or text are passed over.
 
     The sample is bounded (see ``SAMPLE_DOCUMENTS``) and chosen by a hash of
-    the id, so it is the same in every run. Its size follows the number of
-    languages, not of documents.
+    id and text, so it is the same in every run, and rows without an id are
+    drawn like others. Its size follows the number of languages, not of
+    documents.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    place = F.pmod(F.xxhash64("id"), F.lit(HASH_STEPS)).alias("place")
+    place = F.pmod(F.xxhash64("id", "text"), F.lit(HASH_STEPS)).alias("place")
     # Twice the wanted number is drawn by hash, which leaves too few only by a rare chance, and then fewer serve.
-    share = (F.lit(2.0 * SAMPLE_DOCUMENTS * HASH_STEPS) / F.col("count")).alias("share")
-    drawn = rows.withColumn("place", place).join(rows.groupBy("lang").count().select("lang", share), "lang").filter("place <= share")
+    # The first place is always drawn, so that a language of few texts, repeated often, has a sample.
+    share = F.greatest(F.lit(2.0 * SAMPLE_DOCUMENTS * HASH_STEPS) / F.count("*"), F.min("place")).alias("share")
+    placed = rows.withColumn("place", place)
+    # One row per language: sent to all tasks, it leaves the texts where they are.
+    drawn = placed.join(F.broadcast(placed.groupBy("lang").agg(share)), "lang").filter("place <= share")
     sample = F.substring(letters(F.col("text")), 1, SAMPLE_LETTERS).alias("sample")
+    # Repeated rows share a hash, so the number is limited before the rows are collected.
+    rank = F.row_number().over(W.partitionBy("lang").orderBy("place", "sample")).alias("rank")
+    first = drawn.select("lang", "place", sample).filter("sample != ''").select("lang", "sample", rank).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     found: dict[str, list[str]] = {}
-    for row in drawn.select("lang", "place", sample).filter("sample != ''").orderBy("lang", "place", "sample").toLocalIterator():
+    for row in first.orderBy("lang", "rank").toLocalIterator():
         found.setdefault(row["lang"], []).append(row["sample"])
-    return {lang: " ".join(texts[:SAMPLE_DOCUMENTS]).encode() for lang, texts in found.items()}
+    return {lang: " ".join(texts).encode() for lang, texts in found.items()}
 
 
 @cache

@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reelhouse.llm import exact, fingerprint, html_text, language, mixing, near, quality
 
@@ -159,3 +160,26 @@ def test_late_parts_of_a_long_text_count_for_its_language(spark):
     text = " ".join(dice.choices(words["bb"], k=30_000) + dice.choices(words["aa"], k=90_000))
     row = _docs(spark, [text]).select(language.identify(F.col("text"), samples).alias("r")).first()
     assert row.r["lang"] == "aa"
+
+
+def test_language_samples_without_ids_are_drawn_from_all_rows(spark):
+    texts = sorted(a + b + c for a in "abcdefghijklm" for b in "abcdefghijklm" for c in "abcdefghijklm")
+    rows = spark.createDataFrame([(None, text, "aa") for text in texts], "doc_id long, text string, lang string")
+    drawn = language.language_samples(rows)["aa"].decode().split()
+    assert len(drawn) <= language.SAMPLE_DOCUMENTS
+    assert {text[0] for text in drawn} > set("abc")
+
+
+def test_language_samples_of_repeated_rows_are_limited_before_they_are_collected(spark, monkeypatch):
+    collected = []
+    iterate = DataFrame.toLocalIterator
+
+    def counted(rows, *args, **kwargs):
+        for row in iterate(rows, *args, **kwargs):
+            collected.append(row)
+            yield row
+
+    monkeypatch.setattr(DataFrame, "toLocalIterator", counted)
+    rows = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same text").alias("text"), F.lit("aa").alias("lang"))
+    assert language.language_samples(rows)["aa"].startswith(b"same text")
+    assert len(collected) == language.SAMPLE_DOCUMENTS
