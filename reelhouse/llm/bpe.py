@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,10 +72,30 @@ class PairTable:
         return found
 
 
-class BytePairEncoder:
-    """Encodes and decodes by the ranks of a vocabulary; a token's id is its rank."""
+class TokenBytes:
+    """Decodes by the tokens of a vocabulary; a token's id is its rank."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.size = max(ranks.values()) + 1
+        tokens = [b""] * self.size
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.token_lengths = np.array([len(t) for t in tokens], dtype=np.int64)
+        self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All rows' bytes in one array, and how many are each row's; ``counts`` is the ids of each row."""
+        lengths = self.token_lengths[ids]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        return self.token_bytes[runs(self.token_starts[ids], lengths)], np.diff(upto[np.cumsum(counts)], prepend=0)
+
+
+class BytePairEncoder(TokenBytes):
+    """Encodes by the ranks of a vocabulary, and decodes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__(ranks)
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
@@ -85,17 +106,8 @@ class BytePairEncoder:
             if (left := ranks.get(token[:at])) is not None and (right := ranks.get(token[at:])) is not None
         ]
         self.pair_rank = PairTable(*np.array(cuts or np.empty((0, 3)), dtype=np.int32).T)
-        self.size = max(ranks.values()) + 1
-        tokens = [b""] * self.size
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        self.token_lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self._forget()
 
-    # Encoding
-
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and how many are each text's."""
         if len(self.slots) > KEPT_PIECES:
@@ -209,14 +221,6 @@ class BytePairEncoder:
             ids = np.delete(ids, at + 1)
         return ids
 
-    # Decoding
-
-    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All rows' bytes in one array, and how many are each row's; ``counts`` is the ids of each row."""
-        lengths = self.token_lengths[ids]
-        upto = np.concatenate([[0], np.cumsum(lengths)])
-        return self.token_bytes[runs(self.token_starts[ids], lengths)], np.diff(upto[np.cumsum(counts)], prepend=0)
-
 
 def _width(length: int) -> int:
     """The matrix width for a piece: up to a quarter more than its length."""
@@ -243,6 +247,12 @@ def encoder_of(vocabulary: TokenizerFile) -> BytePairEncoder:
     return BytePairEncoder(rank_table(vocabulary.content))
 
 
+@cache
+def decoder_of(vocabulary: TokenizerFile) -> TokenBytes:
+    """One decoder per worker process; it has no tables for merging."""
+    return TokenBytes(rank_table(vocabulary.content))
+
+
 def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose sizes add up to about ``most``, at least one row each."""
     group = np.cumsum(sizes) // most
@@ -250,6 +260,25 @@ def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     yield from zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
 
 
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
+def _as_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(_offsets(counts)), pa.array(ids))
+
+
+def _as_binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(_offsets(sizes)), pa.py_buffer(data)])
+
+
+def _encoded(encoder: BytePairEncoder, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and their number per text, for one slice of texts after the other."""
+    sizes = np.asarray(pc.binary_length(texts).fill_null(0))
+    for start, end in _slices(sizes, SLICE_CHARS):
+        yield encoder.encode([t or "" for t in texts[start:end].to_pylist()])
+
+
 def encode(vocabulary: TokenizerFile) -> Callable[[Column], Column]:
     """A column function from texts to token ids (``array<int>``), without special tokens.
 
@@ -260,12 +289,7 @@ def encode(vocabulary: TokenizerFile) -> Callable[[Column], Column]:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(vocabulary)
         for texts in batches:
-            parts = []
-            sizes = np.asarray(pa.compute.binary_length(texts).fill_null(0))
-            for start, end in _slices(sizes, SLICE_CHARS):
-                ids, counts = encoder.encode([t or "" for t in texts[start:end].to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
+            parts = [_as_lists(*coded) for coded in _encoded(encoder, texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids_of
@@ -276,15 +300,32 @@ def decode(vocabulary: TokenizerFile) -> Callable[[Column], Column]:
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_of(vocabulary)
+        decoder = decoder_of(vocabulary)
         for rows in batches:
             parts = []
-            counts = np.asarray(pa.compute.list_value_length(rows).fill_null(0)).astype(np.int64)
+            counts = np.asarray(pc.list_value_length(rows).fill_null(0)).astype(np.int64)
             for start, end in _slices(counts, SLICE_CHARS // 4):
-                ids = np.asarray(rows[start:end].flatten())
-                data, sizes = encoder.decode(ids, counts[start:end])
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                parts.append(pa.Array.from_buffers(pa.binary(), end - start, [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+                parts.append(_as_binaries(*decoder.decode(np.asarray(rows[start:end].flatten()), counts[start:end])))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return bytes_of
+
+
+def encode_and_decode(vocabulary: TokenizerFile) -> Callable[[Column], Column]:
+    """A column function from texts to ``ids`` and ``decoded``, the bytes that the ids stand for.
+
+    Both steps run in one Python process with one copy of the vocabulary,
+    where ``decode`` after ``encode`` would need two. Nulls are handled as by ``encode``.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_of(vocabulary)
+        for texts in batches:
+            lists, binaries = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
+            for ids, counts in _encoded(encoder, texts):
+                lists.append(_as_lists(ids, counts))
+                binaries.append(_as_binaries(*encoder.decode(ids, counts)))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(binaries)], ["ids", "decoded"])
+
+    return both_of

@@ -14,6 +14,8 @@ from reelhouse.llm.common import WORD, bucket_of, shared_table
 # holds a large share of all rows.
 PARTS = 32
 TOLERANCE = 1e-9
+# Newton steps within which the largest gap must shrink by a tenth.
+PATIENCE = 20
 
 
 def word_counts(docs: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -30,21 +32,22 @@ def capped_targets(sources: DataFrame, max_copies: float) -> DataFrame:
     sources come first, so running sums find them without a loop.
     """
     room = (F.col("source_size") * max_copies / F.col("weight")).alias("room")
-    ranked = sources.select("*", room)
     # One row per source: a small table beside the documents.
-    upto = W.orderBy("room", F.col("source").asc_nulls_last()).rowsBetween(W.unboundedPreceding, -1)
+    order = W.orderBy("room", F.col("source").asc_nulls_last())
+    ranked = sources.select("*", room).withColumn("place", F.row_number().over(order))
+    upto = W.orderBy("place").rowsBetween(W.unboundedPreceding, -1)
     everything = W.partitionBy()
     left_size = F.sum("source_size").over(everything) - F.coalesce(F.sum("source_size").over(upto) * max_copies, F.lit(0.0))
     left_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(upto), F.lit(0))
     level = (left_size / left_weight).alias("level")
-    # Every source below the first that is not full shares at that source's level.
+    # The first source that has room for its share sets the level for all that follow, equally full ones included.
     levels = ranked.select("*", level)
-    open_level = F.min(F.when(F.col("room") >= F.col("level"), F.struct("room", "level"))).over(everything)["level"]
+    open_level = F.min(F.when(F.col("room") >= F.col("level"), F.struct("place", "level"))).over(everything)["level"]
     target = F.least(F.col("source_size") * max_copies, F.col("weight") * F.coalesce(open_level, F.lit(float("inf"))))
     return levels.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame], steps: int = 100) -> DataFrame:
+def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """How often the words of each cell are to be taken so that every target is met.
 
     ``cells`` has one row per combination of group columns, with its ``mass``
@@ -57,7 +60,8 @@ def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame], steps: int =
     Each Newton step moves the multipliers of one column's groups by slope
     over curvature, both sums of ``mass * rate`` over the group. The sums are
     Spark aggregations, so the number of groups may grow. Groups with a target
-    of 0 get the rate 0. Raises if the targets cannot be met together.
+    of 0 get the rate 0. Steps go on while they bring the mix nearer to its
+    targets; raises when they no longer do, as the targets then exclude each other.
     """
     for name, wanted in targets.items():
         wanted = wanted.select(F.col(name).alias("group"), F.col("target").alias(f"target_{name}"))
@@ -69,9 +73,11 @@ def balanced_rates(cells: DataFrame, targets: dict[str, DataFrame], steps: int =
         taken = F.sum(F.col("mass") * F.exp("tilt")).over(W.partitionBy(name))
         return F.when(taken > 0, F.col(f"target_{name}") / taken - 1).otherwise(0.0)
 
-    for _ in range(steps):
+    gaps: list[float] = []
+    while len(gaps) <= PATIENCE or min(gaps[-PATIENCE:]) < 0.9 * min(gaps[:-PATIENCE]):
         worst = cells.select(F.greatest(F.lit(0.0), *[F.abs(gap(name)) for name in targets]).alias("gap")).agg(F.max("gap"))
-        if (worst.first()[0] or 0.0) < TOLERANCE:
+        gaps.append(worst.first()[0] or 0.0)
+        if gaps[-1] < TOLERANCE:
             return cells.select(*targets, F.exp("tilt").alias("rate"))
         for name in targets:
             cells = cells.withColumn("tilt", F.col("tilt") + F.least(gap(name), F.lit(1.0)))
@@ -104,8 +110,10 @@ def source_mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, id_col:
     shortest, so a source misses its target by about half of its shortest
     document. Which documents of a size are taken depends on a hash of the id
     alone, so reruns agree; repeated rows are mixed as separate documents. Null
-    and empty texts have size 0. An empty table gives an empty result.
+    and empty texts have size 0. An empty table gives an empty result. Columns
+    of ``docs`` that begin with ``mix_`` are left out.
     """
+    docs = docs.drop(*[c for c in docs.columns if c.startswith("mix_")])
     rows = word_counts(docs.withColumn("mix_source", F.col(source_col)), text_col, "mix_size")
     rows = rows.withColumn("mix_part", bucket_of(F.col(id_col), PARTS))
     cell = F.struct(F.col("mix_source").alias("source"), F.col("mix_size").alias("size"), F.col("mix_part").alias("part"))

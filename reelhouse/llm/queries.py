@@ -52,11 +52,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode(vocabulary)("text").alias("ids"))
-    decoded = ids.withColumn("decoded", bpe.decode(vocabulary)("ids"))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    coded = table(spark, data_dir, "documents").select("doc_id", bpe.encode_and_decode(vocabulary)("text").alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -80,6 +80,49 @@ def test_sources_meet_their_targets(spark):
     assert mixing.source_mix(docs.limit(0), mixing.repeating_weights(docs)).count() == 0
 
 
+def _targets_by_hand(sizes, weights, cap=3):
+    """Share by weight, fix what is above its limit, and share the rest again, until nothing is."""
+    targets, left = {}, dict(sizes)
+    while left:
+        rest = sum(sizes.values()) - sum(targets.values())
+        share = {s: rest * weights[s] / sum(weights[t] for t in left) for s in left}
+        full = [s for s in left if share[s] > cap * sizes[s] + 1e-9]
+        targets |= {s: cap * sizes[s] for s in full} or share
+        left = {s: left[s] for s in full and left if s not in full}
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [(100, 200), (7,), (0, 0, 0), (10, 0, 500, 10, 20, 30, 1), (100, 100, 100), (1, 1, 1, 1000), (50, 100, 150, 50)])
+def test_targets_match_repeated_sharing(spark, sizes):
+    names = "abcdefg"[: len(sizes)]
+    weights = {name: 1 + i % 3 for i, name in enumerate(names)}
+    rows = spark.createDataFrame([(n, s, weights[n]) for n, s in zip(names, sizes, strict=True)], "source string, source_size long, weight int")
+    found = {r.source: r.target for r in mixing.capped_targets(rows, 3).collect()}
+    assert found == pytest.approx(_targets_by_hand(dict(zip(names, sizes, strict=True)), weights))
+
+
+def test_sources_of_equal_size_per_weight_are_taken(spark):
+    texts = ["word " * 10] * 10 + ["word " * 20] * 10
+    docs = _docs(spark, texts, source=lambda i: "ab"[i // 10]).withColumn("mix_size", F.lit("clash"))
+    rows = mixing.source_mix(docs, mixing.repeating_weights(docs)).collect()
+    assert sum(r.mix_size * r.mix_copies for r in rows) == 300
+
+
+def test_several_columns_of_targets_are_met_together(spark):
+    cells = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 30.0), ("b", "x", 20.0), ("b", "y", 40.0)], "source string, lang string, mass double")
+    wanted = {
+        "source": spark.createDataFrame([("a", 60.0), ("b", 40.0)], "source string, target double"),
+        "lang": spark.createDataFrame([("x", 50.0), ("y", 50.0)], "lang string, target double"),
+    }
+    taken = cells.join(mixing.balanced_rates(cells, wanted), ["source", "lang"]).withColumn("taken", F.col("mass") * F.col("rate"))
+    for name, targets in wanted.items():
+        sums = {r[0]: r[1] for r in taken.groupBy(name).agg(F.sum("taken")).collect()}
+        assert sums == pytest.approx({r[0]: r.target for r in targets.collect()})
+    beyond = wanted | {"lang": spark.createDataFrame([("x", 500.0), ("y", 50.0)], "lang string, target double")}
+    with pytest.raises(ValueError, match="no mix"):
+        mixing.balanced_rates(cells, beyond)
+
+
 def test_languages_and_their_margins(spark):
     samples = {"aa": b"lorem ipsum dolor sit amet " * 20, "bb": "größere häuser stehen überall ".encode() * 20}
     texts = ["Dolor sit amet, lorem!", "Häuser stehen ÜBERALL.", None, "123 !?", "q"]

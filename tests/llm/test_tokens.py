@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelhouse.llm import bpe, chat, token_counts
@@ -33,6 +34,15 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text():
     assert data.tobytes().decode() == "".join(_texts()) and sizes.tolist() == [len(t.encode()) for t in _texts()]
 
 
+def test_columns_are_encoded_and_decoded_in_one_step(spark):
+    rows = spark.createDataFrame(list(enumerate([*_texts(), None])), "doc_id long, text string")
+    both = rows.select("text", bpe.encode_and_decode(RANKS)("text").alias("both"), bpe.encode(RANKS)("text").alias("ids"))
+    found = both.select("text", "both.*", F.col("ids").alias("alone"), bpe.decode(RANKS)("ids").alias("bytes")).collect()
+    assert len(found) == len(_texts()) + 1
+    for row in found:
+        assert row.ids == row.alone and row.decoded == row.bytes == (row.text or "").encode()
+
+
 def test_counts_are_those_of_the_library_and_are_cached(spark, scratch):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     texts = [*_texts(), None, "x  <|endoftext|> y", "a", "a"]
