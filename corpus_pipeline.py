@@ -51,9 +51,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every text's ``token_ids``, ``n_tokens``, and whether the ids decode to the text (``round_trip``)."""
     vocabulary = TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("token_ids", bpe.encode(vocabulary)("text"))
-    same = bpe.decode(vocabulary)("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids"), "round_trip": same})
+    coded = docs.select("*", bpe.encode_and_decode(vocabulary)("text").alias("coded"))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select(*docs.columns, F.col("coded.ids").alias("token_ids"), F.size("coded.ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
