@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, exact, html_text, language, mixing, near, quality, token_counts
-from reelhouse.llm.common import table
+from reelhouse.llm import bpe, exact, html_text, language, mixing, near, quality, search, sharding, token_counts, whitening
+from reelhouse.llm.common import shared_table, table
 from reelhouse.llm.vocabulary import TokenizerFile
 from reelhouse.session import new_work_dir
 
 CONTEXT_TOKENS = 1024
 GOOD_SCORE = 0.3
+SHARDS = 40
+COMPONENTS = 8
 
 
 def tokenizer_file(name: str) -> TokenizerFile:
@@ -86,3 +88,36 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates: four fifths of their word pairs in common."""
     return near.near_duplicates(table(spark, data_dir, "documents"), near.NearDuplicates(words=2))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, word by word."""
+    return search.ranked_search(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal size, equal texts together."""
+    docs = table(spark, data_dir, "documents")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    placed = sharding.in_shards(docs.select("doc_id", "text", checksum), SHARDS).select("doc_id", "text_crc32", "shard_size", "shard")
+    # Ids and numbers alone are numbered, without the texts.
+    rows = sharding.numbered(shared_table(placed, "document-shards"), "shard", "slot")
+    return rows.select(
+        "doc_id", F.col("shard_size").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding's coordinates along the 8 strongest components, each with variance 1."""
+    rows = table(spark, data_dir, "embeddings").filter(whitening.is_complete(F.col("embedding")))
+    rows = rows.select("vec_id", whitening.whole_numbers(F.col("embedding"), steps=1024, shift=100_000).alias("vector"))
+    fitted = whitening.fit_whitening(rows, "vector", COMPONENTS)
+    whitened = rows.select("vec_id", fitted.apply(F.col("vector")).alias("white")).select("vec_id", "white.*")
+    error = whitening.identity_error(whitened, "values", len(fitted.variances))
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    coordinates = whitened.select("vec_id", "deviation", F.posexplode("values").alias("place", "whitened"))
+    return coordinates.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error"),
+    )
