@@ -19,6 +19,8 @@ from reelhouse.operators.components import connected_components
 BLOCK_SHINGLES = 1024
 # A node is first tested against this many leaders of its buckets.
 LEADERS = 6
+# In buckets of up to so many nodes all pairs are made.
+PAIRED = 16
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,9 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_
     are candidates, but not all pairs of a large bucket are compared. First
     every node is tested against the bucket leaders it shares most bands with,
     which joins most of a group. Only candidates that are still in different
-    groups are then compared with each other, so that no link is lost.
+    groups are then compared with each other, so that no link is lost: all
+    pairs of a small bucket, and those of a large one that share what sets them
+    apart from the rest of it.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -147,13 +151,8 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_
 
     labels = _labels(links)
     placed = members.join(labels, "node", "left").select("band", "node", "size", F.coalesce("label", "node").alias("label"))
-    split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("band")
-    apart = shared_table(placed.join(split, "band", "left_semi"), "near-apart")
-    x, y = (apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "label")]) for side in "xy")
-    alike_size = F.least("x_size", "y_size") * 100 >= F.greatest("x_size", "y_size") * how.percent
-    pairs = x.join(y, "band").filter((F.col("x_label") < F.col("y_label")) & alike_size)
-    rest = pairs.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct()
-    more = shared_table(_verified(rest, contents, how), "near-links")
+    sure, unsure = _links_between_groups(placed.withColumnRenamed("band", "bucket"), contents, how)
+    more = shared_table(sure.unionByName(_verified(unsure.distinct(), contents, how)), "near-links")
 
     labels = _labels(links.unionByName(more))
     groups = nodes.select("set_a", "set_b", "node").join(labels, "node", "left")
@@ -165,6 +164,69 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_
     )
 
 
+def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDuplicates) -> tuple[DataFrame, DataFrame]:
+    """Links and candidates (a, b) that connect whatever nodes of different labels are near within a bucket.
+
+    ``buckets`` has ``bucket``, ``node``, ``size`` and ``label``; nodes of equal
+    label are known to be connected. All pairs are made in buckets of up to
+    ``PAIRED`` nodes. The nodes of a larger one are compared with what most of
+    them hold. Two nodes differ by no more than their distances from that add
+    up to, so whoever is near enough to it for the nearest node is linked with
+    that one. All other near pairs share some of their differences from it.
+    Nodes that share one form the next, smaller bucket: no difference that
+    counts is shared by more than half of the nodes, so buckets become small after few
+    rounds, and no step makes more rows than the nodes have differences.
+    """
+    near, far = 100 - how.percent, 100 + how.percent  # near: far * differences <= near * (sum of both sizes)
+    sure = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    unsure = sure
+    shingles = contents.select("node", "shingles")
+    first = True
+    while True:
+        # Buckets with the same nodes need one look.
+        counted = buckets.groupBy("bucket").agg(
+            F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("label").alias("low"), F.max("label").alias("high")
+        )
+        counted = shared_table(counted.filter("low < high").groupBy("who", "nodes").agg(F.min("bucket").alias("bucket")), "near-apart")
+        small = buckets.join(counted.filter(F.col("nodes") <= PAIRED), "bucket", "left_semi")
+        x, y = (small.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "label")]) for side in "xy")
+        alike_size = F.least("x_size", "y_size") * 100 >= F.greatest("x_size", "y_size") * how.percent
+        pairs = x.join(y, "bucket").filter((F.col("x_label") < F.col("y_label")) & alike_size)
+        unsure = unsure.unionByName(pairs.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")))
+        if counted.filter(F.col("nodes") > PAIRED).isEmpty():
+            return sure, unsure
+
+        large = buckets.join(counted.filter(F.col("nodes") > PAIRED), "bucket", "left_semi")
+        hubs = large.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("hub"))
+        large = large.join(hubs, "bucket")
+        if first:
+            # A node is in many bands with much the same others: the bands of a hub become one bucket.
+            large, first = large.withColumn("bucket", F.xxhash64("hub")), False
+        members = large.groupBy("bucket", "hub", "node").agg(F.any_value("size").alias("size"), F.min("label").alias("label"))
+        beside = members.join(shingles, "node").join(shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+        beside = shared_table(beside.select("bucket", "node", "size", "label", _differences("shingles", "of_hub").alias("off")), "near-differences")
+
+        # What most nodes hold is the hub's set, but for differences that more than half of the nodes share.
+        totals = beside.groupBy("bucket").agg(F.count("*").alias("nodes"))
+        shared = beside.select("bucket", F.explode("off").alias("shingle")).groupBy("bucket", "shingle").count()
+        usual = shared.join(totals, "bucket").filter(F.col("count") * 2 > F.col("nodes")).groupBy("bucket").agg(F.collect_list("shingle").alias("usual"))
+        off = _differences("off", F.coalesce("usual", F.array().cast("array<long>")))
+        centred = beside.join(usual, "bucket", "left").select("bucket", "node", "size", "label", off.alias("off"))
+        centred = shared_table(centred.withColumn("room", near * F.col("size") - far * F.size("off")), "near-differences")
+        nearest = centred.groupBy("bucket").agg(F.max(F.struct("room", "node", "label")).alias("nearest"))
+        placed = centred.join(nearest, "bucket").withColumn("linked", F.col("room") + F.col("nearest.room") >= 0)
+        links = placed.filter(F.col("linked") & (F.col("node") != F.col("nearest.node")))
+        sure = sure.unionByName(links.select(F.col("nearest.node").alias("a"), F.col("node").alias("b")))
+        known = F.when(F.col("linked"), F.col("nearest.label")).otherwise(F.col("label")).alias("label")
+        parts = placed.select("bucket", "node", "size", known, F.explode("off").alias("shingle"))
+        buckets = shared_table(parts.select(F.xxhash64("bucket", "shingle").alias("bucket"), "node", "size", "label"), "near-buckets")
+
+
+def _differences(a: str | Column, b: str | Column) -> Column:
+    """What is in one of two sets only."""
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
 def _verified(pairs: DataFrame, contents: DataFrame, how: NearDuplicates) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are near."""
     signatures = contents.select("node", "signature")

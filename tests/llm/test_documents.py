@@ -33,6 +33,40 @@ def test_exact_copies(spark, weak):
     assert exact.exact_duplicates(_docs(spark, texts).limit(0)).count() == 0
 
 
+def _groups_by_hand(texts, words, percent=80):
+    """Set sizes and group ids from comparing every pair of texts."""
+    sets = []
+    for text in texts:
+        split = (text or "").lower().split()
+        sets.append({tuple(split[i : i + words]) for i in range(max(1, len(split) - words + 1))} if split else set())
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and group[i] != group[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+
+
+@pytest.mark.parametrize("paired", [2, 5, 16])
+def test_members_of_a_large_group_near_the_limit_match_brute_force(spark, monkeypatch, paired):
+    """Edits of one text, most just too many for a link; some edits are shared, within and across families."""
+    monkeypatch.setattr(near, "PAIRED", paired)
+    dice = random.Random(paired)
+    base = [f"w{i}" for i in range(160)]
+    families = [[(dice.randrange(160), f"f{k}-{i}") for i in range(dice.randint(2, 12))] for k in range(6)]
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for place, word in [*dice.choice(families), *((dice.randrange(160), f"e{dice.randrange(10**6)}") for _ in range(dice.randint(2, 9)))]:
+            copy[place] = word
+        texts.append(" ".join(copy))
+    rows = near.near_duplicates(_docs(spark, texts), near.NearDuplicates(words=2)).collect()
+    wanted = _groups_by_hand(texts, 2)
+    assert 3 < len({g for _, g in wanted.values()}) < len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == wanted
+
+
 def test_near_copies_match_brute_force(spark):
     dice = random.Random(5)
     texts = [None, "", "one", "one", "ONE two"]
@@ -43,18 +77,8 @@ def test_near_copies_match_brute_force(spark):
             for _ in range(dice.randint(0, max(1, size // 12))):
                 copy[dice.randrange(size)] = "edit" + str(dice.randrange(99))
             texts.append(" ".join(copy))
-    sets = []
-    for text in texts:
-        words = (text or "").lower().split()
-        sets.append({tuple(words[i : i + 2]) for i in range(max(1, len(words) - 1))} if words else set())
-    group = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
     rows = near.near_duplicates(_docs(spark, texts), near.NearDuplicates(words=2)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _groups_by_hand(texts, 2)
 
 
 def test_fingerprints_estimate_similarity(spark):
