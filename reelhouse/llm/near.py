@@ -20,7 +20,7 @@ BLOCK_SHINGLES = 1024
 # A node is first tested against this many leaders of its buckets.
 LEADERS = 6
 # In buckets of up to so many nodes all pairs are made.
-PAIRED = 16
+PAIRED = 64
 
 
 @dataclass(frozen=True)
@@ -181,7 +181,7 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
     sure = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     unsure = sure
     shingles = contents.select("node", "shingles")
-    first = True
+    bands = True
     while True:
         # Buckets with the same nodes need one look.
         counted = buckets.groupBy("bucket").agg(
@@ -199,9 +199,9 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
         large = buckets.join(counted.filter(F.col("nodes") > PAIRED), "bucket", "left_semi")
         hubs = large.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("hub"))
         large = large.join(hubs, "bucket")
-        if first:
+        if bands:
             # A node is in many bands with much the same others: the bands of a hub become one bucket.
-            large, first = large.withColumn("bucket", F.xxhash64("hub")), False
+            large, bands = large.withColumn("bucket", F.xxhash64("hub")), False
         members = large.groupBy("bucket", "hub", "node").agg(F.any_value("size").alias("size"), F.min("label").alias("label"))
         beside = members.join(shingles, "node").join(shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
         beside = shared_table(beside.select("bucket", "node", "size", "label", _differences("shingles", "of_hub").alias("off")), "near-differences")
@@ -218,8 +218,20 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
         links = placed.filter(F.col("linked") & (F.col("node") != F.col("nearest.node")))
         sure = sure.unionByName(links.select(F.col("nearest.node").alias("a"), F.col("node").alias("b")))
         known = F.when(F.col("linked"), F.col("nearest.label")).otherwise(F.col("label")).alias("label")
-        parts = placed.select("bucket", "node", "size", known, F.explode("off").alias("shingle"))
-        buckets = shared_table(parts.select(F.xxhash64("bucket", "shingle").alias("bucket"), "node", "size", "label"), "near-buckets")
+
+        # So many differences a node must share with whatever is near it: half of what is over the limit with the
+        # nearest node, and all that is over it with a node of the greatest size that can be near.
+        over = F.ceil(-(F.col("room") + F.col("nearest.room")) / (2 * far))
+        own = F.ceil(F.size("off") - F.col("size") * (near * (100 + how.percent) / (far * how.percent)) - 1e-6)
+        parts = placed.select("bucket", "node", "size", known, F.greatest(F.lit(1), over, own).alias("needed"), F.explode("off").alias("shingle"))
+        parts = shared_table(parts, "near-differences")
+        held = parts.groupBy("bucket", "shingle").agg(F.count("*").alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+        useful = parts.join(held.filter("low < high").drop("low", "high"), ["bucket", "shingle"])
+        # Of two nodes that share so many, each has one of the shared among its rarest when so many are set aside.
+        of_node = W.partitionBy("bucket", "node")
+        place = F.row_number().over(of_node.orderBy("holders", "shingle"))
+        rarest = useful.withColumns({"place": place, "held": F.count("*").over(of_node)}).filter("place <= held - needed + 1")
+        buckets = shared_table(rarest.select(F.xxhash64("bucket", "shingle").alias("bucket"), "node", "size", "label"), "near-buckets")
 
 
 def _differences(a: str | Column, b: str | Column) -> Column:
