@@ -10,11 +10,11 @@ values the questions use.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import keys
-from reelhouse.plans import adaptations, approximate, catalog, concurrency, quality, reviews, sessions
+from reelhouse.plans import adaptations, approximate, audience, catalog, concurrency, facts, history, loads, quality, reviews, sessions
 from reelhouse.session import new_work_dir
-from reelhouse.sources.store import TableStore
 from reelhouse.sources.tables import FeedTables
 
 # The outage on Christmas morning, and the Singaporean-author month question.
@@ -27,6 +27,8 @@ LAST_WEEK_LO, LAST_WEEK_HI_AS_WRITTEN, LAST_WEEK_HI = (
     "2021-12-31 23:59:00",
     "2022-01-01 00:00:00",
 )
+# Viewings before this moment are learned from.
+RECOMMENDED_FROM = "2022-01-03 00:00:00"
 
 
 def _t(spark: SparkSession, data_dir: str) -> FeedTables:
@@ -164,6 +166,23 @@ def binge_sittings(spark, data_dir, gap_minutes=30):
     return concurrency.binge_sittings(_t(spark, data_dir).streams(), gap_minutes)
 
 
+def session_fact_table(spark, data_dir, out_dir=None):
+    """Add every session to the facts under ``out_dir``, rejected ones apart with a reason; return the facts."""
+    t, path = _t(spark, data_dir), out_dir or new_work_dir(spark, "session-facts")
+    facts.add_session_facts(t.streams(), t.users(), t.movies(), t.reviews(), path)
+    return facts.session_facts(spark, path)
+
+
+def also_watched_titles(spark, data_dir, k=10):
+    t = _t(spark, data_dir)
+    return audience.also_watched_titles(t.streams(), t.movies(), k)
+
+
+def movie_recommendations(spark, data_dir, cut=RECOMMENDED_FROM, k=10):
+    t = _t(spark, data_dir)
+    return audience.movie_recommendations(t.streams(), t.movies(), cut, k)
+
+
 # --- data quality -----------------------------------------------------------
 
 
@@ -216,7 +235,7 @@ def unknown_streamed_titles(spark, data_dir):
 
 
 def _catalogue_store(spark, store_dir):
-    return TableStore(spark, store_dir or new_work_dir(spark, "catalogue"))
+    return loads.open_store(spark, store_dir or new_work_dir(spark, "catalogue"))
 
 
 def book_snapshot_increment(spark, data_dir, store_dir=None):
@@ -229,6 +248,14 @@ def author_snapshot_increment(spark, data_dir, store_dir=None):
     return catalog.apply_author_snapshots(_t(spark, data_dir).authors(), _catalogue_store(spark, store_dir))
 
 
+def vendor_book_history(spark, data_dir, store_dir=None):
+    """Add the book snapshots to the history under ``store_dir``, night by night; return all versions of all books."""
+    books, store = _t(spark, data_dir).books(), history.open_history(spark, store_dir or new_work_dir(spark, "book-history"))
+    for night in sorted(row.drop_date for row in books.select("drop_date").distinct().collect() if row.drop_date):
+        history.add_nights(books.where(F.col("drop_date") == night), store)
+    return history.book_history(store)
+
+
 def vendor_snapshot_summary(spark, data_dir):
     return catalog.vendor_snapshot_summary(_t(spark, data_dir).books())
 
@@ -264,6 +291,10 @@ def rating_label_mismatches(spark, data_dir):
     return reviews.rating_label_mismatches(_t(spark, data_dir).reviews())
 
 
+def latest_reviews(spark, data_dir):
+    return reviews.latest_reviews(_t(spark, data_dir).reviews())
+
+
 def review_copy_counts(spark, data_dir):
     return reviews.review_copy_counts(_t(spark, data_dir).reviews())
 

@@ -8,7 +8,7 @@ and keys a night omits are kept (the vendor may delete what we retain).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import refused_batches
@@ -21,13 +21,14 @@ BOOK_VALUES = ["pages", "author", "publisher"]
 AUTHOR_VALUES = ["birth_date", "died_at"]
 
 
-def _book_rows(books: DataFrame) -> DataFrame:
+def book_rows(books: DataFrame) -> DataFrame:
+    """Snapshot rows with typed page counts."""
     return books.select("drop_date", "name", F.col("pages").cast("int").alias("pages"), "author", "publisher")
 
 
 def current_books(books: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """The books table after applying every nightly snapshot (optionally onto ``loaded``)."""
-    accepted = with_base(accepted_rows(_book_rows(books), "name", "drop_date"), loaded, "drop_date")
+    accepted = with_base(accepted_rows(book_rows(books), "name", "drop_date"), loaded, "drop_date")
     return latest_rows(accepted, "name", "drop_date", BOOK_VALUES)
 
 
@@ -39,27 +40,53 @@ def _increment(accepted: DataFrame, loaded: DataFrame | None, compare: list[str]
 
 def book_snapshot_increment(books: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """New and changed books of each accepted night, against the table just before it (at first ``loaded``)."""
-    return _increment(accepted_rows(_book_rows(books), "name", "drop_date"), loaded, BOOK_VALUES).select(
+    return _increment(accepted_rows(book_rows(books), "name", "drop_date"), loaded, BOOK_VALUES).select(
         "drop_date", "name", "pages", "author", "publisher", "change"
     )
 
 
+def night_of(name: Column) -> Column:
+    """The date in a snapshot's name, or the whole name if it has none; either orders the nights."""
+    date = F.regexp_extract(name.cast("string"), r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return F.when(date != "", date).otherwise(name.cast("string"))
+
+
+def not_outdated(rows: DataFrame, night: str, applied: DataFrame) -> DataFrame:
+    """Snapshot rows without those of names for which a later night has been applied already."""
+    known = applied.select("name", F.col("night").alias("applied"))
+    return rows.join(known, "name", "left").where(F.col("applied").isNull() | (night_of(F.col(night)) >= F.col("applied"))).drop("applied")
+
+
+def latest_nights(rows: DataFrame) -> DataFrame:
+    """The latest night that lists each name."""
+    return rows.groupBy("name").agg(F.max(night_of(F.col("drop_date"))).alias("night"))
+
+
 def apply_book_snapshots(books: DataFrame, store: TableStore) -> DataFrame:
     """Bring the store's books table up to date with new nightly snapshots; returns the rows that changed it.
 
     Only new and changed rows are applied, by name; books that the vendor
-    deleted stay.
+    deleted stay. ``book_nights`` keeps the latest night that listed each book:
+    a night that arrives late changes no newer row, and one that comes again changes nothing.
     """
     since = store.state()
-    increment = written_once(book_snapshot_increment(books, store.read("books")), "book-increment")
+    accepted = accepted_rows(book_rows(books), "name", "drop_date")
+    accepted = written_once(not_outdated(accepted, "drop_date", store.read("book_nights")), "book-rows")
+    increment = written_once(_increment(accepted, store.read("books"), BOOK_VALUES), "book-increment")
     latest = latest_rows(increment, "name", "drop_date", BOOK_VALUES)
-    store.commit(replace={"books": upsert_by_key(store.read("books"), latest, "name")}, since=since)
-    return increment
+    store.commit(
+        replace={
+            "books": upsert_by_key(store.read("books"), latest, "name"),
+            "book_nights": upsert_by_key(store.read("book_nights"), latest_nights(accepted), "name"),
+        },
+        since=since,
+    )
+    return increment.select("drop_date", "name", *BOOK_VALUES, "change")
 
 
 def vendor_snapshot_summary(books: DataFrame) -> DataFrame:
     """Per night: rows listed, refused or not, and added/changed/unchanged/missing names."""
-    rows = _book_rows(books)
+    rows = book_rows(books)
     listed = rows.groupBy("drop_date").agg(F.count(F.lit(1)).alias("listed"))
     refused = refused_batches(rows, "name", ["drop_date"]).withColumn("refused", F.lit(True))
     tagged = changes(accepted_rows(rows, "name", "drop_date"), "name", "drop_date", BOOK_VALUES)
@@ -135,15 +162,15 @@ def _with_bag(docs: DataFrame) -> DataFrame:
     return docs.withColumn("bag", F.to_json(F.array_sort("nationalities"), {"ignoreNullFields": "false"}))
 
 
-def changed_author_documents(authors: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def changed_author_documents(accepted: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Whole documents of authors new or changed (dates or nationality bag) in each accepted night."""
     base = None if loaded is None else _with_bag(loaded)
-    return _increment(_with_bag(_accepted_authors(authors)), base, AUTHOR_VALUES + ["bag"]).drop("bag")
+    return _increment(_with_bag(accepted), base, AUTHOR_VALUES + ["bag"]).drop("bag")
 
 
 def author_snapshot_increment(authors: DataFrame) -> DataFrame:
     """Night, name and kind of change of every author in ``changed_author_documents``."""
-    return changed_author_documents(authors).select("drop_date", "name", "change")
+    return changed_author_documents(_accepted_authors(authors)).select("drop_date", "name", "change")
 
 
 def loaded_author_documents(authors: DataFrame, nationalities: DataFrame) -> DataFrame:
@@ -157,15 +184,18 @@ def apply_author_snapshots(authors: DataFrame, store: TableStore) -> DataFrame:
     """Bring the store's authors and nationalities up to date with new nightly snapshots; returns what changed.
 
     Both tables change in one commit; authors that the vendor deleted stay.
+    ``author_nights`` guards newer rows as ``book_nights`` does for books.
     """
     since = store.state()
+    accepted = written_once(not_outdated(_accepted_authors(authors), "drop_date", store.read("author_nights")), "author-rows")
     loaded = loaded_author_documents(store.read("authors"), store.read("nationalities"))
-    increment = written_once(changed_author_documents(authors, loaded), "author-increment")
+    increment = written_once(changed_author_documents(accepted, loaded), "author-increment")
     latest = latest_rows(increment, "name", "drop_date", AUTHOR_VALUES + ["nationalities"])
     reloaded = latest.select(F.col("name").alias("author"))
     store.commit(
         replace={
             "authors": upsert_by_key(store.read("authors"), latest, "name"),
+            "author_nights": upsert_by_key(store.read("author_nights"), latest_nights(accepted), "name"),
             "nationalities": replace_children(store.read("nationalities"), nationality_rows(latest), reloaded, "author"),
         },
         since=since,

@@ -33,7 +33,7 @@ from reelhouse.functions import wall_clock
 from reelhouse.operators.keys import key_violations, orphans, refused_batches
 from reelhouse.operators.merge import replace_children, upsert_by_key
 from reelhouse.operators.snapshots import accepted_rows, latest_rows
-from reelhouse.plans.catalog import AUTHOR_VALUES, BOOK_VALUES, author_documents, nationality_rows
+from reelhouse.plans.catalog import AUTHOR_VALUES, BOOK_VALUES, author_documents, night_of, nationality_rows, not_outdated
 from reelhouse.plans.reviews import distinct_documents, flat_reviews, review_books, review_movies
 from reelhouse.session import written_once
 from reelhouse.sources.files import FeedFile, move_files, read_csv_feed, read_json_feed, waiting_files
@@ -230,8 +230,7 @@ def _snapshot_files(spark: SparkSession, root: str, feed: str, schema: T.StructT
 def _not_outdated(snapshots: DataFrame, values: list[str], applied: DataFrame) -> DataFrame:
     """Each name's row from its latest night, unless a later night has been applied already."""
     latest = latest_rows(snapshots, "name", "night", [*values, "night"])
-    known = applied.select("name", F.col("night").alias("applied"))
-    return latest.join(known, "name", "left").where(F.col("applied").isNull() | (F.col("night") >= F.col("applied"))).drop("applied")
+    return not_outdated(latest, "night", applied).withColumn("night", night_of(F.col("night")))
 
 
 def _settle(spark: SparkSession, root: str, feed: str, files: list[FeedFile], refused: set[str]) -> LoadReport:

@@ -113,6 +113,23 @@ def rating_label_mismatches(reviews: DataFrame) -> DataFrame:
     return docs.where(bad).groupBy("rate", "label").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """Each review in its newest version, with the number of its versions.
+
+    Documents are versions of one review if only their rating and time of
+    update differ. The latest update is the newest; of equally late ones the
+    one with the highest rate, then the greatest label. A missing value comes
+    before all others.
+    """
+    kept = F.struct(F.col("content.text").alias("text"), "created", "books", "movies")
+    version = F.struct("updated", F.col("rating.rate").alias("rate"), F.col("rating.label").alias("label"))
+    # Reviews are told apart by a digest, so long texts are no sorting keys; copies collapse before the shuffle.
+    rows = reviews.select(F.sha2(F.to_json(kept, {"ignoreNullFields": "false"}), 256).alias("review"), kept.alias("kept"), version.alias("version"))
+    once = rows.groupBy("review", "version").agg(F.any_value("kept").alias("kept"))
+    newest = once.groupBy("review").agg(F.any_value("kept").alias("kept"), F.max("version").alias("newest"), F.count("*").alias("versions"))
+    return newest.select("kept.text", "newest.rate", "newest.label", "newest.updated", "kept.created", "kept.books", "kept.movies", "versions")
+
+
 def review_copy_counts(reviews: DataFrame) -> DataFrame:
     """Histogram of deliveries per distinct document."""
     copies = with_review_id(reviews).groupBy("review_id").agg(F.count(F.lit(1)).alias("copies"))
@@ -233,6 +250,13 @@ WHERE rating IS NULL OR rate IS NULL OR rate NOT BETWEEN 1 AND 5
    OR rating.label IS DISTINCT FROM (['ONE', 'TWO', 'THREE', 'FOUR', 'FIVE'])[rate]
 GROUP BY 1, 2"""
 
+LATEST_REVIEWS_SQL = """SELECT text, version.rate AS rate, version.label AS label, version.updated AS updated, created, books, movies, versions FROM (
+  SELECT content.text AS text, created, books, movies,
+         count(DISTINCT row(updated, rating.rate, rating.label)) AS versions,
+         first({'updated': updated, 'rate': rating.rate, 'label': rating.label}
+               ORDER BY updated DESC NULLS LAST, rating.rate DESC NULLS LAST, rating.label DESC NULLS LAST) AS version
+  FROM reviews GROUP BY ALL)"""
+
 REVIEW_COPY_COUNTS_SQL = """SELECT copies, count(*) AS documents FROM (
   SELECT count(*) AS copies FROM reviews GROUP BY content, rating, books, movies, updated, created) GROUP BY 1"""
 

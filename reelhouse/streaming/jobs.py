@@ -30,7 +30,7 @@ from reelhouse.functions import hour_start, review_title, whole_seconds
 from reelhouse.operators.keys import distinct_keys
 from reelhouse.plans import loads
 from reelhouse.plans.reviews import review_id
-from reelhouse.sources.files import CSV_READ_OPTIONS, feed_dir, relative_path
+from reelhouse.sources.files import CSV_READ_OPTIONS, feed_dir, move_files, relative_path, waiting_files
 from reelhouse.sources.store import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -110,20 +110,17 @@ def _exact_counts(rows: DataFrame, group: list[str], extra_aggs=()) -> DataFrame
 
 
 def ingest_sessions(
-    spark: SparkSession, root: str, store: TableStore, checkpoint: str, files_per_trigger: int = 20,
-    archive_dir: str | None = None,
+    spark: SparkSession, root: str, store: TableStore, checkpoint: str, files_per_trigger: int = 20
 ) -> StreamingQuery:
     """Append each landed session file once, refusing files that name unknown users.
 
     Each micro-batch is checked per file against the store's users and
     committed with its file log; a replayed batch finds its files logged
     and adds nothing. Refused files are recorded in ``refused_keys``.
-    With ``archive_dir``, the file source moves processed files there.
+    :func:`archive_ingested` clears the inbox of files that were dealt with.
     """
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schemas.STREAMS_CSV)
     reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     raw = reader.csv(f"{feed_dir(root, 'streams')}/*/*.csv").withColumn("source_file", relative_path(spark, root))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -145,6 +142,22 @@ def ingest_sessions(
     )
 
 
+def archive_ingested(spark: SparkSession, root: str, store: TableStore) -> None:
+    """Move session files that the ingest has finished out of the inbox: loaded ones to ``archive/``, refused ones to ``refused/``.
+
+    What counts is the store's record, not the stream's progress, so the last
+    files of a run move too, and those of a run that ended early with the next call.
+    Run it between runs or beside one: files that are not recorded yet stay.
+    """
+    waiting = waiting_files(spark, root, "streams", ".csv") or []
+    names = spark.createDataFrame([(f.name,) for f in waiting], "source_file string")
+    for record, folder in ((loads.LOADED_FILES, "archive"), (loads.REFUSED_KEYS, "refused")):
+        done = names.join(store.read(record).where("feed = 'streams'"), "source_file", "left_semi").collect()
+        found = {row.source_file for row in done}
+        move_files(spark, root, [f for f in waiting if f.name in found], folder)
+        waiting = [f for f in waiting if f.name not in found]
+
+
 def ingest_reviews(spark: SparkSession, root: str, store: TableStore, checkpoint: str) -> StreamingQuery:
     """Upsert landed review documents by content id, with both child tables, per micro-batch."""
     docs = review_file_stream(spark, root).drop("source_file")

@@ -31,6 +31,10 @@ def _norm(value):
         return value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, (list, tuple)):
+        return tuple(map(_norm, value))
+    if isinstance(value, dict):
+        return tuple(map(_norm, value.values()))
     if hasattr(value, "as_integer_ratio"):  # Decimal
         return round(float(value), 6)
     return value

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import refused_batches
 from reelhouse.operators.merge import changed_rows, replace_children, upsert_by_key
-from reelhouse.plans import catalog
-from reelhouse.sources.store import TableStore
+from reelhouse.plans import catalog, loads
 from reelhouse.sources.tables import FeedTables
 
 from .compare import assert_same_bag
@@ -44,7 +43,7 @@ def test_replace_children_swaps_whole_sets(spark):
 
 def test_applied_increments_leave_the_current_catalogue(spark, sf0001, scratch):
     """Nights applied in two runs give the same tables as all nights at once."""
-    feeds, store = FeedTables(spark, sf0001), TableStore(spark, f"{scratch}/store")
+    feeds, store = FeedTables(spark, sf0001), loads.open_store(spark, f"{scratch}/store")
     early = F.col("drop_date") <= F.lit("2021-12-28").cast("date")
     counted = {"books": 0, "authors": 0}
     for part in (early, ~early):
