@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 
 # Pages from which weights are learned, at most about this many.
 LESSON_PAGES = 2000
+LEAST_SEEN = 5
 HASH_STEPS = 1 << 30
 
+# The rest of a tag after its name. Only right after an equals sign does a quote open a value. Nothing
+# here is ever tried twice, so the time follows the page's length.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|iframe)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<svg\b{ATTRIBUTES}(?:(?<=/)>|>.*?(?:</svg\s*>|\Z))"
+    rf"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>{ATTRIBUTES})(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 WORDS = re.compile(r"\S+")
@@ -60,10 +65,11 @@ TABLE_PARTS = frozenset(["table", "tr", *CELLS, *ROW_GROUPS])
 # Whole values of class, id, role, aria-label or itemprop that name parts beside the article. Parts of
 # values say too little: "no-sidebar", "side-effects" and "related-work" name the article and its sections.
 ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertisements advertising ad-container ad-slot adsbygoogle sponsored promo".split())
-PART_NAMES = frozenset(
+# What readers wrote, and where they write it, within the article or after it.
+COMMENT_NAMES = frozenset("comments comment-list commentlist comments-area comment-section comment-respond disqus disqus_thread".split())
+PART_NAMES = COMMENT_NAMES | frozenset(
     "nav navbar navigation main-nav site-nav menu main-menu breadcrumb breadcrumbs pagination pager sidebar toolbar site-footer masthead "
-    "site-header topbar comments comment-list commentlist comments-area comment-section comment-respond disqus disqus_thread replies respond "
-    "related related-posts related-articles recommended share share-buttons sharing social social-links social-share newsletter "
+    "site-header topbar replies respond related related-posts related-articles recommended share share-buttons sharing social social-links social-share newsletter "
     "newsletter-signup subscribe signup skip-link".split()
 )
 # These name parts of articles too, such as a note or the section about a search.
@@ -148,12 +154,17 @@ class _OpenElements:
 
 
 def _tokens(page: str) -> list[_Token]:
-    """The page as words and tags. A part beside the article ends with its element, or with an article that begins."""
+    """The page as words and tags.
+
+    A part beside the article ends with its element, or with an article that
+    begins. Among comments it does not: there each comment may be an article.
+    """
     found: list[_Token] = []
     elements = _OpenElements()
     # How many elements are open around the outermost part beside the article, and around the outermost doubtful one.
     apart: int | None = None
     doubtful: int | None = None
+    among_comments = False
     position = 0
 
     def words(until: int) -> None:
@@ -166,7 +177,7 @@ def _tokens(page: str) -> list[_Token]:
         if not tag["name"]:
             continue
         name, closing = tag["name"].lower(), bool(tag["close"])
-        lone = name in VOID or tag["attributes"].endswith("/")
+        lone = name in VOID
         before, was_apart, was_doubtful = elements.in_article(), apart is not None, doubtful is not None
         if closing:
             elements.end(name)
@@ -179,11 +190,12 @@ def _tokens(page: str) -> list[_Token]:
         if not closing and not lone:
             if apart is None and _is_apart(name, tag["attributes"], before):
                 apart = len(elements.names)
+                among_comments = _is_named(name, tag["attributes"], COMMENT_NAMES | {"comment"})
             if doubtful is None and before and _is_named(name, tag["attributes"], PART_NAMES, ("class", "role")):
                 doubtful = len(elements.names)
             elements.begin(name)
         inside = elements.in_article()
-        if name in ARTICLE and before != inside:
+        if name in ARTICLE and before != inside and not (apart is not None and among_comments):
             apart = doubtful = None
             found.append(_Token(name=EDGE))
         else:
@@ -195,11 +207,11 @@ def _tokens(page: str) -> list[_Token]:
 
 
 def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is left out. Inside an article only its tag, or a class for adverts, says so."""
+    """Whether an element is left out. Inside an article only its tag, or a name for adverts or comments, says so."""
     if name in APART or (name == "header" and not in_article):
         return True
     if in_article:
-        return _is_named(name, attributes, ADVERT_NAMES, ("class",))
+        return _is_named(name, attributes, ADVERT_NAMES, ("class",)) or _is_named(name, attributes, COMMENT_NAMES, ("class", "id"))
     return _is_named(name, attributes, APART_NAMES)
 
 
@@ -259,8 +271,8 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
     A tag's score is the logarithm of how much more often it occurs inside
     articles than outside, and at most slightly below 0: no tag attracts the
     region. About ``LESSON_PAGES`` pages, chosen by a hash of
-    their id, are learned from. Tags that are
-    not met there score -0.5, as do all without marked pages.
+    their id, are learned from. Tags that are met there less than
+    ``LEAST_SEEN`` times score -0.5, as do all without marked pages.
     """
     marked = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("page")).filter(F.col("page").rlike(r"(?i)<(article|main)\b"))
     share = LESSON_PAGES * HASH_STEPS // max(1, pages.count())
@@ -278,8 +290,8 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
     kinds = drawn.mapInArrow(count, "name string, inside boolean, n long").groupBy("name").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
     )
-    # Names of tags, of which pages may invent many: the frequent ones suffice.
-    seen = {row["name"]: (row["inside"] + 1, row["n"] - row["inside"] + 1) for row in kinds.orderBy(F.desc("n"), "name").limit(200).collect()}
+    # Pages may invent names of tags; those met less often than this say nothing.
+    seen = {row["name"]: (row["inside"] + 1, row["n"] - row["inside"] + 1) for row in kinds.filter(F.col("n") >= LEAST_SEEN).collect()}
     return RegionWeights(tags={name: min(-0.02, math.log(inside / outside)) for name, (inside, outside) in seen.items() if name})
 
 

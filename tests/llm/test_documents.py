@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -220,6 +222,42 @@ def test_named_sections_of_an_article_stay():
     assert html_text.region_text(page, html_text.RegionWeights()).split("\n") == wanted.split("|")
 
 
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        ("<article><p>Short one.</p></article><ol><li class=comment><article><p>A much longer comment than the text itself.</p></article></li></ol>", "Short one."),
+        ("<article><p>First words here.</p><section class=comments><p>I liked it</p></section><p>Last words here.</p></article>", "First words here.|Last words here."),
+        ("""<article><p class="a"">First words here.</p><p title=it's>Then more's here.</p></article>""", "First words here.|Then more's here."),
+        ("<main><p>First words here.</p></main><aside data-url=/a/b/>See many other pages of this site too</aside>", "First words here."),
+        ("<article><p>First <svg class=icon /> words here.</p><svg><title>Not text</title></svg><p>Last words.</p></article>", "First words here.|Last words."),
+        ("<article><p title='a > b'>First words here.</p><p data-x = \"1 > 0\">Last words here.</p></article>", "First words here.|Last words here."),
+    ],
+)
+def test_markup_of_real_pages(page, wanted):
+    # Made-up pages.
+    assert html_text.region_text(page, html_text.RegionWeights(other_tag=-0.1)).split("\n") == wanted.split("|")
+
+
+@pytest.mark.parametrize("page", ["<b " * 100_000 + "'", "<b x='" * 50_000, "<p>a" * 50_000, "<a href=" * 50_000 + '"', "<!--" * 50_000, "<div class=x>" * 50_000])
+def test_time_follows_the_length_of_a_page(page):
+    start = time.perf_counter()
+    html_text.region_text(page, html_text.RegionWeights())
+    assert time.perf_counter() - start < 10
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_best_region_matches_trying_all(seed):
+    dice = random.Random(seed)
+    tags = {name: -dice.uniform(0.5, 4) for name in ("p", "div", "h1")}
+    parts = [dice.choice(["word" * dice.randint(1, 2), "two words", "<p>", "<div>", "<h1>", "</div>"]) for _ in range(40)]
+    # Words beside each other are one run.
+    parts = [" ".join(run) if words else tag for words, run in itertools.groupby(parts, lambda x: x[0] != "<") for tag in (run if not words else [None])]
+    score = [tags[part.strip("</>")] if part[0] == "<" else len(part.split()) for part in parts]
+    start, end = max(((i, j) for i in range(len(parts)) for j in range(i, len(parts) + 1)), key=lambda cut: sum(score[cut[0] : cut[1]]))
+    wanted = "\n".join(part for part in parts[start:end] if part[0] != "<")
+    assert html_text.region_text("".join(parts), html_text.RegionWeights(tags=tags)) == wanted
+
+
 def test_late_parts_of_a_long_text_count_for_its_language(spark):
     dice = random.Random(7)
     words = {lang: ["".join(dice.choices(letters, k=8)) for _ in range(2000)] for lang, letters in (("aa", "abcdefghijklm"), ("bb", "nopqrstuvwxyz"))}
