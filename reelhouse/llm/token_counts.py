@@ -8,10 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.common import shared_table
 from reelhouse.llm.vocabulary import TokenizerFile
 
 CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
 BATCH_TEXTS = 256
+# So many digests, of 32 bytes each, may be sent to all tasks.
+FEW_DIGESTS = 100_000
 
 
 def token_counts(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -24,18 +27,26 @@ def token_counts(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str, id_c
     share. The folder is made if there is none. Null texts count as empty ones
     (0 tokens); repeated rows and ids each get their row.
 
-    Copies of a text are put together before the shuffle, so a text that fills
-    much of the table does not meet in one task.
+    The cache is asked by digests alone, and only texts that it lacks are moved
+    and encoded. Copies of a text are put together before the shuffle, so a
+    text that fills much of the table does not meet in one task.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
 
-    distinct = docs.select(digest, text.alias("text")).groupBy("digest").agg(F.any_value("text").alias("text"))
-    missing = distinct.join(_cached(docs, tokenizer, cache_dir), "digest", "left_anti")
-    counted = missing.mapInArrow(_counting(tokenizer), "digest binary, n_tokens long")
-    counted.withColumn("tokenizer", F.lit(tokenizer.version)).write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
+    digests = docs.select(digest).distinct()
+    missing = shared_table(digests.join(_cached(docs, tokenizer, cache_dir), "digest", "left_anti"), "uncounted-texts")
+    if uncounted := missing.count():
+        texts = docs.select(digest, text.alias("text"))
+        few = uncounted <= FEW_DIGESTS
+        # Few missing digests reach every task, which then moves no other text.
+        found = texts.join(F.broadcast(missing), "digest", "left_semi") if few else texts
+        distinct = found.groupBy("digest").agg(F.any_value("text").alias("text"))
+        distinct = distinct if few else distinct.join(missing, "digest", "left_semi")
+        counted = distinct.mapInArrow(_counting(tokenizer), "digest binary, n_tokens long")
+        counted.withColumn("tokenizer", F.lit(tokenizer.version)).write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
 
     rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), digest)
     counts = rows.join(_cached(docs, tokenizer, cache_dir), "digest")

@@ -43,15 +43,20 @@ def test_columns_are_encoded_and_decoded_in_one_step(spark):
         assert row.ids == row.alone and row.decoded == row.bytes == (row.text or "").encode()
 
 
-def test_counts_are_those_of_the_library_and_are_cached(spark, scratch):
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_counts_are_those_of_the_library_and_are_cached(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(token_counts, "FEW_DIGESTS", few)
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     texts = [*_texts(), None, "x  <|endoftext|> y", "a", "a"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("doc_id", "n_tokens")
     wanted = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    for _ in range(2):
-        docs_again = docs.withColumnRenamed("n_tokens", "doc_id")
-        rows = token_counts.token_counts(docs_again, TokenizerFile.read(path), scratch).collect()
-        assert [r.n_tokens for r in sorted(rows)] == wanted
+    docs_again = docs.withColumnRenamed("n_tokens", "doc_id")
+    for some in (docs_again.where("doc_id < 50"), docs_again):
+        rows = token_counts.token_counts(some, TokenizerFile.read(path), scratch).collect()
+        assert [r.n_tokens for r in sorted(rows)] == wanted[: len(rows)]
+    # With all texts counted, none is encoded.
+    monkeypatch.setattr(token_counts, "_counting", None)
+    assert token_counts.token_counts(docs_again, TokenizerFile.read(path), scratch).count() == len(texts)
     assert spark.read.parquet(scratch).count() == len({t or "" for t in texts})
 
 
