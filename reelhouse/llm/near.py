@@ -223,14 +223,25 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
         # nearest node, and all that is over it with a node of the greatest size that can be near.
         over = F.ceil(-(F.col("room") + F.col("nearest.room")) / (2 * far))
         own = F.ceil(F.size("off") - F.col("size") * (near * (100 + how.percent) / (far * how.percent)) - 1e-6)
-        parts = placed.select("bucket", "node", "size", known, F.greatest(F.lit(1), over, own).alias("needed"), F.explode("off").alias("shingle"))
+        parts = placed.select("bucket", "node", "size", "room", known, F.greatest(F.lit(1), over, own).alias("needed"), F.explode("off").alias("shingle"))
         parts = shared_table(parts, "near-differences")
-        held = parts.groupBy("bucket", "shingle").agg(F.count("*").alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
-        useful = parts.join(held.filter("low < high").drop("low", "high"), ["bucket", "shingle"])
+        # Who holds each difference: how many, and the nearest node of each of the two labels that come nearest.
+        labels = parts.groupBy("bucket", "shingle", "label").agg(F.count("*").alias("holders"), F.max("room").alias("room"))
+        holders = labels.groupBy("bucket", "shingle").agg(F.sum("holders").alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+        by_room = W.partitionBy("bucket", "shingle").orderBy(F.desc("room"), "label")
+        top = labels.withColumn("k", F.row_number().over(by_room)).filter("k <= 2").groupBy("bucket", "shingle").agg(
+            F.max(F.when(F.col("k") == 1, F.col("label"))).alias("first_label"), F.max("room").alias("first_room"), F.min("room").alias("second_room")
+        )
+        held = holders.filter("low < high").drop("low", "high").join(top, ["bucket", "shingle"])
+        useful = parts.join(held, ["bucket", "shingle"])
         # Of two nodes that share so many, each has one of the shared among its rarest when so many are set aside.
         of_node = W.partitionBy("bucket", "node")
         place = F.row_number().over(of_node.orderBy("holders", "shingle"))
         rarest = useful.withColumns({"place": place, "held": F.count("*").over(of_node)}).filter("place <= held - needed + 1")
+        # A pair whose first shared difference is this one shares no more than the node holds from here on. That must
+        # do for the nearest node of another label that holds it too.
+        other = F.when(F.col("label") == F.col("first_label"), F.col("second_room")).otherwise(F.col("first_room"))
+        rarest = rarest.filter(F.col("room") + other + 2 * far * (F.col("held") - F.col("place") + 1) >= 0)
         buckets = shared_table(rarest.select(F.xxhash64("bucket", "shingle").alias("bucket"), "node", "size", "label"), "near-buckets")
 
 
