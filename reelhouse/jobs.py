@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions import month_start
 from reelhouse.operators import keys
-from reelhouse.plans import adaptations, approximate, audience, catalog, concurrency, facts, history, loads, quality, reviews, sessions
+from reelhouse.plans import adaptations, approximate, audience, catalog, concurrency, demand, facts, history, loads, nightly, quality, reviews, sessions, trailing
 from reelhouse.session import new_work_dir
 from reelhouse.sources.tables import FeedTables
 
@@ -27,7 +28,7 @@ LAST_WEEK_LO, LAST_WEEK_HI_AS_WRITTEN, LAST_WEEK_HI = (
     "2021-12-31 23:59:00",
     "2022-01-01 00:00:00",
 )
-# Viewings before this moment are learned from.
+# Viewings before this moment are learned from, by recommendations and the forecast.
 RECOMMENDED_FROM = "2022-01-03 00:00:00"
 
 
@@ -132,6 +133,42 @@ def session_length_histogram(spark, data_dir):
     return sessions.session_length_histogram(_t(spark, data_dir).streams())
 
 
+def viewer_title_coverage(spark, data_dir):
+    t = _t(spark, data_dir)
+    return concurrency.viewer_title_coverage(t.streams(), t.movies())
+
+
+def redelivered_session_files(spark, data_dir):
+    return quality.redelivered_session_files(_t(spark, data_dir).streams())
+
+
+def title_demand_forecast(spark, data_dir, cut=RECOMMENDED_FROM):
+    t = _t(spark, data_dir)
+    return demand.title_demand_forecast(t.streams(), t.movies(), cut)
+
+
+def trailing_audience(spark, data_dir, store_dir=None):
+    """Count session files into the daily results under ``store_dir``, one month's files after another; return figures over 7 and 28 days."""
+    streams, store = _t(spark, data_dir).streams(), trailing.open_results(spark, store_dir or new_work_dir(spark, "daily-results"))
+    month = month_start(sessions.drop_date())
+    for arrived in streams.select(month.alias("month")).distinct().sort("month").collect():
+        trailing.count_files(streams.where(month.eqNullSafe(F.lit(arrived.month))), store)
+    return trailing.trailing_figures(store)
+
+
+def nightly_report(spark, data_dir, label=NATIONALITY_LABEL, month=(MONTH_LO, MONTH_HI), week=(LAST_WEEK_LO, LAST_WEEK_HI), store_dir=None):
+    """Apply every night's delivery to the report under ``store_dir``; a night is a date on which the vendor sent books."""
+    t, store = _t(spark, data_dir), nightly.open_report(spark, store_dir or new_work_dir(spark, "nightly-report"))
+    feeds, before = {"streams": t.streams(), "books": t.books(), "authors": t.authors(), "reviews": t.reviews()}, None
+    for night in sorted(row.drop_date for row in feeds["books"].select("drop_date").distinct().collect() if row.drop_date):
+        since = {name: day <= F.lit(night) for name, day in nightly.arrival_days().items()}
+        if before:
+            since = {name: came & (nightly.arrival_days()[name] > F.lit(before)) for name, came in since.items()}
+        nightly.add_night(night, {name: feeds[name].where(came) for name, came in since.items()}, t.movies(), store, label, month, week)
+        before = night
+    return store.read("nightly_report")
+
+
 def late_arriving_sessions(spark, data_dir):
     return sessions.late_arriving_sessions(_t(spark, data_dir).streams())
 
@@ -256,6 +293,11 @@ def vendor_book_history(spark, data_dir, store_dir=None):
     return history.book_history(store)
 
 
+def reviewed_book_versions(spark, data_dir, store_dir=None):
+    """Books as the vendor described them when reviews of them were written, from the history under ``store_dir``."""
+    return history.reviewed_versions(_t(spark, data_dir).reviews(), vendor_book_history(spark, data_dir, store_dir))
+
+
 def vendor_snapshot_summary(spark, data_dir):
     return catalog.vendor_snapshot_summary(_t(spark, data_dir).books())
 

@@ -1,4 +1,4 @@
-"""Sweeps over time intervals: concurrency, overlaps and sittings.
+"""Sweeps over time intervals: concurrency, overlaps, sittings and time covered.
 
 Sweep-line counts need a running sum in time order per key. A window
 partitioned by the key alone would put a hot key (one title or account
@@ -127,3 +127,16 @@ def sittings(sessions: DataFrame, key: str, gap_seconds: int, start: str = "star
         flagged.drop("_carried_end"), [key], "_chunk", [F.col(start), F.col(end), F.col("_opens").desc()], "_opens", "sitting"
     )
     return numbered.drop("_opens", "_chunk")
+
+
+def covered_stretches(sessions: DataFrame, keys: Sequence[str], start: str = "start_ts", end: str = "end_ts") -> DataFrame:
+    """(keys, start, end): disjoint stretches that together cover the same time as the sessions of each key.
+
+    Of sessions that start at the same second only the longest matters, so a
+    key brings at most one row per second of the calendar to its window,
+    however often its sessions repeat.
+    """
+    longest = sessions.groupBy(*keys, start).agg(F.max(end).alias(end))
+    earlier = Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = longest.withColumn("_from", F.greatest(F.col(start), F.max(end).over(earlier)))
+    return uncovered.where(F.col("_from") < F.col(end)).select(*keys, F.col("_from").alias(start), end)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.intervals import hourly_in_progress, overlapping_pairs, peak_concurrency, sittings
+from reelhouse.operators.intervals import covered_stretches, hourly_in_progress, overlapping_pairs, peak_concurrency, sittings
+from reelhouse.functions import whole_seconds
 from reelhouse.plans.sessions import with_times
 from reelhouse.plans.sessions import TIMED_SQL
 
@@ -49,8 +50,45 @@ def binge_sittings(streams: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("sitting")
 
 
+def viewer_title_coverage(streams: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per viewer and catalogue title: the time really spent on it, its share of the running time, and when half was watched.
+
+    Time that several sessions cover counts once. The running time may be
+    unknown or 0; then there is neither a share nor a half.
+    """
+    valid = _timed(streams).where(F.col("user_email").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
+    lengths = movies.select("title", F.when(F.col("duration_mins") > 0, F.col("duration_mins")).alias("minutes"))
+    keys = ["user_email", "title", "minutes"]
+    rows = valid.withColumnRenamed("movie_title", "title").join(lengths, "title")
+    stretches = covered_stretches(rows, keys).withColumn("seconds", whole_seconds("start_ts", "end_ts"))
+
+    so_far = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.col("minutes") * 30 - (F.col("covered") - F.col("seconds"))
+    reached = F.when((left > 0) & (left <= F.col("seconds")), F.timestamp_add("SECOND", left, F.col("start_ts")))
+    totals = stretches.withColumn("covered", F.sum("seconds").over(so_far)).groupBy(*keys).agg(
+        F.sum("seconds").alias("covered_seconds"), F.min(reached).alias("half_at")
+    )
+    share = F.col("covered_seconds") / (F.col("minutes") * 60)
+    return totals.select("user_email", "title", "covered_seconds", share.alias("share"), "half_at")
+
+
 # --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
 
+VIEWER_TITLE_COVERAGE_SQL = f"""WITH {TIMED_SQL},
+s AS (SELECT DISTINCT user_email, title, duration_mins, start_ts, end_ts FROM timed JOIN movies ON title = movie_title
+      WHERE user_email IS NOT NULL AND end_ts > start_ts),
+-- Between two neighbouring moments at which a session starts or ends, the pair is watching all the time or not at all.
+moments AS (SELECT user_email, title, start_ts AS t FROM s UNION SELECT user_email, title, end_ts FROM s),
+slices AS (SELECT *, lead(t) OVER (PARTITION BY user_email, title ORDER BY t) AS u FROM moments),
+watched AS (SELECT DISTINCT user_email, title, duration_mins, t, date_diff('second', t, u) AS seconds
+            FROM slices JOIN s USING (user_email, title) WHERE start_ts <= t AND end_ts >= u),
+summed AS (SELECT *, sum(seconds) OVER (PARTITION BY user_email, title ORDER BY t) AS covered FROM watched)
+SELECT user_email, title, sum(seconds)::BIGINT AS covered_seconds,
+       CASE WHEN any_value(duration_mins) > 0 THEN sum(seconds) / (60 * any_value(duration_mins)) END AS share,
+       min(CASE WHEN duration_mins > 0 AND covered >= 30 * duration_mins
+                THEN t + to_seconds((30 * duration_mins - covered + seconds)::BIGINT) END) AS half_at
+FROM summed GROUP BY 1, 2"""
+
 HOURLY_CONCURRENT_SESSIONS_SQL = f"""WITH {TIMED_SQL},
 v AS (SELECT date_trunc('hour', start_ts) AS first,
              greatest(date_trunc('hour', start_ts), date_trunc('hour', end_ts - INTERVAL 1 SECOND)) AS last

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions import review_title, text_date
+from reelhouse.operators.asof import latest_before
 from reelhouse.operators.keys import refused_batches
 from reelhouse.operators.snapshots import accepted_rows
 from reelhouse.plans.catalog import BOOK_NIGHTS_SQL, BOOK_VALUES, book_rows
+from reelhouse.plans.reviews import with_review_id
 from reelhouse.session import written_once
 from reelhouse.sources.store import TableStore
 
@@ -118,6 +121,26 @@ def refused_snapshots(store: TableStore) -> DataFrame:
     return nights.where("refused").select("night").distinct().join(nights.where("not refused").select("night"), "night", "left_anti")
 
 
+def reviewed_versions(reviews: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each book that a review mentions, with the vendor's data that held on the day the review was last written.
+
+    Reviews spell names in upper case, so one mention may mean several
+    books. Books that the vendor did not list on that day have no row. Each
+    name and day is looked up once, however many reviews ask for it.
+    """
+    day = text_date(F.coalesce("updated", "created")).alias("review_day")
+    docs = with_review_id(reviews).select("review_id", day, "books").where("review_day is not null").dropDuplicates(["review_id"])
+    mentioned = docs.select("review_id", "review_day", F.explode("books.metadata").alias("book"))
+    mentioned = mentioned.select("review_id", "review_day", F.col("book.title").alias("spelled"), F.col("book.pages").alias("review_pages"))
+    mentioned = written_once(mentioned.where("spelled is not null"), "reviewed-books")
+
+    names = versions.select("name").distinct().withColumn("spelled", review_title("name"))
+    asked = mentioned.select("spelled", "review_day").distinct().join(names, "spelled")
+    held = latest_before(asked, "name", "review_day", versions, "valid_from").select("review_day", "held.*")
+    held = held.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("review_day"))).withColumn("spelled", review_title("name"))
+    return mentioned.join(held, ["spelled", "review_day"]).select("review_id", "review_day", "review_pages", "name", *BOOK_VALUES, "valid_from")
+
+
 # --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
 
 VENDOR_BOOK_HISTORY_SQL = f"""WITH {BOOK_NIGHTS_SQL},
@@ -132,3 +155,11 @@ runs AS (SELECT name, any_value(pages) AS pages, any_value(author) AS author, an
 SELECT r.name, r.pages, r.author, r.publisher, r.valid_from, n.drop_date AS valid_to,
        CASE WHEN n.drop_date IS NULL THEN NULL WHEN p.name IS NULL THEN 'deleted' ELSE 'changed' END AS ended_by
 FROM runs r LEFT JOIN nights n ON n.place = r.last + 1 LEFT JOIN placed p ON p.name = r.name AND p.place = r.last + 1"""
+
+
+# The review's own id is left out: it only tells reviews apart.
+REVIEWED_VERSIONS_SQL = f"""WITH versions AS ({VENDOR_BOOK_HISTORY_SQL}),
+docs AS (SELECT DISTINCT content, rating, books, movies, updated, created FROM reviews),
+said AS (SELECT try_strptime(substr(coalesce(updated, created), 1, 10), '%Y-%m-%d')::DATE AS review_day, unnest(books).metadata AS book FROM docs)
+SELECT review_day, book.pages AS review_pages, name, pages, author, publisher, valid_from
+FROM said JOIN versions ON upper(replace(name, 'ß', 'SS')) = book.title AND valid_from <= review_day AND (valid_to > review_day OR valid_to IS NULL)"""

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import fold
+from reelhouse.operators.edits import nearest_words
 from reelhouse.operators.keys import distinct_keys, orphans
 from reelhouse.plans.sessions import end_time, start_time, wall_clock_sql
+from reelhouse.session import written_once
 
 SESSION_KEY = ["movie_title", "user_email", "size_mb", "start_at", "end_at"]
 SESSION_COLUMNS = SESSION_KEY + ["drop_file"]
@@ -168,8 +170,45 @@ def unknown_streamed_titles(streams: DataFrame, movies: DataFrame) -> DataFrame:
     return per_title.withColumn("_fold", fold("movie_title")).join(folds, "_fold", "left_anti").drop("_fold")
 
 
+def misspelt_titles(streams: DataFrame, movies: DataFrame, edits: int = 2) -> DataFrame:
+    """Each streamed spelling with the catalogue titles it most likely means, and how many sessions have it.
+
+    Titles at the least number of edits count, all of them if several are equally near,
+    and none beyond ``edits``. Case and surrounding white space are ignored.
+    """
+    spelled = streams.where(F.col("movie_title").isNotNull()).groupBy(F.col("movie_title").alias("spelling")).agg(F.count(F.lit(1)).alias("sessions"))
+    spelled = spelled.withColumn("spelled", fold("spelling"))
+    titles = movies.select("title", fold("title").alias("meant")).distinct()
+    near = nearest_words(spelled, "spelled", titles, "meant", edits)
+    return near.join(titles, "meant").join(spelled, "spelled").select("spelling", "title", "distance", "sessions")
+
+
+def redelivered_session_files(streams: DataFrame) -> DataFrame:
+    """Pairs of session files that hold the same sessions, wholly or in part.
+
+    Sessions that lie in the same set of files are counted together before any
+    pair is formed, so a file that was delivered again costs one pair, not one per session.
+    """
+    held = streams.groupBy(*SESSION_KEY).agg(F.sort_array(F.collect_set("drop_file")).alias("files"))
+    sets = written_once(held.groupBy("files").agg(F.count(F.lit(1)).alias("n")), "file-sets")
+    sizes = sets.select(F.explode("files").alias("file"), "n").groupBy("file").agg(F.sum("n").alias("sessions"))
+    later = sets.where(F.size("files") > 1).select("files", "n", F.posexplode("files").alias("place", "drop_file"))
+    pairs = later.select("drop_file", F.explode(F.slice("files", F.lit(1), F.col("place"))).alias("earlier_file"), "n")
+    shared = pairs.groupBy("drop_file", "earlier_file").agg(F.sum("n").alias("shared_sessions"))
+    own = sizes.select(F.col("file").alias("drop_file"), "sessions")
+    others = sizes.select(F.col("file").alias("earlier_file"), F.col("sessions").alias("earlier_sessions"))
+    found = shared.join(own, "drop_file").join(others, "earlier_file")
+    return found.select("drop_file", "earlier_file", "sessions", "earlier_sessions", "shared_sessions")
+
+
 # --- Reference SQL (DuckDB, over the raw feed tables) ---------------------------
 
+REDELIVERED_SESSION_FILES_SQL = """WITH held AS (SELECT DISTINCT drop_file, md5(to_json({t: movie_title, u: user_email, m: size_mb, s: start_at, e: end_at})) AS id FROM streams),
+sizes AS (SELECT drop_file, count(*) AS sessions FROM held GROUP BY 1)
+SELECT a.drop_file, b.drop_file AS earlier_file, any_value(x.sessions), any_value(y.sessions), count(*) AS shared_sessions
+FROM held a JOIN held b ON a.id = b.id AND a.drop_file > b.drop_file
+JOIN sizes x ON x.drop_file = a.drop_file JOIN sizes y ON y.drop_file = b.drop_file GROUP BY 1, 2"""
+
 SESSION_DEDUPLICATION_SQL = """SELECT movie_title, user_email, size_mb, start_at, end_at, count(*) AS copies,
        count(DISTINCT drop_file) AS files, min(drop_file) AS first_file
 FROM streams GROUP BY ALL"""

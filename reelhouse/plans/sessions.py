@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import hour_start, text_date, wall_clock, week_start, whole_seconds
+from reelhouse.functions import compact_date, hour_start, text_date, wall_clock, week_start, whole_seconds
 from reelhouse.operators.keys import distinct_keys
 
 
@@ -30,6 +30,11 @@ def end_time(streams: DataFrame) -> F.Column:
     return F.col("end_ts") if "end_ts" in streams.columns else wall_clock("end_at")
 
 
+def drop_date() -> F.Column:
+    """The date in the name of a session's inbox file; NULL when there is none."""
+    return compact_date(F.regexp_extract("drop_file", r"inbox/streams/([0-9]{8})", 1))
+
+
 def with_times(streams: DataFrame) -> DataFrame:
     """Add (or keep) wall-clock ``start_ts``, ``end_ts`` and whole ``seconds``."""
     return (
@@ -292,16 +297,16 @@ def session_length_histogram(streams: DataFrame) -> DataFrame:
     return counts.select(F.expr(f"stack({len(buckets)}, {pairs}) AS (bucket, sessions)"))
 
 
+def arrivals(streams: DataFrame) -> DataFrame:
+    """(drop_file, drop_date, delay_days): the day each session reached the inbox, and how many days after its end; both known."""
+    end_day = end_time(streams).cast("date")
+    rows = streams.select("drop_file", drop_date().alias("drop_date"), F.datediff(drop_date(), end_day).cast("int").alias("delay_days"))
+    return rows.where(F.col("delay_days").isNotNull())
+
+
 def late_arriving_sessions(streams: DataFrame) -> DataFrame:
     """Days between a session's end and the inbox file it arrived in."""
-    from reelhouse.functions import compact_date
-
-    drop_day = compact_date(F.regexp_extract("drop_file", r"inbox/streams/([0-9]{8})", 1))
-    end_day = end_time(streams).cast("date")
-    rows = streams.select("drop_file", drop_day.alias("drop_day"), end_day.alias("end_day")).where(
-        F.col("drop_day").isNotNull() & F.col("end_day").isNotNull()
-    )
-    return rows.groupBy(F.datediff("drop_day", "end_day").cast("int").alias("delay_days")).agg(
+    return arrivals(streams).groupBy("delay_days").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("drop_file").alias("files")
     )
 

@@ -30,6 +30,7 @@ from reelhouse.functions import hour_start, review_title, whole_seconds
 from reelhouse.operators.keys import distinct_keys
 from reelhouse.plans import loads
 from reelhouse.plans.reviews import review_id
+from reelhouse.plans.sessions import arrivals
 from reelhouse.sources.files import CSV_READ_OPTIONS, feed_dir, move_files, relative_path, waiting_files
 from reelhouse.sources.store import TableStore
 
@@ -233,6 +234,28 @@ def session_dedup(spark: SparkSession, root: str, out_dir: str, checkpoint: str)
     return _start(known, "session_dedup", checkpoint, "update", sink)
 
 
+def late_rows_by_delay(spark: SparkSession, root: str, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Count sessions and files per arrival day and days since the session's end.
+
+    A file arrives whole in one micro-batch, so files are told apart within the
+    batch and no state is kept. Each batch's counts are written to
+    ``out_dir/batch_id=<n>``, replaced on replay; :func:`delays_so_far` adds them up.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = arrivals(batch).groupBy("drop_date", "delay_days").agg(
+            F.count(F.lit(1)).alias("sessions"), F.count_distinct("drop_file").alias("files")
+        )
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return _start(session_file_stream(spark, root), "late_rows_by_delay", checkpoint, "append", sink)
+
+
+def delays_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(drop_date, delay_days, sessions, files) over all batches that :func:`late_rows_by_delay` has written."""
+    return spark.read.parquet(out_dir).groupBy("drop_date", "delay_days").agg(F.sum("sessions").alias("sessions"), F.sum("files").alias("files"))
+
+
 def review_ratings(
     spark: SparkSession, root: str, movies: DataFrame, store: TableStore, checkpoint: str
 ) -> StreamingQuery:
