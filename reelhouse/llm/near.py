@@ -181,7 +181,7 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
     sure = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     unsure = sure
     shingles = contents.select("node", "shingles")
-    bands = True
+    centred = None
     while True:
         # Buckets with the same nodes need one look.
         counted = buckets.groupBy("bucket").agg(
@@ -197,16 +197,21 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
             return sure, unsure
 
         large = buckets.join(counted.filter(F.col("nodes") > PAIRED), "bucket", "left_semi")
-        hubs = large.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("hub"))
-        large = large.join(hubs, "bucket")
-        if bands:
-            # A node is in many bands with much the same others: the bands of a hub become one bucket.
-            large, bands = large.withColumn("bucket", F.xxhash64("hub")), False
-        members = large.groupBy("bucket", "hub", "node").agg(F.any_value("size").alias("size"), F.min("label").alias("label"))
-        beside = members.join(shingles, "node").join(shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
-        beside = shared_table(beside.select("bucket", "node", "size", "label", _differences("shingles", "of_hub").alias("off")), "near-differences")
-
-        # What most nodes hold is the hub's set, but for differences that more than half of the nodes share.
+        if centred is None:
+            # A node is in many bands with much the same others: bands where the same group has most nodes become one
+            # bucket, around the node that the group is named for.
+            groups = large.groupBy("bucket", "label").count()
+            hubs = groups.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("hub"))
+            members = large.join(hubs, "bucket").groupBy("hub", "node").agg(F.any_value("size").alias("size"), F.min("label").alias("label"))
+            members = members.withColumn("bucket", F.xxhash64("hub")).join(shingles, "node")
+            beside = members.join(shingles.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+            beside = beside.withColumn("off", _differences("shingles", "of_hub"))
+        else:
+            # The nodes were compared with what most of the larger bucket hold, and those differences serve again.
+            beside = large.join(centred.select(F.col("bucket").alias("within"), "node", "off"), ["within", "node"])
+        beside = shared_table(beside.select("bucket", "node", "size", "label", "off"), "near-differences")
+
+        # What most nodes hold is what they were compared with, but for differences that more than half of them share.
         totals = beside.groupBy("bucket").agg(F.count("*").alias("nodes"))
         shared = beside.select("bucket", F.explode("off").alias("shingle")).groupBy("bucket", "shingle").count()
         usual = shared.join(totals, "bucket").filter(F.col("count") * 2 > F.col("nodes")).groupBy("bucket").agg(F.collect_list("shingle").alias("usual"))
@@ -223,7 +228,8 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
         # nearest node, and all that is over it with a node of the greatest size that can be near.
         over = F.ceil(-(F.col("room") + F.col("nearest.room")) / (2 * far))
         own = F.ceil(F.size("off") - F.col("size") * (near * (100 + how.percent) / (far * how.percent)) - 1e-6)
-        parts = placed.select("bucket", "node", "size", "room", known, F.greatest(F.lit(1), over, own).alias("needed"), F.explode("off").alias("shingle"))
+        parts = placed.select("bucket", "node", "size", "room", known, F.greatest(F.lit(1), over, own).alias("needed"), "off")
+        parts = parts.filter(F.size("off") >= F.col("needed")).withColumn("shingle", F.explode("off")).drop("off")
         parts = shared_table(parts, "near-differences")
         # Who holds each difference: how many, and the nearest node of each of the two labels that come nearest.
         labels = parts.groupBy("bucket", "shingle", "label").agg(F.count("*").alias("holders"), F.max("room").alias("room"))
@@ -242,7 +248,8 @@ def _links_between_groups(buckets: DataFrame, contents: DataFrame, how: NearDupl
         # do for the nearest node of another label that holds it too.
         other = F.when(F.col("label") == F.col("first_label"), F.col("second_room")).otherwise(F.col("first_room"))
         rarest = rarest.filter(F.col("room") + other + 2 * far * (F.col("held") - F.col("place") + 1) >= 0)
-        buckets = shared_table(rarest.select(F.xxhash64("bucket", "shingle").alias("bucket"), "node", "size", "label"), "near-buckets")
+        smaller = rarest.select(F.xxhash64("bucket", "shingle").alias("bucket"), F.col("bucket").alias("within"), "node", "size", "label")
+        buckets = shared_table(smaller, "near-buckets")
 
 
 def _differences(a: str | Column, b: str | Column) -> Column:
