@@ -59,3 +59,12 @@ def test_outage_monitor_counts_known_viewers_of_the_title(spark, scratch):
     assert counts() == (1, 2)
     _land(root, "two.csv", _session("Dune", "c@x", 6, 13), _session("Dune", "stranger@x", 8, 9), _session("Dune", "a@x", 8, 9), _session("Dune", "b@x", 12, 13))
     assert counts() == (2, 5)
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch):
+    root, store = Path(scratch), TableStore(spark, f"{scratch}/store", {})
+    for number in range(25):
+        _land(root, f"{number}.csv", _session("Dune", "a@x", 8, 9))
+    streaming.run_until_idle(streaming.hourly_watch_time(spark, scratch, store, f"{scratch}/checkpoint"))
+    assert store.state()["seq"] == 1
+    assert [row.sessions for row in store.read("hourly_watch_time").collect()] == [25]
