@@ -90,14 +90,27 @@ def overlapping_pairs(sessions: DataFrame, key: str, start: str = "start_ts", en
 
     Counted by a sweep: at each instant the ends leave first, then each of
     the ``s`` starts pairs with every session still running and with the
-    other starts of that instant. No pair is ever materialised.
+    other starts of that instant. No pair is ever materialised. Each (key,
+    day) chunk is swept by itself and leaves one row; what was running when the chunk
+    began pairs with all of its starts, and is added from the chunks before.
     """
-    running = segmented_running_sum(_net_events(sessions, key, start, end), [key], "chunk", "t", "net")
-    active_before = F.col("running") - F.col("net") - F.col("ends")
-    pairs = F.col("starts") * active_before + F.col("starts") * (F.col("starts") - 1) / 2
+    events = sessions.select(key, F.explode(F.array(
+        F.struct(F.col(start).alias("t"), F.lit(1).alias("s")), F.struct(F.col(end).alias("t"), F.lit(-1).alias("s"))
+    )).alias("event")).select(key, "event.*")
+    events = events.withColumn("chunk", F.to_date("t")).repartition(key, "chunk")
+    # Ends sort before the starts of their instant, so each start sees exactly the sessions still running.
+    local = Window.partitionBy(key, "chunk").orderBy("t", "s").rowsBetween(Window.unboundedPreceding, -1)
+    running = events.withColumn("active", F.coalesce(F.sum("s").over(local), F.lit(0)))
+    begins = F.col("s") == 1
+    chunks = running.groupBy(key, "chunk").agg(
+        F.sum("s").alias("net"), F.count(F.when(begins, 1)).alias("starts"), F.coalesce(F.sum(F.when(begins, F.col("active"))), F.lit(0)).alias("pairs")
+    )
+    before = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("net").over(before), F.lit(0))
     return (
-        running.groupBy(key)
-        .agg(F.sum(pairs).cast("bigint").alias("overlapping_pairs"))
+        chunks.select(key, (F.col("pairs") + F.col("starts") * carried).alias("pairs"))
+        .groupBy(key)
+        .agg(F.sum("pairs").cast("bigint").alias("overlapping_pairs"))
         .where(F.col("overlapping_pairs") > 0)
     )
 

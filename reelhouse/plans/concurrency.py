@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.intervals import covered_stretches, hourly_in_progress, overlapping_pairs, peak_concurrency, sittings
 from reelhouse.functions import whole_seconds
+from reelhouse.plans.facts import session_id
 from reelhouse.plans.sessions import with_times
 from reelhouse.plans.sessions import TIMED_SQL
 
@@ -31,10 +32,9 @@ def movie_peak_concurrency(streams: DataFrame) -> DataFrame:
 
 def overlapping_sessions_per_user(streams: DataFrame) -> DataFrame:
     """Per user: unordered pairs of distinct sessions that overlap in time."""
-    distinct_sessions = streams.select(*SESSION_KEY).distinct()
-    valid = _timed(distinct_sessions).where(
-        F.col("user_email").isNotNull() & (F.col("end_ts") > F.col("start_ts"))
-    )
+    valid = _timed(streams).where(F.col("user_email").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
+    # Sessions are told apart by a digest of all their fields, which is shorter than the fields.
+    valid = valid.select("user_email", "start_ts", "end_ts", F.unhex(session_id()).alias("id")).distinct()
     return overlapping_pairs(valid, "user_email")
 
 

@@ -1,8 +1,14 @@
-"""Steps that must stay small on large tables: distinct viewers of linked titles. All rows are made up here."""
+"""Steps that must stay small on large tables: distinct viewers of linked titles, overlaps, popular titles. All rows are made up here."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
+from pyspark.sql import functions as F
+
 from reelhouse.operators import distinct_counts
+from reelhouse.operators.intervals import overlapping_pairs
 
 
 def test_distinct_members_over_several_blocks_and_bitmaps(spark, monkeypatch):
@@ -15,3 +21,16 @@ def test_distinct_members_over_several_blocks_and_bitmaps(spark, monkeypatch):
     got = {row.groups: row.members for row in distinct_counts.distinct_members(pairs, "item", "member", links, "groups").collect()}
     members = {item: {m for i, m in watched if i == item} for item in range(3)}
     assert got == {group: len(members[group % 3] | members[group % 2]) for group in range(33_000)}
+
+
+def test_overlaps_across_midnight_take_three_shuffles(spark):
+    times = [("a", "2021-12-24 22:00:00", "2021-12-26 01:00:00"), ("a", "2021-12-25 10:00:00", "2021-12-25 11:00:00"),
+             ("a", "2021-12-25 11:00:00", "2021-12-25 12:00:00"), ("a", "2021-12-26 00:30:00", "2021-12-26 02:00:00"),
+             ("a", "2021-12-26 00:30:00", "2021-12-26 00:40:00"), ("b", "2021-12-24 22:00:00", "2021-12-24 23:00:00")]
+    sessions = spark.createDataFrame(times, "u string, s string, e string").select("u", F.col("s").cast("timestamp_ntz").alias("start_ts"), F.col("e").cast("timestamp_ntz").alias("end_ts"))
+    pairs = overlapping_pairs(sessions, "u")
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        pairs.explain()
+    assert [tuple(row) for row in pairs.collect()] == [("a", 5)]
+    assert shown.getvalue().count("Exchange hashpartitioning") <= 3
