@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import distinct_counts
 from reelhouse.operators.intervals import overlapping_pairs
+from reelhouse.plans import facts
 
 
 def test_distinct_members_over_several_blocks_and_bitmaps(spark, monkeypatch):
@@ -34,3 +35,21 @@ def test_overlaps_across_midnight_take_three_shuffles(spark):
         pairs.explain()
     assert [tuple(row) for row in pairs.collect()] == [("a", 5)]
     assert shown.getvalue().count("Exchange hashpartitioning") <= 3
+
+
+def test_sessions_of_one_title_are_matched_in_several_tasks(spark):
+    streams = spark.createDataFrame([("Dune", "a@x", float(n), "2021-12-25T08:00:00Z", "2021-12-25T09:00:00Z") for n in range(200)], ", ".join(f"{c} {'double' if c == 'size_mb' else 'string'}" for c in facts.SESSION_FIELDS))
+    users = spark.createDataFrame([("a@x",)], "email string")
+    movies = spark.createDataFrame([("Dune", "English", 100)], "title string, original_language string, duration_mins int")
+    reviews = spark.createDataFrame([], "books array<string>, movies array<struct<title: string>>")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = facts.tagged_sessions(streams, users, movies, reviews).select("title", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 200 and {row.title for row in rows} == {"Dune"}
+    assert len({row.task for row in rows}) > 1
