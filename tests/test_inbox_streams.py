@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from reelhouse.plans import loads
 from reelhouse.sources.store import TableStore
 from reelhouse.streaming import jobs as streaming
@@ -68,3 +70,18 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch):
     streaming.run_until_idle(streaming.hourly_watch_time(spark, scratch, store, f"{scratch}/checkpoint"))
     assert store.state()["seq"] == 1
     assert [row.sessions for row in store.read("hourly_watch_time").collect()] == [25]
+
+
+BACKLOG_JOBS = {
+    "daily_active_users": streaming.daily_active_users,
+}
+
+
+@pytest.mark.parametrize("name", BACKLOG_JOBS)
+def test_viewers_of_a_backlog_are_counted_in_one_micro_batch(spark, scratch, name):
+    store = TableStore(spark, f"{scratch}/store", {})
+    for number in range(25):
+        _land(Path(scratch), f"{number}.csv", _session("Dune", "a@x", 8, 9))
+    streaming.run_until_idle(BACKLOG_JOBS[name](spark, scratch, store, f"{scratch}/checkpoint"))
+    assert store.state()["seq"] == 1
+    assert [(row.sessions, row.users) for row in store.read(name).collect()] == [(25, 1)]
