@@ -77,6 +77,7 @@ BACKLOG_JOBS = {
     "outage_monitor": lambda spark, root, store, checkpoint: streaming.outage_monitor(
         spark, root, spark.createDataFrame([("a@x",)], "email string"), store, checkpoint, "Dune", "2021-12-25 07:00:00", "2021-12-25 12:00:00"
     ),
+    "title_running_counts": streaming.title_running_counts,
 }
 
 
