@@ -89,3 +89,16 @@ def test_viewers_of_a_backlog_are_counted_in_one_micro_batch(spark, scratch, nam
     streaming.run_until_idle(BACKLOG_JOBS[name](spark, scratch, store, f"{scratch}/checkpoint"))
     assert store.state()["seq"] == 1
     assert [(row.sessions, row.users) for row in store.read(name).collect()] == [(25, 1)]
+
+
+def _read(query) -> int:
+    streaming.run_until_idle(query)
+    return sum(progress["numInputRows"] for progress in query.recentProgress)
+
+
+def test_landed_sessions_are_parsed_once(spark, scratch):
+    store = loads.open_store(spark, f"{scratch}/store")
+    store.commit(replace={"users": spark.createDataFrame([("A", "B", "a@x")], "first_name string, last_name string, email string")})
+    _land(Path(scratch), "one.csv", *[_session("Dune", "a@x", hour, hour + 1) for hour in range(9)])
+    assert _read(streaming.ingest_sessions(spark, scratch, store, f"{scratch}/checkpoint")) == 9
+    assert store.read("streams").count() == 9
