@@ -102,3 +102,18 @@ def test_landed_sessions_are_parsed_once(spark, scratch):
     _land(Path(scratch), "one.csv", *[_session("Dune", "a@x", hour, hour + 1) for hour in range(9)])
     assert _read(streaming.ingest_sessions(spark, scratch, store, f"{scratch}/checkpoint")) == 9
     assert store.read("streams").count() == 9
+
+
+def test_state_is_kept_in_a_bounded_number_of_partitions(spark, scratch):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, streaming.STATE_PARTITIONS + 12)
+    try:
+        _land(Path(scratch), "one.csv", _session("Dune", "a@x", 8, 9))
+        query = streaming.session_dedup(spark, scratch, f"{scratch}/out", f"{scratch}/checkpoint")
+        streaming.run_until_idle(query)
+        states = [state["numShufflePartitions"] for progress in query.recentProgress for state in progress["stateOperators"]]
+        assert states and set(states) == {streaming.STATE_PARTITIONS}
+        assert spark.conf.get(key) == str(streaming.STATE_PARTITIONS + 12)
+    finally:
+        spark.conf.set(key, before)
