@@ -117,3 +117,11 @@ def test_state_is_kept_in_a_bounded_number_of_partitions(spark, scratch):
         assert spark.conf.get(key) == str(streaming.STATE_PARTITIONS + 12)
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("name", ["daily_active_users"])
+def test_counting_sessions_and_viewers_reads_files_once(spark, scratch, name):
+    store = TableStore(spark, f"{scratch}/store", {})
+    _land(Path(scratch), "one.csv", *[_session("Dune", "a@x", 8, 9)] * 7, _session("Dune", "", 8, 9))
+    assert _read(BACKLOG_JOBS[name](spark, scratch, store, f"{scratch}/checkpoint")) == 8
+    assert [(row.sessions, row.users) for row in store.read(name).collect()] == [(8, 1)]
