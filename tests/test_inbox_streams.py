@@ -119,7 +119,7 @@ def test_state_is_kept_in_a_bounded_number_of_partitions(spark, scratch):
         spark.conf.set(key, before)
 
 
-@pytest.mark.parametrize("name", ["daily_active_users"])
+@pytest.mark.parametrize("name", ["daily_active_users", "outage_monitor"])
 def test_counting_sessions_and_viewers_reads_files_once(spark, scratch, name):
     store = TableStore(spark, f"{scratch}/store", {})
     _land(Path(scratch), "one.csv", *[_session("Dune", "a@x", 8, 9)] * 7, _session("Dune", "", 8, 9))
