@@ -104,7 +104,14 @@ def write_quarantine(tagged: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = tagged.sparkSession
     named = tagged.withColumn("reason", F.coalesce("reason", F.lit(CLEAN)))
-    named.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/sessions")
+    # With a writer for each reason, a task need not hold and sort its rows by reason first.
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, str(len(QUARANTINE_RULES) + 1))
+    try:
+        named.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/sessions")
+    finally:
+        spark.conf.set(writers, before)
     counts = quarantined_rows(spark, out_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("sessions"))
     counts.write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
     return spark.read.schema("reason string, sessions long").parquet(f"{out_dir}/reason_counts")
