@@ -125,3 +125,12 @@ def test_counting_sessions_and_viewers_reads_files_once(spark, scratch, name):
     _land(Path(scratch), "one.csv", *[_session("Dune", "a@x", 8, 9)] * 7, _session("Dune", "", 8, 9))
     assert _read(BACKLOG_JOBS[name](spark, scratch, store, f"{scratch}/checkpoint")) == 8
     assert [(row.sessions, row.users) for row in store.read(name).collect()] == [(8, 1)]
+
+
+def test_outage_monitor_reads_files_once_beside_stored_users(spark, scratch):
+    spark.createDataFrame([("a@x",), ("b@x",)], "email string").write.parquet(f"{scratch}/users")
+    store, users = TableStore(spark, f"{scratch}/store", {}), spark.read.parquet(f"{scratch}/users")
+    _land(Path(scratch), "one.csv", *[_session("Dune", email, 8, 9) for email in ("a@x", "b@x", "stranger@x")])
+    query = streaming.outage_monitor(spark, scratch, users, store, f"{scratch}/checkpoint", "Dune", "2021-12-25 07:00:00", "2021-12-25 12:00:00")
+    assert _read(query) == 3
+    assert [(row.sessions, row.users) for row in store.read("outage_monitor").collect()] == [(3, 2)]
