@@ -127,23 +127,13 @@ def nationality_adaptation_counts(
     )
 
 
-def _viewing_by_title(streams: DataFrame) -> DataFrame:
-    """Sessions pre-aggregated per (title, viewer) before any fan-out join."""
-    return (
-        with_times(streams)
-        .where(F.col("movie_title").isNotNull())
-        .groupBy("movie_title", "user_email")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("secs"))
-        .withColumn("movie", review_title("movie_title"))
-    )
-
-
 def _reach(streams: DataFrame, links: DataFrame, group: str) -> DataFrame:
     """Sessions, distinct viewers and watch seconds of the movies linked to each ``group``."""
-    views = _viewing_by_title(streams)
-    totals = views.groupBy("movie").agg(F.sum("n").alias("n"), F.sum("secs").alias("secs"))
+    watched = with_times(streams).where(F.col("movie_title").isNotNull()).withColumn("movie", review_title("movie_title"))
+    # Sums need no viewers, so tasks pass on one row per movie; only the viewers are shuffled, once.
+    totals = watched.groupBy("movie").agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("secs"))
     sums = totals.join(links, "movie").groupBy(group).agg(F.sum("n").alias("sessions"), F.sum("secs").alias("secs"))
-    viewers = distinct_members(views, "movie", "user_email", links, group)
+    viewers = distinct_members(watched.select("movie", "user_email").distinct(), "movie", "user_email", links, group)
     return sums.join(viewers, group, "left").select(
         group, "sessions", F.coalesce("members", F.lit(0)).alias("users"), F.coalesce("secs", F.lit(0)).cast("bigint").alias("watch_seconds")
     )

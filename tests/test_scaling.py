@@ -7,9 +7,10 @@ import io
 
 from pyspark.sql import functions as F
 
+from reelhouse import schemas
 from reelhouse.operators import distinct_counts
 from reelhouse.operators.intervals import overlapping_pairs
-from reelhouse.plans import facts
+from reelhouse.plans import adaptations, facts
 
 
 def test_distinct_members_over_several_blocks_and_bitmaps(spark, monkeypatch):
@@ -53,3 +54,17 @@ def test_sessions_of_one_title_are_matched_in_several_tasks(spark):
             spark.conf.set(key, value)
     assert len(rows) == 200 and {row.title for row in rows} == {"Dune"}
     assert len({row.task for row in rows}) > 1
+
+
+def test_sessions_of_linked_movies_are_summed_without_a_row_per_viewer(spark):
+    times = ("2021-12-25T08:00:00Z", "2021-12-25T09:00:00Z")
+    rows = [("Dune", "a@x", *times), ("Dune", "a@x", *times), ("dune", "b@x", *times), ("dune", "a@x", *times), ("Dune", None, *times), ("Solo", "c@x", *times)]
+    streams = spark.createDataFrame(rows, "movie_title string, user_email string, start_at string, end_at string")
+    reviews = spark.createDataFrame([{"books": [{"metadata": {"title": "SANDS"}}], "movies": [{"title": "DUNE"}]}], schemas.REVIEW_DOC)
+    books = spark.createDataFrame([("Sands", "Ann")], "name string, author string")
+    reach = adaptations.author_viewing_reach(streams, reviews, books)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        reach.explain()
+    assert [tuple(row) for row in reach.collect()] == [("Ann", 5, 2)]
+    assert not [line for line in shown.getvalue().splitlines() if "Exchange hashpartitioning" in line and "user_email" in line]
