@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 BINS = 1024
 
 
-def exact_median(values: DataFrame, col: str, bins: int = BINS) -> DataFrame:
+def exact_median(values: DataFrame, col: str, bins: int = BINS, times: str | None = None) -> DataFrame:
     """One row, ``median``: the middle value, or the mean of the two middle values.
 
     ``values`` must hold only finite, non-NULL values of ``col``. NULL when empty.
+    ``times`` names a column that says how often a row's value occurs, if not once.
     """
-    counts = values.groupBy(F.col(col).cast("double").alias("v")).agg(F.count("*").alias("n")).persist()
+    number = F.sum(times) if times else F.count("*")
+    counts = values.groupBy(F.col(col).cast("double").alias("v")).agg(number.alias("n")).persist()
     n = counts.agg(F.sum("n")).first()[0] or 0
     middle = None
     if n:

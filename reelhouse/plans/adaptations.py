@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 from reelhouse.functions import review_title
 from reelhouse.operators.components import connected_components
 from reelhouse.operators.distinct_counts import distinct_members
-from reelhouse.plans.reviews import book_mentions, movie_mentions, with_review_id
+from reelhouse.plans.reviews import book_mentions, mentions, movie_mentions, with_review_id
 from reelhouse.plans.sessions import _ts, start_time, with_times
 
 
 def book_based_share(streams: DataFrame, reviews: DataFrame) -> DataFrame:
     """Percentage of distinct streamed titles that some review links to a book."""
-    with_books = reviews.where(F.size("books") > 0)
-    linked = (
-        with_books.select(F.explode("movies.title").alias("spelled"))
-        .where(F.col("spelled").isNotNull())
-        .distinct()
-        .withColumn("linked", F.lit(True))
-    )
+    return share_of_titles(streams, titles_with_books(reviews))
+
+
+def titles_with_books(reviews: DataFrame) -> DataFrame:
+    """Distinct ``spelled``: movie titles, as reviews spell them, of documents that list a book too."""
+    spelled = reviews.where(F.size("books") > 0).select(F.explode("movies.title").alias("spelled"))
+    return spelled.where(F.col("spelled").isNotNull()).distinct()
+
+
+def share_of_titles(streams: DataFrame, spelled: DataFrame) -> DataFrame:
+    """Percentage of distinct streamed titles that are among the ``spelled`` ones."""
+    linked = spelled.distinct().withColumn("linked", F.lit(True))
     titles = (
         streams.where(F.col("movie_title").isNotNull())
         .select("movie_title")
@@ -68,9 +73,23 @@ def adaptations_by_nationality(
     hi,
 ) -> DataFrame:
     """Distinct (movie_title, movie, book) for titles streamed in [lo, hi) based on books by ``label`` authors."""
+    return mentioned_adaptations(streams, mentions(reviews), books, authors, nationalities, label, lo, hi).orderBy("movie_title")
+
+
+def mentioned_adaptations(
+    streams: DataFrame,
+    mentioned: DataFrame,
+    books: DataFrame,
+    authors: DataFrame,
+    nationalities: DataFrame,
+    label: str,
+    lo,
+    hi,
+) -> DataFrame:
+    """The rows of ``adaptations_by_nationality``, from what reviews mention instead of the reviews."""
     writers = _labelled_authors(authors, nationalities).where(F.col("label") == label).select("author")
     their_books = books.join(writers, "author", "left_semi").select(review_title("name").alias("title"))
-    book_docs = book_mentions(reviews).join(their_books.distinct(), "title").select(
+    book_docs = mentioned.where(F.col("kind") == "book").join(their_books.distinct(), "title").select(
         "review_id", F.col("title").alias("book")
     )
     start = start_time(streams)
@@ -80,11 +99,10 @@ def adaptations_by_nationality(
         .distinct()
         .withColumn("title", review_title("movie_title"))
     )
-    movie_docs = movie_mentions(reviews).join(watched, "title").select(
+    movie_docs = mentioned.where(F.col("kind") == "movie").join(watched, "title").select(
         "review_id", "movie_title", F.col("title").alias("movie")
     )
-    pairs = movie_docs.join(book_docs, "review_id").select("movie_title", "movie", "book").distinct()
-    return pairs.orderBy("movie_title")
+    return movie_docs.join(book_docs, "review_id").select("movie_title", "movie", "book").distinct()
 
 
 def movie_count_by_nationality(

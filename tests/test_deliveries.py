@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import jobs
 from reelhouse.operators.asof import latest_before
-from reelhouse.plans import adaptations, concurrency, demand, history, sessions, trailing
+from reelhouse.plans import adaptations, concurrency, demand, history, nightly, sessions, trailing
 from reelhouse.streaming import jobs as streaming
 
 from .compare import assert_same_bag, duck
@@ -85,6 +85,20 @@ def test_nightly_report_answers_each_night_from_what_was_known(spark, sf0001, sc
     assert_same_bag(jobs.nightly_report(spark, sf0001, store_dir=scratch).collect(), got, "nightly_report again")
 
 
+def test_a_later_night_adds_to_stored_results_of_earlier_ones(spark, sf0001, scratch):
+    """Sessions made up here: sizes are counted once per night, and the median is that of all nights."""
+    store = nightly.open_report(spark, scratch)
+    feeds = {name: spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0) for name in ("books", "authors", "reviews")}
+    movies, december = spark.read.parquet(f"{sf0001}/movies.parquet"), ("2021-12-01", "2022-01-01")
+    for number, sizes in ((1, [1024.0, 1024.0, 2048.0, None]), (2, [1024.0, 3072.0, 3072.0, 4096.0])):
+        rows = _sessions(spark, *[("a", size, "01T10:00:00Z", "f") for size in sizes])
+        nightly.add_night(_day(number), {"streams": rows, **feeds}, movies, store, "Danes", december, december)
+    counted = sorted((row.size_mb or 0, row.sessions) for row in store.read("session_sizes").collect())
+    assert counted == [(0, 1), (1024, 1), (1024, 2), (2048, 1), (3072, 2), (4096, 1)]
+    report = {row.night: (row.sessions, row.median_size_gb, row.average_duration) for row in store.read("nightly_report").collect()}
+    assert report == {_day(1): (4, 1.0, None), _day(2): (8, 2.0, None)}
+
+
 def test_late_rows_add_up_over_files_and_restarts(spark, scratch):
     def land(day: int, name: str, *ends: str) -> None:
         file = Path(scratch) / f"inbox/streams/202112{day:02}/{name}.csv"
