@@ -69,6 +69,23 @@ def test_members_of_a_large_group_near_the_limit_match_brute_force(spark, monkey
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == wanted
 
 
+def test_only_texts_that_differ_little_become_candidates(spark):
+    """Made-up edits of one text, all in one bucket: all but the first two are too different from each other."""
+    dice, how = random.Random(3), near.NearDuplicates(words=2)
+    texts = []
+    for k in range(40):
+        copy = [f"w{i}" for i in range(160)]
+        for place in dice.sample(range(160), 14):
+            copy[place] = f"e{k}-{place}"
+        texts.append(" ".join(copy))
+    texts[1] = texts[0] + " end"
+    schema = "node long, shingles array<long>, signature binary, parities array<long>"
+    contents = _docs(spark, texts).selectExpr("doc_id AS id", "text").mapInArrow(near._contents(how), schema)
+    buckets = contents.selectExpr("1L AS bucket", "node", "size(shingles) AS size", "node AS label")
+    sure, candidates = near._links_between_groups(buckets, contents, how)
+    assert sure.isEmpty() and [tuple(row) for row in candidates.collect()] == [(0, 1)]
+
+
 def test_near_copies_match_brute_force(spark):
     dice = random.Random(5)
     texts = [None, "", "one", "one", "ONE two"]
